@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ FEED_METRICS = METRICS[:3]
 MESSAGE_METRICS = METRICS[3:]
 
 SEVERITIES_ALARM = ("surge", "drop", "minor")
+_DEC = "decimal(38,0)"
 
 
 def slot_account_rows(feed: DataFrame, messages: DataFrame, slot: Column | None = None) -> DataFrame:
@@ -87,13 +89,37 @@ def _long(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     return metrics.unpivot(list(keys), METRICS, "metric", "value")
 
 
-def severity(current: Column, mean: Column, std: Column, minor: float, major: float) -> Column:
-    """First match: no_data, surge, drop, minor, ok (ok also when std or mean is NULL)."""
-    mi, ma = F.lit(float(minor)), F.lit(float(major))
+def _exceeds(dev: Column, n: Column, spread: Column, k: float) -> Column:
+    """``dev / n > k * std`` decided exactly on integers.
+
+    With n values, sum s1 and sum of squares s2, ``n^2 * var = n (n s2 - s1^2) / (n - 1)``, so
+    ``dev > k n std`` (dev = n * current - s1 or its negation) holds exactly when
+    ``dev > 0`` and ``q (n - 1) dev^2 > p n (n s2 - s1^2)``, with k^2 = p / q.
+    """
+    frac = Fraction(float(k) ** 2).limit_denominator(10 ** 9) if k else Fraction(0)
+    p, q = F.lit(frac.numerator).cast(_DEC), F.lit(frac.denominator).cast(_DEC)
+    return (dev > 0) & (q * (n - 1) * dev * dev > p * n * spread)
+
+
+def severity_exact(current: Column, n: Column, s1: Column, s2: Column, minor: float,
+                   major: float) -> Column:
+    """First match: no_data, surge, drop, minor, ok.
+
+    ``surge``: current > mean + major*std, ``drop``: current < mean - major*std,
+    ``minor``: outside mean +- minor*std, ``ok`` otherwise and whenever std is
+    undefined (fewer than two values). The metrics are counts, so the tests
+    are done in exact integer arithmetic from n, sum and sum of squares; a
+    value exactly on a boundary is never misjudged by rounding.
+    """
+    c, n_, a, b = (x.cast(_DEC) for x in (current, n, s1, s2))
+    up = n_ * c - a
+    spread = n_ * b - a * a
+    defined = n.isNotNull() & (n >= 2)
     return (F.when(current.isNull(), F.lit("no_data"))
-            .when(current > mean + ma * std, F.lit("surge"))
-            .when(current < mean - ma * std, F.lit("drop"))
-            .when((current > mean + mi * std) | (current < mean - mi * std), F.lit("minor"))
+            .when(defined & _exceeds(up, n_, spread, major), F.lit("surge"))
+            .when(defined & _exceeds(-up, n_, spread, major), F.lit("drop"))
+            .when(defined & (_exceeds(up, n_, spread, minor) | _exceeds(-up, n_, spread, minor)),
+                  F.lit("minor"))
             .otherwise(F.lit("ok")))
 
 
@@ -111,24 +137,31 @@ def score_current_slot(history: DataFrame, current_slot: dt.datetime, minor: flo
         base = F.col(m) if include_current else F.when(~is_current, F.col(m))
         aggs += [F.max(F.when(is_current, F.col(m))).alias(f"{m}__current"),
                  F.count(base).alias(f"{m}__n_days"),
-                 F.avg(base).alias(f"{m}__mean"),
-                 F.stddev_samp(base).alias(f"{m}__std")]
+                 F.sum(base).alias(f"{m}__s1"),
+                 F.sum(base * base).alias(f"{m}__s2")]
     wide = history.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"),
                  F.col(f"{m}__current").cast("long").alias("current"),
                  F.col(f"{m}__n_days").alias("n_days"),
-                 F.col(f"{m}__mean").alias("mean"),
-                 F.col(f"{m}__std").alias("std")) for m in METRICS]))
+                 F.col(f"{m}__s1").cast("long").alias("s1"),
+                 F.col(f"{m}__s2").cast("long").alias("s2")) for m in METRICS]))
     scored = wide.select(rows.alias("r")).select("r.*")
     return finish_scores(scored, minor, major)
 
 
 def finish_scores(scored: DataFrame, minor: float, major: float) -> DataFrame:
-    cur, mean, std = F.col("current"), F.col("mean"), F.col("std")
+    """From (current, n_days, s1, s2) add mean, std (sample), diff and severity."""
+    cur, n, s1, s2 = F.col("current"), F.col("n_days"), F.col("s1"), F.col("s2")
+    nd = n.cast("double")
+    mean = F.when(n > 0, s1.cast("double") / nd)
+    spread = (n.cast(_DEC) * s2.cast(_DEC) - s1.cast(_DEC) * s1.cast(_DEC)).cast("double")
+    std = F.when(n >= 2, F.sqrt(F.greatest(spread, F.lit(0.0)) / (nd * (nd - 1))))
     return (scored
-            .withColumn("diff", F.try_divide(cur.cast("double"), mean) - F.lit(1.0))
-            .withColumn("severity", severity(cur, mean, std, minor, major)))
+            .withColumn("mean", mean).withColumn("std", std)
+            .withColumn("diff", F.try_divide(cur.cast("double"), F.col("mean")) - F.lit(1.0))
+            .withColumn("severity", severity_exact(cur, n, s1, s2, minor, major))
+            .drop("s1", "s2"))
 
 
 def score_every_slot(metrics: DataFrame, lookback_days: int = 19, minor: float = 0.2,
@@ -146,8 +179,8 @@ def score_every_slot(metrics: DataFrame, lookback_days: int = 19, minor: float =
     scored = long.select(
         "slot_start", "metric", F.col("value").cast("long").alias("current"),
         F.count("value").over(w).alias("n_days"),
-        F.avg("value").over(w).alias("mean"),
-        F.stddev_samp("value").over(w).alias("std"))
+        F.sum("value").over(w).cast("long").alias("s1"),
+        F.sum(F.col("value") * F.col("value")).over(w).cast("long").alias("s2"))
     return finish_scores(scored, minor, major)
 
 

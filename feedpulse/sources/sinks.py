@@ -91,6 +91,13 @@ SLICE_TABLE = "feed_slices"
 def ensure_slice_table(spark: SparkSession, root: str, table: str = SLICE_TABLE) -> str:
     """Create the slice table if missing: Parquet, partitioned by date, at ``<root>/slices``."""
     location = f"{root}/slices"
+    if spark.catalog.tableExists(table):
+        found = (spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+                 .where("col_name = 'Location'").collect())
+        if found and found[0]["data_type"].rstrip("/").split(":", 1)[-1] != location.split(":", 1)[-1]:
+            # The name points at another folder: re-point it (an external table,
+            # so dropping the catalog entry leaves every file in place).
+            spark.sql(f"DROP TABLE {table}")
     spark.sql(f"""
         CREATE TABLE IF NOT EXISTS {table} (
             variable STRING, value STRING, views BIGINT, likes BIGINT,
