@@ -13,20 +13,33 @@ or one per resampling iteration), never to event or user rows.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 
+# The UDFs below only need numpy, pandas and math. Pickling this module by
+# value ships its code with each UDF, so executors need not have the package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _TINY = 1e-300
 _EPS = 1e-16
 _MAX_ITER = 20000
 
-_lgamma = np.frompyfunc(math.lgamma, 1, 1)
-_erfc = np.frompyfunc(math.erfc, 1, 1)
+
+
+def _lgamma(x: np.ndarray) -> np.ndarray:
+    return np.array([math.lgamma(v) for v in np.ravel(x)], dtype=float).reshape(np.shape(x))
+
+
+def _erfc(x: np.ndarray) -> np.ndarray:
+    return np.array([math.erfc(v) for v in np.ravel(x)], dtype=float).reshape(np.shape(x))
 
 
 def _beta_continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -71,8 +84,8 @@ def regularized_incomplete_beta(x, a, b) -> np.ndarray:
     out[x >= 1] = 1.0
     if inside.any():
         xi, ai, bi = x[inside], a[inside], b[inside]
-        log_front = (_lgamma(ai + bi).astype(float) - _lgamma(ai).astype(float)
-                     - _lgamma(bi).astype(float) + ai * np.log(xi) + bi * np.log1p(-xi))
+        log_front = (_lgamma(ai + bi) - _lgamma(ai)
+                     - _lgamma(bi) + ai * np.log(xi) + bi * np.log1p(-xi))
         front = np.exp(log_front)
         direct = xi < (ai + 1.0) / (ai + bi + 2.0)
         res = np.empty_like(xi)
@@ -109,7 +122,7 @@ def normal_two_sided(z) -> np.ndarray:
     out = np.full_like(z, np.nan)
     ok = np.isfinite(z)
     if ok.any():
-        out[ok] = _erfc(z[ok] / math.sqrt(2.0)).astype(float)
+        out[ok] = _erfc(z[ok] / math.sqrt(2.0))
     return np.minimum(out, 1.0)
 
 
