@@ -10,23 +10,28 @@ so only (arm, replicate) partial sums cross the network.
 The A/A simulation indexes each arm's units densely (distributed, see
 :func:`feedpulse.operators.ranks.dense_index`), generates (iteration, draw)
 rows per arm, hashes each draw to a unit index and joins to fetch the value.
-The join is an equi-join on (metric, arm, idx): Spark broadcasts the unit
-table when its measured size is under the broadcast threshold and shuffles
-otherwise.
+The join is an equi-join on (metric, arm, idx). Spark's size estimate of the
+generated draws is far too low (it would broadcast them), so the strategy is
+chosen from a measured bound instead: the pools' row count is read from a
+tiny aggregate, and the unit table is broadcast only when it has at most
+``BROADCAST_MAX_UNITS`` rows; beyond that both sides are shuffled on the key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.draws import index_below, poisson1
 from feedpulse.functions.labels import ratio
 from feedpulse.operators.ranks import dense_index
-from feedpulse.operators.significance import welch_ttest
+from feedpulse.operators.significance import welch_from_sums
 
 ARM = "exp_group"
 
+# Largest unit pool broadcast to the draws: about 40 MB of (metric, arm, idx, value).
+BROADCAST_MAX_UNITS = 1_000_000
+
 
 def _replicate_weights(units: DataFrame, replicates: int, seed: int,
                        spread_partitions: int | None) -> DataFrame:
@@ -80,17 +85,30 @@ def aa_pvalues(samples: DataFrame, iterations: int = 100_000, sample_size: int =
     with replacement from each arm, uniformly and independently.
     Returns (metric, iteration, p_value).
     """
-    indexed = dense_index(samples, ["metric", ARM], "user_id")
-    sizes = samples.groupBy("metric", ARM).agg(F.count(F.lit(1)).alias("_n"))
+    metric_codes = (samples.select("metric").distinct()
+                    .withColumn("_m", F.dense_rank().over(Window.orderBy("metric"))))
+    coded = samples.join(F.broadcast(metric_codes), "metric")
+    indexed = dense_index(coded, ["_m", ARM], "user_id")
+    sizes = coded.groupBy("_m", ARM).agg(F.count(F.lit(1)).alias("_n"))
     draws = sizes.withColumn("iteration", F.explode(F.sequence(
         F.lit(1).cast("long"), F.lit(iterations).cast("long"))))
     if spread_partitions:
         draws = draws.repartition(spread_partitions, "iteration")
     draws = (draws
              .withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(sample_size - 1))))
-             .withColumn("idx", index_below(F.col("_n"), F.lit(seed), F.col("metric"), F.col(ARM),
+             .withColumn("idx", index_below(F.col("_n"), F.lit(seed), F.col("_m"), F.col(ARM),
                                             F.col("iteration"), F.col("_j")))
-             .select("metric", ARM, "iteration", "idx"))
-    picked = draws.join(indexed.select("metric", ARM, "idx", "value"), ["metric", ARM, "idx"])
-    tested = welch_ttest(picked, "value", ARM, treatment, control, by=["metric", "iteration"])
+             .select("_m", ARM, "iteration", "idx"))
+    pool = indexed.select("_m", ARM, "idx", "value")
+    n_units = sizes.agg(F.sum("_n")).first()[0] or 0
+    pool = F.broadcast(pool) if n_units <= BROADCAST_MAX_UNITS else pool.hint("shuffle_hash")
+    picked = draws.join(pool, ["_m", ARM, "idx"])
+    is_t, is_c = F.col(ARM) == F.lit(treatment), F.col(ARM) == F.lit(control)
+    v = F.col("value")
+    sums = picked.groupBy("_m", "iteration").agg(
+        F.count_if(is_t).alias("n_t"), F.sum(F.when(is_t, v)).alias("s_t"),
+        F.sum(F.when(is_t, v * v)).alias("q_t"),
+        F.count_if(is_c).alias("n_c"), F.sum(F.when(is_c, v)).alias("s_c"),
+        F.sum(F.when(is_c, v * v)).alias("q_c"))
+    tested = welch_from_sums(sums).join(F.broadcast(metric_codes), "_m")
     return tested.select("metric", "iteration", "p_value")

@@ -41,6 +41,25 @@ def welch_ttest(df: DataFrame, value_col: str, arm_col: str, treatment, control,
             .withColumn("p_value", t_test_p_value(F.col("t"), F.col("dof"))))
 
 
+def welch_from_sums(df: DataFrame) -> DataFrame:
+    """Welch t, dof and p_value from per-arm counts, sums and sums of squares.
+
+    ``df`` has n_t, s_t, q_t, n_c, s_c, q_c (count, sum, sum of squares of each
+    arm); used where moments are accumulated by plain sums, as in resampling.
+    """
+    def var(n, s, q):
+        return F.when(n >= 2, F.greatest((q - s * s / n) / (n - 1), F.lit(0.0)))
+
+    n_t, n_c = F.col("n_t").cast("double"), F.col("n_c").cast("double")
+    vt, vc = var(n_t, F.col("s_t"), F.col("q_t")), var(n_c, F.col("s_c"), F.col("q_c"))
+    a, b = vt / n_t, vc / n_c
+    defined = (n_t >= 2) & (n_c >= 2) & ((a + b) > 0)
+    t = F.when(defined, (F.col("s_t") / n_t - F.col("s_c") / n_c) / F.sqrt(a + b))
+    dof = F.when(defined, (a + b) * (a + b) / (a * a / (n_t - 1) + b * b / (n_c - 1)))
+    return (df.withColumn("t", t).withColumn("dof", dof)
+            .withColumn("p_value", t_test_p_value(F.col("t"), F.col("dof"))))
+
+
 def rank_counts(df: DataFrame, value_col: str, arm_col: str, treatment, control,
                 by: Sequence[str] = ()) -> DataFrame:
     """Per group: the pair counts behind rank tests, from counts per distinct value.

@@ -160,9 +160,10 @@ def slot_alert_job(spark: SparkSession, data_dir: str, now=D.NOW, minor: float =
               .persist())
     root = sinks.output_dir(spark, out_dir)
     alerts = slots.alert_texts(scores, link).select(
-        F.lit("slot_alert").alias("kind"), F.lit(current.isoformat()).alias("key"),
+        F.lit("slot_alert").alias("kind"),
+        F.concat_ws("/", F.date_format("slot_start", "yyyy-MM-dd'T'HH:mm"), "metric").alias("key"),
         "slot_start", "metric", F.to_date("slot_start").alias("day"), "text")
-    sinks.post_messages(alerts, root)
+    sinks.post_messages(alerts, root, current.strftime("%Y-%m-%dT%H:%M"))
     charted = scores.where("is_chart").select("metric")
     chart = (hist.unpivot(["slot_start", "hm", "date", "days_ago"], slots.METRICS, "metric", "value")
              .join(F.broadcast(charted), "metric")

@@ -220,7 +220,7 @@ def feed_report_text(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
         out = out.persist()
         sinks.post_messages(out.select(F.lit("feed_report").alias("kind"),
                                        F.col("day").cast("string").alias("key"), "day", "text"),
-                            sinks.output_dir(spark, out_dir))
+                            sinks.output_dir(spark, out_dir), y.isoformat())
     return out
 
 
@@ -254,7 +254,7 @@ def combined_report_text(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
         out = out.persist()
         sinks.post_messages(out.select(F.lit("combined_report").alias("kind"),
                                        F.col("day").cast("string").alias("key"), "day", "text"),
-                            sinks.output_dir(spark, out_dir))
+                            sinks.output_dir(spark, out_dir), y.isoformat())
     return out
 
 
@@ -332,7 +332,7 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     combined = yrow.select(F.lit("combined_report").alias("kind"), "day",
                            _combined_text(True).alias("text"))
     messages = feed_text.unionByName(posts_text).unionByName(combined)
-    sinks.post_messages(messages.withColumn("key", F.col("day").cast("string")), root)
+    sinks.post_messages(messages.withColumn("key", F.col("day").cast("string")), root, y.isoformat())
     shown_from = as_date(as_of) - dt.timedelta(days=D.SHOWN_DAYS)
     return week.where(F.col("day") >= F.lit(shown_from)).select(*HISTORY_COLUMNS)
 
@@ -344,7 +344,7 @@ def report_outbox(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     y = as_date(as_of) - dt.timedelta(days=1)
     box = sinks.read_outbox(spark, sinks.output_dir(spark, out_dir))
     return (box.where(F.col("kind").isin("feed_report", "top_posts", "combined_report")
-                      & (F.col("key") == y.isoformat()))
+                      & (F.col("group") == y.isoformat()))
             .select("kind", "day", "text"))
 
 
@@ -358,7 +358,7 @@ def messenger_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     text = _yesterday_row(measures, y).select(
         F.lit("messenger_report").alias("kind"), F.lit(y.isoformat()).alias("key"), "day",
         _combined_text(False).alias("text"))
-    sinks.post_messages(text, sinks.output_dir(spark, out_dir))
+    sinks.post_messages(text, sinks.output_dir(spark, out_dir), y.isoformat())
     return measures.select("day", *USAGE_COLUMNS, "n_messages", "n_senders")
 
 

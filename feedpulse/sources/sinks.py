@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("feedpulse")
@@ -47,22 +47,26 @@ def outbox_path(root: str) -> str:
     return f"{root}/outbox"
 
 
-OUTBOX_COLUMNS = {"day": "date", "slot_start": "timestamp_ntz", "metric": "string", "text": "string"}
+OUTBOX_COLUMNS = {"key": "string", "day": "date", "slot_start": "timestamp_ntz",
+                  "metric": "string", "text": "string"}
 
 
-def post_messages(messages: DataFrame, root: str) -> None:
+def post_messages(messages: DataFrame, root: str, group) -> None:
     """Upsert messages into the outbox.
 
     ``messages`` has kind, key, text and optionally day, slot_start and metric.
-    The outbox is partitioned by (kind, key): posting replaces every earlier
-    message with the same kind and key, so reruns never duplicate a message.
+    ``group`` (a column or a literal) names the unit a run replaces: the outbox
+    is partitioned by (kind, group), and posting replaces every earlier message
+    of the same kind and group - a day's reports, a slot's alerts, or one
+    micro-batch's alerts - so a rerun or a replayed batch never duplicates one.
     """
-    cols = [F.col("kind").cast("string"), F.col("key").cast("string")]
+    group = group if isinstance(group, Column) else F.lit(str(group))
+    cols = [F.col("kind").cast("string"), group.cast("string").alias("group")]
     for name, dtype in OUTBOX_COLUMNS.items():
         src = F.col(name) if name in messages.columns else F.lit(None)
         cols.append(src.cast(dtype).alias(name))
     out = messages.select(*cols, F.current_timestamp().alias("posted_at"))
-    replace_partitions(out, outbox_path(root), ["kind", "key"])
+    replace_partitions(out.repartition("kind", "group"), outbox_path(root), ["kind", "group"])
 
 
 def read_outbox(spark: SparkSession, root: str) -> DataFrame:
