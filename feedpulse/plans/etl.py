@@ -165,6 +165,29 @@ DAILY_SLICE_ETL_JOB_SQL = (_ACTIVITY_CTES.format(day="DATE '2024-05-05'")
                            + _SLICES_SELECT.format(stamp="DATE '2024-05-06'"))
 
 
+SLICE_ETL_BACKFILL_JOB_SQL = """
+WITH fa AS (
+  SELECT CAST(time AS DATE) AS day, user_id, CASE WHEN gender = 0 THEN 'male' ELSE 'female' END AS gender,
+         CASE WHEN age < 25 THEN '25-' WHEN age < 35 THEN '25-35' ELSE '35+' END AS age, os,
+         count_if(action = 'view')::BIGINT AS views, count_if(action = 'like')::BIGINT AS likes
+  FROM feed_actions WHERE CAST(time AS DATE) BETWEEN DATE '2024-04-01' AND DATE '2024-05-05'
+  GROUP BY 1, 2, 3, 4, 5
+), m AS (SELECT CAST(time AS DATE) AS day, * FROM message_actions
+         WHERE CAST(time AS DATE) BETWEEN DATE '2024-04-01' AND DATE '2024-05-05'),
+ma AS (
+  SELECT day, user_id, sum(s)::BIGINT AS messages_sent, sum(r)::BIGINT AS messages_received FROM (
+    SELECT day, user_id, 1 AS s, 0 AS r FROM m
+    UNION ALL SELECT day, receiver_id, 0, 1 FROM m WHERE receiver_id IS NOT NULL) GROUP BY 1, 2
+), a AS (SELECT fa.*, messages_sent, messages_received FROM fa JOIN ma USING (day, user_id))
+SELECT day + 1 AS date, variable, value, sum(views)::BIGINT AS views, sum(likes)::BIGINT AS likes,
+       sum(messages_sent)::BIGINT AS messages_sent, sum(messages_received)::BIGINT AS messages_received
+FROM (SELECT day, 'gender' AS variable, gender AS value, views, likes, messages_sent, messages_received FROM a
+      UNION ALL SELECT day, 'age', age, views, likes, messages_sent, messages_received FROM a
+      UNION ALL SELECT day, 'os', os, views, likes, messages_sent, messages_received FROM a WHERE os IS NOT NULL)
+GROUP BY 1, 2, 3
+"""
+
+
 def slice_etl_backfill_job(spark: SparkSession, data_dir: str, first=D.BACKFILL[0],
                            last=D.BACKFILL[1], out_dir: str | None = None) -> DataFrame:
     """Rebuild the slice table for every data day in [first, last], one partition per run date.

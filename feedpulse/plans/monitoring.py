@@ -173,6 +173,14 @@ def slot_alert_job(spark: SparkSession, data_dir: str, now=D.NOW, minor: float =
                          "severity", "is_alarm", "is_chart")
 
 
+SLOT_ALERT_JOB_SQL = f"""
+WITH s AS ({_score_sql(True)})
+SELECT metric, TIMESTAMP '{last_completed_slot(D.NOW)}' AS slot_start, current, n_days, mean, std, diff,
+       severity, severity IN ('surge', 'drop', 'minor') AS is_alarm, severity IN ('surge', 'drop') AS is_chart
+FROM s
+"""
+
+
 def slot_anomaly_history(spark: SparkSession, data_dir: str, lookback_days: int = D.LOOKBACK_DAYS,
                          minor: float = D.MINOR, major: float = D.MAJOR) -> DataFrame:
     """Every slot scored on all six metrics against the same clock slot on the previous 19 days."""

@@ -337,6 +337,10 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     return week.where(F.col("day") >= F.lit(shown_from)).select(*HISTORY_COLUMNS)
 
 
+DAILY_REPORT_JOB_SQL = (DAILY_KPIS_HISTORY_SQL
+                        + "WHERE o.day BETWEEN DATE '2024-05-06' - 7 AND DATE '2024-05-06' - 1\n")
+
+
 def report_outbox(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
                   out_dir: str | None = None) -> DataFrame:
     """Run the daily report's posting step and return yesterday's outbox rows (kind, day, text)."""
