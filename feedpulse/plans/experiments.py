@@ -321,6 +321,23 @@ def ctr_histogram(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIM
     return histogram.equal_width_histogram(experiment_units(spark, data_dir, exp), "ctr", ARM, bins)
 
 
+_HISTOGRAM_SQL = """
+WITH u AS ({units}), b AS (SELECT min({v}) AS lo, max({v}) AS hi FROM u),
+e AS (SELECT lo, hi, CASE WHEN hi > lo THEN {bins} ELSE 1 END AS nb FROM b WHERE lo IS NOT NULL),
+g AS (SELECT DISTINCT exp_group FROM u),
+grid AS (SELECT exp_group, i AS bin, lo, hi, nb, (hi - lo) / nb AS w
+         FROM g, e, range(0, (SELECT nb FROM e)) r(i)),
+c AS (SELECT exp_group, CAST(CASE WHEN e.hi > e.lo THEN least(greatest(floor(({v} - e.lo) / ((e.hi - e.lo) / e.nb)), 0), e.nb - 1)
+                          ELSE 0 END AS INTEGER) AS bin, count(*) AS n
+      FROM u, e WHERE {v} IS NOT NULL GROUP BY 1, 2)
+SELECT grid.exp_group, CAST(grid.bin AS INTEGER) AS bin, lo + grid.bin * w AS lo,
+       CASE WHEN grid.bin = nb - 1 THEN hi ELSE lo + (grid.bin + 1) * w END AS hi, coalesce(c.n, 0)::BIGINT AS n
+FROM grid LEFT JOIN c ON c.exp_group = grid.exp_group AND c.bin = grid.bin
+"""
+
+CTR_HISTOGRAM_SQL = _HISTOGRAM_SQL.format(units=_ab_units_sql(), v="ctr", bins=70)
+
+
 def linearized_likes_histogram(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMENT,
                                bins: int = 70) -> DataFrame:
     """Equal-width histogram of linearized likes per arm, edges shared by both arms."""
@@ -329,6 +346,9 @@ def linearized_likes_histogram(spark: SparkSession, data_dir: str, exp_id: int =
     return histogram.equal_width_histogram(lin, "linearized_likes", ARM, bins)
 
 
+LINEARIZED_LIKES_HISTOGRAM_SQL = _HISTOGRAM_SQL.format(units=LINEARIZED_LIKES_SQL, v="linearized_likes", bins=70)
+
+
 def _segment_units(spark, data_dir, start, end, arm):
     rows = X.experiment_rows(read_feed(spark, data_dir), start, end, [arm])
     return X.user_ctr(rows, SEGMENT_ATTRIBUTES)

@@ -58,17 +58,20 @@ def counted(df: DataFrame, delay_minutes: int) -> DataFrame:
 
 def _account_rows(feed: DataFrame, messages: DataFrame, delay_minutes: int,
                   watermark: bool) -> DataFrame:
-    def shape(df, account, feed_rows, views, likes, sent, received):
-        out = df.select("slot_start", F.col("slot_start").cast("timestamp").alias("ev"),
-                        account.alias("account"), feed_rows.alias("feed_rows"), views.alias("views"),
-                        likes.alias("likes"), sent.alias("sent"), received.alias("received"))
+    def stamp(df):
+        out = counted(df, delay_minutes).withColumn("ev", F.col("slot_start").cast("timestamp"))
         if watermark:
+            # One watermark per log: Spark holds slots open until both logs pass them.
             out = out.withWatermark("ev", f"{SLOT_MINUTES + delay_minutes} minutes")
         return out
 
+    def shape(df, account, feed_rows, views, likes, sent, received):
+        return df.select("slot_start", "ev", account.alias("account"), feed_rows.alias("feed_rows"),
+                         views.alias("views"), likes.alias("likes"), sent.alias("sent"),
+                         received.alias("received"))
+
     one, zero = F.lit(1), F.lit(0)
-    f = counted(feed, delay_minutes)
-    m = counted(messages, delay_minutes)
+    f, m = stamp(feed), stamp(messages)
     parts = [
         shape(f, F.col("user_id"), one, F.when(is_view(), 1).otherwise(0),
               F.when(is_like(), 1).otherwise(0), zero, zero),
@@ -190,6 +193,13 @@ class SlotStream:
     def closed_slots(self) -> DataFrame:
         return self._history()
 
+    def closed_scores(self) -> DataFrame:
+        try:
+            return self.spark.read.parquet(self.scores_path).select(*SCORE_COLUMNS)
+        except Exception:
+            return self._score(self.spark.createDataFrame([], schemas.SLOT_METRICS),
+                               self.spark.createDataFrame([], schemas.SLOT_METRICS))
+
     def open_slots(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         """Slots not yet written, computed in batch from the tail of the logs."""
         hist = self._history()
@@ -246,7 +256,7 @@ def stream_slot_alert_job(spark: SparkSession, data_dir: str,
                         lookback_days=lookback_days, minor=minor, major=major, link=link,
                         name=stream_name("slot_alerts", feed_path, messages_path, delay_minutes))
     stream.run()
-    closed = spark.read.parquet(stream.scores_path).select(*SCORE_COLUMNS)
+    closed = stream.closed_scores()
     tail = stream.open_slots(read_feed(spark, data_dir), read_messages(spark, data_dir))
     tail_scores = stream._score(tail, stream.closed_slots())
     return closed.unionByName(tail_scores)
