@@ -36,14 +36,31 @@ def equal_width_histogram(df: DataFrame, value_col: str, group_col: str, bins: i
 
 def fixed_histogram(df: DataFrame, value_col: str, group_col: str, lo: float, hi: float,
                     bins: int) -> DataFrame:
-    """Histogram on fixed edges ``lo..hi`` split into ``bins`` equal bins, last bin closed."""
+    """Histogram on fixed edges ``lo..hi`` split into ``bins`` equal bins, last bin closed.
+
+    One pass over ``df``: counts per (group, bin) are folded into one map of at
+    most ``bins`` entries per group, which is expanded into the zero-filled grid,
+    so the input is evaluated once. Groups whose values are all NULL or NaN
+    keep a row of zero bins.
+    """
     v = F.col(value_col)
-    vals = df.where(v.isNotNull() & ~F.isnan(v))
-    edges = (df.select(group_col).distinct()
-             .withColumn("_lo", F.lit(float(lo))).withColumn("_hi", F.lit(float(hi)))
-             .withColumn("_bins", F.lit(bins))
-             .withColumn("_w", F.lit((float(hi) - float(lo)) / bins)))
-    return _histogram(vals, value_col, group_col, edges)
+    width = (float(hi) - float(lo)) / bins
+    valid = v.isNotNull() & ~F.isnan(v)
+    raw = F.floor((v - F.lit(float(lo))) / F.lit(width))
+    binned = F.when(valid, F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)).cast("int"))
+    counts = (df.groupBy(group_col, binned.alias("bin"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    per_group = counts.groupBy(group_col).agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("bin").isNotNull(), F.struct("bin", "n")))).alias("_counts"))
+    last = F.col("bin") == bins - 1
+    return (per_group
+            .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+            .select(group_col, "bin",
+                    (F.lit(float(lo)) + F.col("bin") * F.lit(width)).alias("lo"),
+                    F.when(last, F.lit(float(hi)))
+                    .otherwise(F.lit(float(lo)) + (F.col("bin") + 1) * F.lit(width)).alias("hi"),
+                    F.coalesce(F.try_element_at("_counts", F.col("bin")), F.lit(0))
+                    .cast("long").alias("n")))
 
 
 def _histogram(vals: DataFrame, value_col: str, group_col: str, edges: DataFrame) -> DataFrame:

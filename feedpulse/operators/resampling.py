@@ -10,7 +10,7 @@ so only (arm, replicate) partial sums cross the network.
 The A/A simulation indexes each arm's units densely (distributed, see
 :func:`feedpulse.operators.ranks.dense_index`), generates (iteration, draw)
 rows per arm, hashes each draw to a unit index and joins to fetch the value.
-The join is an equi-join on (metric, arm, idx). Spark's size estimate of the
+The join is an equi-join on one packed long key (pool code, idx). Spark's size estimate of the
 generated draws is far too low (it would broadcast them), so the strategy is
 chosen from a measured bound instead: the pools' row count is read from a
 tiny aggregate, and the unit table is broadcast only when it has at most
@@ -26,6 +26,7 @@ from feedpulse.functions.draws import index_below, poisson1
 from feedpulse.functions.labels import ratio
 from feedpulse.operators.ranks import dense_index
 from feedpulse.operators.significance import welch_from_sums
+from feedpulse.sources.stage import materialize
 
 ARM = "exp_group"
 
@@ -84,31 +85,48 @@ def aa_pvalues(samples: DataFrame, iterations: int = 100_000, sample_size: int =
     only: the pools to draw from. Each iteration draws ``sample_size`` values
     with replacement from each arm, uniformly and independently.
     Returns (metric, iteration, p_value).
+
+    Each (metric, arm) pool gets a small code ``_p`` and its units a dense
+    index, packed into one long key ``_p * 2^32 + idx``, so the draw-to-value
+    join is a hash join on a single long. Draws are spread by iteration, which
+    also clusters both aggregations below (no further shuffle).
     """
     metric_codes = (samples.select("metric").distinct()
                     .withColumn("_m", F.dense_rank().over(Window.orderBy("metric"))))
-    coded = samples.join(F.broadcast(metric_codes), "metric")
-    indexed = dense_index(coded, ["_m", ARM], "user_id")
-    sizes = coded.groupBy("_m", ARM).agg(F.count(F.lit(1)).alias("_n"))
-    draws = sizes.withColumn("iteration", F.explode(F.sequence(
-        F.lit(1).cast("long"), F.lit(iterations).cast("long"))))
+    coded = materialize(samples.join(F.broadcast(metric_codes), "metric")
+                        .select("_m", ARM, "user_id", "value"))
+    # One row per (metric, arm): a table bounded by metrics x arms.
+    sizes = (coded.groupBy("_m", ARM).agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_p", F.dense_rank().over(Window.orderBy("_m", ARM)).cast("long")))
+    shift = F.lit(1 << 32)
+    draws = sizes.select("_p", "_m", ARM, "_n", F.explode(F.sequence(
+        F.lit(1).cast("long"), F.lit(iterations).cast("long"))).alias("iteration"))
     if spread_partitions:
         draws = draws.repartition(spread_partitions, "iteration")
     draws = (draws
              .withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(sample_size - 1))))
-             .withColumn("idx", index_below(F.col("_n"), F.lit(seed), F.col("_m"), F.col(ARM),
-                                            F.col("iteration"), F.col("_j")))
-             .select("_m", ARM, "iteration", "idx"))
-    pool = indexed.select("_m", ARM, "idx", "value")
+             .select("_p", "iteration",
+                     (F.col("_p") * shift
+                      + index_below(F.col("_n"), F.lit(seed), F.col("_m"), F.col(ARM),
+                                    F.col("iteration"), F.col("_j"))).alias("_k")))
+    pool = (dense_index(coded, ["_m", ARM], "user_id")
+            .join(F.broadcast(sizes.select("_m", ARM, "_p")), ["_m", ARM])
+            .select((F.col("_p") * shift + F.col("idx")).alias("_k"), "value"))
     n_units = sizes.agg(F.sum("_n")).first()[0] or 0
     pool = F.broadcast(pool) if n_units <= BROADCAST_MAX_UNITS else pool.hint("shuffle_hash")
-    picked = draws.join(pool, ["_m", ARM, "idx"])
-    is_t, is_c = F.col(ARM) == F.lit(treatment), F.col(ARM) == F.lit(control)
     v = F.col("value")
-    sums = picked.groupBy("_m", "iteration").agg(
-        F.count_if(is_t).alias("n_t"), F.sum(F.when(is_t, v)).alias("s_t"),
-        F.sum(F.when(is_t, v * v)).alias("q_t"),
-        F.count_if(is_c).alias("n_c"), F.sum(F.when(is_c, v)).alias("s_c"),
-        F.sum(F.when(is_c, v * v)).alias("q_c"))
+    per_arm = (draws.join(pool, "_k").groupBy("_p", "iteration")
+               .agg(F.count(F.lit(1)).alias("_c"), F.sum(v).alias("_s"), F.sum(v * v).alias("_q"))
+               .join(F.broadcast(sizes.select("_p", "_m", ARM)), "_p"))
+    is_t, is_c = F.col(ARM) == F.lit(treatment), F.col(ARM) == F.lit(control)
+
+    def pick(cond, col):
+        return F.sum(F.when(cond, F.col(col)))
+
+    sums = per_arm.groupBy("_m", "iteration").agg(
+        F.coalesce(pick(is_t, "_c"), F.lit(0)).alias("n_t"), pick(is_t, "_s").alias("s_t"),
+        pick(is_t, "_q").alias("q_t"),
+        F.coalesce(pick(is_c, "_c"), F.lit(0)).alias("n_c"), pick(is_c, "_s").alias("s_c"),
+        pick(is_c, "_q").alias("q_c"))
     tested = welch_from_sums(sums).join(F.broadcast(metric_codes), "_m")
     return tested.select("metric", "iteration", "p_value")

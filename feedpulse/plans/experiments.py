@@ -17,6 +17,7 @@ from feedpulse.operators import experiments as X
 from feedpulse.operators import histogram, ranks, segments, significance
 from feedpulse.plans import defaults as D
 from feedpulse.sources.logs import read_experiments, read_feed
+from feedpulse.sources.stage import materialize
 
 ARM = X.ARM
 SEGMENT_ATTRIBUTES = ["country", "os", "source", "age", "gender"]
@@ -51,9 +52,14 @@ def load_experiment(spark: SparkSession, data_dir: str, exp_id: int) -> Experime
 
 def experiment_units(spark: SparkSession, data_dir: str, exp: Experiment,
                      attributes=()) -> DataFrame:
-    """Units (per user and arm: likes, views, ctr) of the experiment's two arms and period."""
+    """Units (per user and arm: likes, views, ctr) of the experiment's two arms and period.
+
+    The analyses read the units from several branches (pooled rates, moments,
+    rank counts, pools), so they are materialized once: the feed's period is
+    scanned and aggregated a single time per experiment.
+    """
     rows = X.experiment_rows(read_feed(spark, data_dir), exp.start_date, exp.end_date, exp.arms)
-    return X.user_ctr(rows, attributes)
+    return materialize(X.user_ctr(rows, attributes))
 
 
 # ------------------------------------------------------------------ units and transforms

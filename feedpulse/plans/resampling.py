@@ -15,6 +15,7 @@ from feedpulse.plans import defaults as D
 from feedpulse.plans.experiments import (ARM, SEGMENT_ATTRIBUTES, Experiment, compare_methods,
                                          experiment_units, load_experiment, method_metrics)
 from feedpulse.sources import sinks
+from feedpulse.sources.stage import materialize
 from feedpulse.sources.logs import read_experiments, read_feed
 
 log = logging.getLogger("feedpulse.experiments")
@@ -111,8 +112,7 @@ def aa_test_job(spark: SparkSession, data_dir: str, exp_id: int = D.AA_EXPERIMEN
     per-arm CTR summary, boundary counts, and the p-value histogram.
     """
     exp, units, pvals = _aa(spark, data_dir, exp_id, iterations, sample_size, seed)
-    units = units.persist()
-    pvals = pvals.persist()
+    pvals = materialize(pvals)
     root = f"{sinks.output_dir(spark, out_dir)}/aa/{exp.exp_id}"
     ranks.describe(units, "ctr", [ARM]).write.mode("overwrite").parquet(f"{root}/ctr_summary")
     X.boundary_counts(units).write.mode("overwrite").parquet(f"{root}/boundary_counts")
@@ -135,7 +135,7 @@ def ab_test_job(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMEN
     per arm, and the treatment arm's segment profile and cross-tabs.
     """
     exp = load_experiment(spark, data_dir, exp_id)
-    units = experiment_units(spark, data_dir, exp).persist()
+    units = experiment_units(spark, data_dir, exp)
     long = method_metrics(units, exp).replace(
         {"smoothed": "smoothed_ctr", "bucketed": "bucket_ctr"}, subset=["metric"])
     root = f"{sinks.output_dir(spark, out_dir)}/ab/{exp.exp_id}"
@@ -208,7 +208,7 @@ def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
              .agg(F.count_if(F.col("action") == "like").alias("likes"),
                   F.count_if(F.col("action") == "view").alias("views"))
              .withColumn("ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double"))))
-    units = units.persist()
+    units = materialize(units)
     sizes = (units.groupBy("exp_id")
              .agg(F.count_if(F.col("role") == "control").alias("n_control"),
                   F.count_if(F.col("role") == "treatment").alias("n_treatment"),
