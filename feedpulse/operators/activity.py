@@ -26,19 +26,28 @@ def user_feed_activity(feed_day: DataFrame) -> DataFrame:
             .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")))
 
 
+def message_accounts(messages: DataFrame) -> DataFrame:
+    """Each message as its sender's row (sent = 1) and, with a receiver, the receiver's
+    row (received = 1): one pass over the log. Other columns are kept."""
+    roles = F.explode(F.array(
+        F.struct(F.col("user_id").alias("account"), F.lit(1).alias("sent"), F.lit(0).alias("received")),
+        F.struct(F.col("receiver_id").alias("account"), F.lit(0).alias("sent"), F.lit(1).alias("received"))))
+    keep = [c for c in messages.columns if c not in ("user_id", "receiver_id")]
+    return (messages.select(*keep, roles.alias("_r"))
+            .where((F.col("_r.sent") == 1) | F.col("_r.account").isNotNull())
+            .select(*keep, "_r.account", "_r.sent", "_r.received"))
+
+
 def user_message_activity(messages_day: DataFrame) -> DataFrame:
     """messages_sent and messages_received per user, including users who only received.
 
-    Each message row contributes one 'sent' row for its sender and, when the
-    receiver is known, one 'received' row for its receiver; a single
-    aggregate per user then gives both counts (no full outer join needed).
+    One pass over the log (:func:`message_accounts`) and a single aggregate per
+    user give both counts; no full outer join is needed.
     """
-    sent = messages_day.select("user_id", F.lit(1).alias("s"), F.lit(0).alias("r"))
-    received = (messages_day.where(F.col("receiver_id").isNotNull())
-                .select(F.col("receiver_id").alias("user_id"), F.lit(0).alias("s"), F.lit(1).alias("r")))
-    return (sent.unionByName(received).groupBy("user_id")
-            .agg(F.sum("s").cast("long").alias("messages_sent"),
-                 F.sum("r").cast("long").alias("messages_received")))
+    return (message_accounts(messages_day.select("user_id", "receiver_id"))
+            .groupBy(F.col("account").alias("user_id"))
+            .agg(F.sum("sent").cast("long").alias("messages_sent"),
+                 F.sum("received").cast("long").alias("messages_received")))
 
 
 def user_activity(feed_activity: DataFrame, message_activity: DataFrame,

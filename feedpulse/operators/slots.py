@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import is_like, is_view
 from feedpulse.functions.timecols import clock_label, slot_start
+from feedpulse.operators.activity import message_accounts
 
 METRICS = ["n_users", "n_views", "n_likes", "n_mess_users", "n_mess_receivers", "n_messages"]
 FEED_METRICS = METRICS[:3]
@@ -36,14 +37,10 @@ def slot_account_rows(feed: DataFrame, messages: DataFrame, slot: Column | None
                     F.when(is_view(), 1).otherwise(0).alias("views"),
                     F.when(is_like(), 1).otherwise(0).alias("likes"),
                     F.lit(0).alias("sent"), F.lit(0).alias("received"))
-    s = messages.select(slot.alias("slot_start"), F.col("user_id").alias("account"),
-                        F.lit(0).alias("feed_rows"), F.lit(0).alias("views"), F.lit(0).alias("likes"),
-                        F.lit(1).alias("sent"), F.lit(0).alias("received"))
-    r = (messages.where(F.col("receiver_id").isNotNull())
-         .select(slot.alias("slot_start"), F.col("receiver_id").alias("account"),
-                 F.lit(0).alias("feed_rows"), F.lit(0).alias("views"), F.lit(0).alias("likes"),
-                 F.lit(0).alias("sent"), F.lit(1).alias("received")))
-    return (f.unionByName(s).unionByName(r)
+    m = message_accounts(messages.select(slot.alias("slot_start"), "user_id", "receiver_id"))
+    m = m.select("slot_start", "account", F.lit(0).alias("feed_rows"), F.lit(0).alias("views"),
+                 F.lit(0).alias("likes"), "sent", "received")
+    return (f.unionByName(m)
             .groupBy("slot_start", "account")
             .agg(*[F.sum(c).alias(c) for c in ("feed_rows", "views", "likes", "sent", "received")]))
 

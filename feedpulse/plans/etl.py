@@ -205,13 +205,10 @@ def slice_etl_backfill_job(spark: SparkSession, data_dir: str, first=D.BACKFILL[
                    "os")
           .agg(F.count_if(F.col("action") == "view").alias("views"),
                F.count_if(F.col("action") == "like").alias("likes")))
-    sent = messages.select(day_of("time").alias("day"), "user_id", F.lit(1).alias("s"), F.lit(0).alias("r"))
-    recv = (messages.where(F.col("receiver_id").isNotNull())
-            .select(day_of("time").alias("day"), F.col("receiver_id").alias("user_id"),
-                    F.lit(0).alias("s"), F.lit(1).alias("r")))
-    ma = (sent.unionByName(recv).groupBy("day", "user_id")
-          .agg(F.sum("s").cast("long").alias("messages_sent"),
-               F.sum("r").cast("long").alias("messages_received")))
+    ma = (activity.message_accounts(messages.select(day_of("time").alias("day"), "user_id", "receiver_id"))
+          .groupBy("day", F.col("account").alias("user_id"))
+          .agg(F.sum("sent").cast("long").alias("messages_sent"),
+               F.sum("received").cast("long").alias("messages_received")))
     both = fa.join(ma, ["day", "user_id"])
     pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("variable"), F.col(d).alias("value"))
                                 for d in activity.DIMENSIONS]))

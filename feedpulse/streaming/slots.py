@@ -75,11 +75,10 @@ def _account_rows(feed: DataFrame, messages: DataFrame, delay_minutes: int,
     parts = [
         shape(f, F.col("user_id"), one, F.when(is_view(), 1).otherwise(0),
               F.when(is_like(), 1).otherwise(0), zero, zero),
-        shape(m, F.col("user_id"), zero, zero, zero, one, zero),
-        shape(m.where(F.col("receiver_id").isNotNull()), F.col("receiver_id"), zero, zero, zero,
-              zero, one),
+        shape(slots.message_accounts(m.select("slot_start", "ev", "user_id", "receiver_id")),
+              F.col("account"), zero, zero, zero, F.col("sent"), F.col("received")),
     ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = parts[0].unionByName(parts[1])
     return (rows.groupBy("ev", "slot_start", "account")
             .agg(*[F.sum(c).alias(c) for c in ("feed_rows", "views", "likes", "sent", "received")]))
 
