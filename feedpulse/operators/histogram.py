@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.operators import ranks
+
 
 def _binned(df: DataFrame, value_col: str, group_col: str, lo: F.Column, width: F.Column,
             bins: F.Column) -> F.Column:
@@ -12,25 +14,60 @@ def _binned(df: DataFrame, value_col: str, group_col: str, lo: F.Column, width:
     return F.when(width > 0, F.least(F.greatest(raw, F.lit(0)), bins - 1)).otherwise(F.lit(0))
 
 
-def equal_width_histogram(df: DataFrame, value_col: str, group_col: str, bins: int) -> DataFrame:
+def auto_bin_count(df: DataFrame, value_col: str) -> DataFrame:
+    """One row with ``_bins``: the automatic bin count over all non-NULL, non-NaN values.
+
+    The width is the smaller of the Freedman-Diaconis width ``2 IQR n^(-1/3)``
+    and the Sturges width ``(max - min) / (log2 n + 1)``, or Sturges alone when
+    the IQR is 0; the count is ``ceil((max - min) / width)``, and 1 when the
+    width is 0. The quartiles are exact (linear interpolation), from
+    :func:`feedpulse.operators.ranks.describe`.
+    """
+    v = F.col(value_col)
+    pooled = df.where(v.isNotNull() & ~F.isnan(v)).select(F.lit(0).alias("_pool"), value_col)
+    d = ranks.describe(pooled, value_col, ["_pool"])
+    n = F.col("n").cast("double")
+    ptp = F.col("max") - F.col("min")
+    sturges = ptp / (F.log2(n) + F.lit(1.0))
+    fd = F.lit(2.0) * (F.col("q75") - F.col("q25")) * F.pow(n, F.lit(-1.0 / 3.0))
+    width = F.when(fd > 0, F.least(fd, sturges)).otherwise(sturges)
+    return d.select(F.when(width > 0, F.ceil(ptp / width)).otherwise(F.lit(1)).cast("int")
+                    .alias("_bins"))
+
+
+def equal_width_histogram(df: DataFrame, value_col: str, group_col: str,
+                          bins: int | str) -> DataFrame:
     """Histogram of ``value_col`` per ``group_col`` on ``bins`` equal-width bins.
 
     The edges run from the minimum to the maximum non-NULL value over all
     groups; bins are half-open except the last, which also holds the maximum.
-    When min equals max there is a single bin [min, max]. One row per group and
-    bin, zero counts included: group, bin, lo, hi, n.
+    When min equals max there is a single bin [min, max]. ``bins="auto"``
+    picks the count from all groups' values with :func:`auto_bin_count`.
+    One row per group and bin, zero counts included: group, bin, lo, hi, n.
     """
     v = F.col(value_col)
-    vals = df.where(v.isNotNull() & ~F.isnan(v))
-    per_group = df.groupBy(group_col).agg(F.min(v).alias("_gmin"), F.max(v).alias("_gmax"))
+    valid = v.isNotNull() & ~F.isnan(v)
+    vals = df.where(valid)
+    per_group = df.groupBy(group_col).agg(F.min(F.when(valid, v)).alias("_gmin"),
+                                          F.max(F.when(valid, v)).alias("_gmax"))
     everyone = Window.partitionBy()
+    # ``per_group`` has one row per group, so the whole-table window is bounded.
     edges = (per_group
              .select(group_col,
                      F.min("_gmin").over(everyone).alias("_lo"),
                      F.max("_gmax").over(everyone).alias("_hi"))
-             .where(F.col("_lo").isNotNull())
-             .withColumn("_bins", F.when(F.col("_hi") > F.col("_lo"), F.lit(bins)).otherwise(F.lit(1)))
-             .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_bins")))
+             .where(F.col("_lo").isNotNull()))
+    if bins == "auto":
+        count = F.broadcast(auto_bin_count(df, value_col).withColumnRenamed("_bins", "_auto"))
+        edges = edges.crossJoin(count)
+    elif isinstance(bins, str):
+        raise ValueError(f"bins must be a positive count or 'auto', not {bins!r}")
+    else:
+        edges = edges.withColumn("_auto", F.lit(int(bins)))
+    edges = (edges
+             .withColumn("_bins", F.when(F.col("_hi") > F.col("_lo"), F.col("_auto")).otherwise(F.lit(1)))
+             .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_bins"))
+             .drop("_auto"))
     return _histogram(vals, value_col, group_col, edges)
 
 

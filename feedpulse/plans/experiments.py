@@ -327,6 +327,14 @@ def ctr_histogram(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIM
     return histogram.equal_width_histogram(experiment_units(spark, data_dir, exp), "ctr", ARM, bins)
 
 
+def ctr_histogram_auto(spark: SparkSession, data_dir: str,
+                       exp_id: int = D.AB_EXPERIMENT) -> DataFrame:
+    """Histogram of user CTR per arm with an automatic bin count: the smaller of the
+    Freedman-Diaconis and Sturges widths over both arms' CTRs, edges shared by both arms."""
+    exp = load_experiment(spark, data_dir, exp_id)
+    return histogram.equal_width_histogram(experiment_units(spark, data_dir, exp), "ctr", ARM, "auto")
+
+
 _HISTOGRAM_SQL = """
 WITH u AS ({units}), b AS (SELECT min({v}) AS lo, max({v}) AS hi FROM u),
 e AS (SELECT lo, hi, CASE WHEN hi > lo THEN {bins} ELSE 1 END AS nb FROM b WHERE lo IS NOT NULL),

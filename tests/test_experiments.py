@@ -12,6 +12,7 @@ from feedpulse.operators import histogram, ranks, segments, significance
 from feedpulse.plans import experiments as E
 from tests.conftest import approx, assert_same_rows, data_dir, duck
 from tests.tables import experiment_row, feed_row, write_tables
+from tests.test_operators import auto_edges
 
 ORACLES = {name: (getattr(E, name), getattr(E, name.upper() + "_SQL")) for name in [
     "active_users", "user_ctr", "user_ctr_attributes", "ctr_summary_by_arm", "boundary_ctr_counts",
@@ -173,3 +174,17 @@ def test_segment_crosstab_margins(spark):
 def test_welch_by_segment_keeps_null_segment(spark, small):
     rows = {r.segment: r for r in E.welch_ttest_by_segment(spark, small, 9001, by="os").collect()}
     assert set(rows) == {"Android"} and rows["Android"].n_treatment == 4
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_ctr_histogram_auto_against_the_rule(spark, dataset):
+    units = duck(dataset).execute(
+        "SELECT exp_group, ctr FROM (" + E._ab_units_sql() + ") WHERE ctr IS NOT NULL").fetchall()
+    pooled = np.array([c for _, c in units])
+    edges = auto_edges(pooled)
+    got = {(r.exp_group, r.bin): r for r in E.ctr_histogram_auto(spark, data_dir(dataset)).collect()}
+    assert len(got) == 2 * (len(edges) - 1)
+    for arm in sorted({a for a, _ in units}):
+        want = np.histogram([c for a, c in units if a == arm], bins=edges)[0]
+        assert [got[(arm, b)].n for b in range(len(edges) - 1)] == list(want)
+        assert got[(arm, 0)].lo == pytest.approx(edges[0]) and got[(arm, len(edges) - 2)].hi == pytest.approx(edges[-1])
