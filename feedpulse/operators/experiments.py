@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.hashing import md5_bucket
 from feedpulse.functions.labels import is_like, is_view, ratio
-from feedpulse.functions.timecols import days_between
+from feedpulse.sources.logs import where_days
 
 ARM = "exp_group"
 
 
 def experiment_rows(feed: DataFrame, start, end, arms: Sequence[int] | None = None) -> DataFrame:
     """Feed rows whose date of time lies in [start, end], optionally in the given arms."""
-    rows = feed.where(days_between(start, end))
+    rows = where_days(feed, start, end)
     if arms is not None:
         rows = rows.where(F.col(ARM).isin(list(arms)))
     return rows

@@ -9,11 +9,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timecols import as_date, day_of, days_between
+from feedpulse.functions.timecols import as_date, day_of
 from feedpulse.operators import activity
 from feedpulse.plans import defaults as D
 from feedpulse.sources import sinks
-from feedpulse.sources.logs import read_feed, read_messages
+from feedpulse.sources.logs import read_feed, read_messages, where_days
 
 log = logging.getLogger("feedpulse.etl")
 
@@ -21,11 +21,11 @@ SLICE_COLUMNS = ["date", "variable", "value", "views", "likes", "messages_sent",
 
 
 def _feed_day(spark, data_dir, day):
-    return read_feed(spark, data_dir).where(days_between(day, day))
+    return where_days(read_feed(spark, data_dir), day, day)
 
 
 def _messages_day(spark, data_dir, day):
-    return read_messages(spark, data_dir).where(days_between(day, day))
+    return where_days(read_messages(spark, data_dir), day, day)
 
 
 def user_feed_activity(spark: SparkSession, data_dir: str, day=D.DAY) -> DataFrame:
@@ -197,8 +197,8 @@ def slice_etl_backfill_job(spark: SparkSession, data_dir: str, first=D.BACKFILL[
     partitions and never duplicates rows.
     """
     first, last = as_date(first), as_date(last)
-    feed = read_feed(spark, data_dir).where(days_between(first, last))
-    messages = read_messages(spark, data_dir).where(days_between(first, last))
+    feed = where_days(read_feed(spark, data_dir), first, last)
+    messages = where_days(read_messages(spark, data_dir), first, last)
     fa = (feed.withColumn("day", day_of("time"))
           .groupBy("day", "user_id", F.when(F.col("gender") == 0, "male").otherwise("female").alias("gender"),
                    F.when(F.col("age") < 25, "25-").when(F.col("age") < 35, "25-35").otherwise("35+").alias("age"),

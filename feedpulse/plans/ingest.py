@@ -38,9 +38,13 @@ def ingest_events_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Validate both logs and write them, one pass each, partitioned by (status, day).
 
     The files must match the declared schemas (a mismatch fails the job rather
-    than coercing). Under ``<out>/ingest/<table>/``, ``status=valid/`` is the
-    clean day-partitioned table (rows unchanged) and ``status=rejected/`` the
-    quarantine, with a ``reason`` column. Partitions are replaced on rerun.
+    than coercing). Under ``<out>/ingest/<table>.parquet/``, ``status=valid/``
+    is the clean day-partitioned table (rows unchanged) and ``status=rejected/``
+    the quarantine, with a ``reason`` column. Partitions are replaced on rerun.
+    Each scan task writes its own rows straight to their partitions (no shuffle,
+    so a day holding a large share of the log is written by many tasks).
+    ``<out>/ingest`` then serves as a data folder for every query: the readers
+    take the clean rows and prune the ``day`` partitions.
     Returns the rows written per (table_name, day, status), read back from the
     written tables.
     """
@@ -49,7 +53,7 @@ def ingest_events_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     for name, df, rule in (("feed_actions", read_feed(spark, data_dir, strict=True), feed_rejection),
                            ("message_actions", read_messages(spark, data_dir, strict=True),
                             message_rejection)):
-        path = f"{root}/ingest/{name}"
+        path = f"{root}/ingest/{name}.parquet"
         sinks.replace_partitions(validate(df, rule(df)), path, ["status", "day"])
         written = (spark.read.parquet(path).groupBy("day", "status")
                    .agg(F.count(F.lit(1)).alias("n_rows"))

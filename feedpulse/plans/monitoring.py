@@ -14,11 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timecols import any_time_range, as_datetime, clock_label, last_completed_slot
+from feedpulse.functions.timecols import as_datetime, clock_label, last_completed_slot
 from feedpulse.operators import slots
 from feedpulse.plans import defaults as D
 from feedpulse.sources import sinks
-from feedpulse.sources.logs import read_feed, read_messages
+from feedpulse.sources.logs import read_feed, read_messages, where_ranges
 
 HISTORY_COLUMNS = ["slot_start", "hm", "date", "days_ago", *slots.METRICS]
 SCORE_COLUMNS = ["metric", "current", "n_days", "mean", "std", "diff", "severity"]
@@ -50,8 +50,8 @@ def _history(spark: SparkSession, data_dir: str, now, n_days: int) -> tuple[Data
     now = as_datetime(now)
     current = last_completed_slot(now)
     ranges = slots.same_slot_ranges(current, now, n_days)
-    feed = read_feed(spark, data_dir).where(any_time_range(ranges))
-    messages = read_messages(spark, data_dir).where(any_time_range(ranges))
+    feed = where_ranges(read_feed(spark, data_dir), ranges)
+    messages = where_ranges(read_messages(spark, data_dir), ranges)
     m = slots.slot_metrics(feed, messages)
     hist = m.withColumn("days_ago", F.datediff(F.lit(now.date()), F.col("date")).cast("int"))
     return hist.select(*HISTORY_COLUMNS), current

@@ -12,11 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timecols import as_date, days_between
+from feedpulse.functions.timecols import as_date
 from feedpulse.operators import kpis, topk
 from feedpulse.plans import defaults as D
 from feedpulse.sources import sinks
-from feedpulse.sources.logs import read_feed, read_messages
+from feedpulse.sources.logs import read_feed, read_messages, where_days
 
 WEEK_COLUMNS = ["day", "n_users", "n_views", "n_likes", "ctr", "n_users_prev_week",
                 "n_views_prev_week", "n_likes_prev_week", "ctr_prev_week"]
@@ -40,7 +40,7 @@ def daily_feed_kpis(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
                     days: int = D.REPORT_DAYS) -> DataFrame:
     """Active users, views, likes and CTR per day, for the ``days`` days before ``as_of``."""
     first, last = _window(as_of, days)
-    feed = read_feed(spark, data_dir).where(days_between(first, last))
+    feed = where_days(read_feed(spark, data_dir), first, last)
     return kpis.daily_feed_kpis(feed).select("day", "n_users", "n_views", "n_likes", "ctr")
 
 
@@ -58,7 +58,7 @@ def daily_messenger_kpis(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
                          days: int = D.REPORT_DAYS) -> DataFrame:
     """Messages sent and distinct senders per day, for the ``days`` days before ``as_of``."""
     first, last = _window(as_of, days)
-    messages = read_messages(spark, data_dir).where(days_between(first, last))
+    messages = where_days(read_messages(spark, data_dir), first, last)
     return kpis.daily_messenger_kpis(messages)
 
 
@@ -71,8 +71,8 @@ GROUP BY 1
 
 
 def _measures(spark: SparkSession, data_dir: str, first, last) -> DataFrame:
-    feed = read_feed(spark, data_dir).where(days_between(first, last))
-    messages = read_messages(spark, data_dir).where(days_between(first, last))
+    feed = where_days(read_feed(spark, data_dir), first, last)
+    messages = where_days(read_messages(spark, data_dir), first, last)
     return kpis.daily_measures(feed, messages)
 
 
@@ -101,7 +101,7 @@ FROM p GROUP BY 1
 def feed_week_over_week(spark: SparkSession, data_dir: str, as_of=D.AS_OF) -> DataFrame:
     """The last seven days of feed KPIs beside the KPIs of seven calendar days earlier."""
     first, last = _window(as_of, 2 * D.SHOWN_DAYS)
-    feed = read_feed(spark, data_dir).where(days_between(first, last))
+    feed = where_days(read_feed(spark, data_dir), first, last)
     daily = kpis.daily_feed_kpis(feed)
     shown_from = as_date(as_of) - dt.timedelta(days=D.SHOWN_DAYS)
     return (kpis.with_previous_week(daily)
@@ -130,7 +130,7 @@ def top_posts(spark: SparkSession, data_dir: str, day=D.DAY, k: int = D.TOP_FILE
               out_dir: str | None = None, write_file: bool = True) -> DataFrame:
     """The ``k`` most viewed posts of ``day``, ranked; also written as ``top20posts_<day>.csv``."""
     day = as_date(day)
-    feed = read_feed(spark, data_dir).where(days_between(day, day))
+    feed = where_days(read_feed(spark, data_dir), day, day)
     ranked = topk.top_posts(feed, k)
     if write_file:
         root = sinks.output_dir(spark, out_dir)
@@ -149,7 +149,7 @@ QUALIFY rank <= 20
 def top_posts_text(spark: SparkSession, data_dir: str, day=D.DAY, k: int = D.TOP_TEXT_K) -> DataFrame:
     """One line naming the day's ``k`` most viewed posts with their views, in rank order."""
     day = as_date(day)
-    feed = read_feed(spark, data_dir).where(days_between(day, day))
+    feed = where_days(read_feed(spark, data_dir), day, day)
     ranked = topk.top_posts(feed, k).withColumn("day", F.lit(day))
     listed = topk.posts_text(ranked)
     # One row even for a day without feed rows.
@@ -208,7 +208,7 @@ def feed_report_text(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
                      out_dir: str | None = None, post: bool = True) -> DataFrame:
     """Yesterday's feed KPIs with CTR as a percentage and the report text."""
     y = as_date(as_of) - dt.timedelta(days=1)
-    feed = read_feed(spark, data_dir).where(days_between(y, y))
+    feed = where_days(read_feed(spark, data_dir), y, y)
     row = kpis.daily_feed_kpis(feed).withColumn("ctr_pct", ctr_percent(F.col("ctr")))
     text = F.format_string(
         "Feed report for yesterday (%s): DAU = %d, views = %d, likes = %d, CTR = %s",
@@ -314,7 +314,7 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     week, y = _report_week(spark, data_dir, as_of)
     week = week.persist()
     root = sinks.output_dir(spark, out_dir)
-    feed_y = read_feed(spark, data_dir).where(days_between(y, y))
+    feed_y = where_days(read_feed(spark, data_dir), y, y)
     top3 = topk.posts_text(topk.top_posts(feed_y, D.TOP_TEXT_K).withColumn("day", F.lit(y)))
     top20 = topk.top_posts(feed_y, D.TOP_FILE_K)
     sinks.write_csv(top20, f"{root}/reports/top20posts_{y.isoformat()}.csv")

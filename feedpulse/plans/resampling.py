@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.timecols import days_between
 from feedpulse.operators import experiments as X
 from feedpulse.operators import histogram, ranks, resampling, segments, significance
 from feedpulse.plans import defaults as D
@@ -16,7 +15,7 @@ from feedpulse.plans.experiments import (ARM, SEGMENT_ATTRIBUTES, Experiment, co
                                          experiment_units, load_experiment, method_metrics)
 from feedpulse.sources import sinks
 from feedpulse.sources.stage import materialize
-from feedpulse.sources.logs import read_experiments, read_feed
+from feedpulse.sources.logs import read_experiments, read_feed, where_days
 
 log = logging.getLogger("feedpulse.experiments")
 
@@ -202,7 +201,7 @@ def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
                 .select("exp_id", "a.role", F.col("a.arm").alias(ARM), "day"))
     feed = read_feed(spark, data_dir)
     if bounds["lo"] is not None:
-        feed = feed.where(days_between(bounds["lo"], bounds["hi"]))
+        feed = where_days(feed, bounds["lo"], bounds["hi"])
     rows = feed.withColumn("day", F.to_date("time")).join(arm_days, [ARM, "day"])
     units = (rows.groupBy("exp_id", "role", "user_id")
              .agg(F.count_if(F.col("action") == "like").alias("likes"),

@@ -37,7 +37,7 @@ from feedpulse.functions.timecols import SLOT_MINUTES, slot_start
 from feedpulse.operators import slots
 from feedpulse.plans import defaults as D
 from feedpulse.sources import schemas, sinks
-from feedpulse.sources.logs import read_feed, read_messages, table_path
+from feedpulse.sources.logs import read_feed, read_messages, resolve_table
 
 log = logging.getLogger("feedpulse.streaming")
 
@@ -213,8 +213,9 @@ class SlotStream:
         return tail.select(*METRIC_COLUMNS)
 
 
-def _paths(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "feed_actions"), table_path(data_dir, "message_actions")
+def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return (resolve_table(spark, data_dir, "feed_actions")[0],
+            resolve_table(spark, data_dir, "message_actions")[0])
 
 
 def stream_name(kind: str, feed_path: str, messages_path: str, delay_minutes: int) -> str:
@@ -233,7 +234,7 @@ def stream_slot_metrics(spark: SparkSession, data_dir: str,
     still open at the end of the input are computed from the logs' tail.
     """
     root = sinks.output_dir(spark, out_dir)
-    feed_path, messages_path = _paths(data_dir)
+    feed_path, messages_path = _paths(spark, data_dir)
     stream = SlotStream(spark, feed_path, messages_path, root, delay_minutes,
                         name=stream_name("slot_metrics", feed_path, messages_path, delay_minutes))
     stream.run()
@@ -250,7 +251,7 @@ def stream_slot_alert_job(spark: SparkSession, data_dir: str,
     the previous days, alarms posted to the outbox once. Returns every slot's scores
     (open tail slots scored in batch, not posted)."""
     root = sinks.output_dir(spark, out_dir)
-    feed_path, messages_path = _paths(data_dir)
+    feed_path, messages_path = _paths(spark, data_dir)
     stream = SlotStream(spark, feed_path, messages_path, root, delay_minutes, score=True,
                         lookback_days=lookback_days, minor=minor, major=major, link=link,
                         name=stream_name("slot_alerts", feed_path, messages_path, delay_minutes))

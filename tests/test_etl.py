@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.plans import etl, ingest
 from feedpulse.sources.logs import SchemaMismatch
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck, norm_rows
 from tests.tables import feed_row, message_row, write_tables
 
 ORACLES = {
@@ -101,7 +101,7 @@ def test_ingest_quarantines_bad_rows(spark, scratch, out_dir):
                               ("feed_actions", dt.date(2024, 5, 5), "valid", 1),
                               ("message_actions", None, "rejected", 1),
                               ("message_actions", dt.date(2024, 5, 5), "valid", 1)], key=repr)
-    bad = spark.read.parquet(f"{out_dir}/ingest/feed_actions").where("status = 'rejected'")
+    bad = spark.read.parquet(f"{out_dir}/ingest/feed_actions.parquet").where("status = 'rejected'")
     assert sorted(r.reason for r in bad.collect()) == ["action is not 'view' or 'like'", "post_id is null"]
     again = sorted((tuple(r) for r in ingest.ingest_events_job(spark, d, out_dir=out_dir).collect()), key=repr)
     assert again == summary
@@ -114,3 +114,23 @@ def test_ingest_rejects_a_file_with_wrong_types(spark, scratch, out_dir):
     spark.read.parquet(f"{d}/message_actions.parquet").write.parquet(f"{bad}/message_actions.parquet")
     with pytest.raises(SchemaMismatch):
         ingest.ingest_events_job(spark, bad, out_dir=out_dir)
+
+
+def test_ingested_folder_serves_every_reader_with_day_pruning(spark, out_dir):
+    from feedpulse.plans import experiments, monitoring, reports
+    from feedpulse.sources.logs import resolve_table
+    raw = data_dir("sf0.001")
+    ingest.ingest_events_job(spark, raw, out_dir=out_dir)
+    clean = f"{out_dir}/ingest"
+    spark.read.parquet(f"{raw}/experiments.parquet").write.parquet(f"{clean}/experiments.parquet")
+    # Every row of these tables is valid, so the clean tables hold the same rows.
+    for fn in (reports.daily_feed_kpis, reports.usage_overlap, reports.top_posts,
+               monitoring.same_slot_history, monitoring.slot_anomalies_prior_baseline,
+               etl.user_activity, etl.dimension_slices, experiments.ctr_summary_by_arm,
+               experiments.welch_ttest):
+        # Rounded like the SQL comparisons: float sums depend on the order files are read.
+        assert norm_rows(fn(spark, clean).collect()) == norm_rows(fn(spark, raw).collect()), fn.__name__
+    plan = reports.daily_feed_kpis(spark, clean)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert resolve_table(spark, clean, "feed_actions") == (f"{clean}/feed_actions.parquet/status=valid", True)
+    assert resolve_table(spark, raw, "feed_actions") == (f"{raw}/feed_actions.parquet", False)
