@@ -18,6 +18,7 @@ from feedpulse.functions.timecols import as_datetime, clock_label, last_complete
 from feedpulse.operators import slots
 from feedpulse.plans import defaults as D
 from feedpulse.sources import sinks
+from feedpulse.sources.stage import materialize
 from feedpulse.sources.logs import read_feed, read_messages, where_ranges
 
 HISTORY_COLUMNS = ["slot_start", "hm", "date", "days_ago", *slots.METRICS]
@@ -141,6 +142,25 @@ def alert_messages(spark: SparkSession, data_dir: str, now=D.NOW, minor: float =
     return slots.alert_texts(scores, link).select("metric", "severity", "diff", "diff_pct", "text")
 
 
+def _chart_rows(hist: DataFrame, scores: DataFrame, current: dt.datetime) -> DataFrame:
+    # ``charted`` holds at most one row per metric (six), so broadcasting it is bounded.
+    charted = scores.where(F.col("severity").isin("surge", "drop")).select("metric", "severity")
+    return (hist.unpivot(["slot_start", "hm", "date", "days_ago"], slots.METRICS, "metric", "value")
+            .join(F.broadcast(charted), "metric")
+            .select(F.lit(current).cast("timestamp_ntz").alias("alert_slot"), "metric", "severity",
+                    "slot_start", "hm", "date", "days_ago", F.col("value").cast("long").alias("value")))
+
+
+def slot_alert_chart(spark: SparkSession, data_dir: str, now=D.NOW, minor: float = D.MINOR,
+                     major: float = D.MAJOR) -> DataFrame:
+    """The data behind each alert's chart: for every metric whose last completed slot is a
+    surge or a drop, its value in that clock slot on each of the monitored days."""
+    hist, current = _history(spark, data_dir, now, D.MONITOR_DAYS)
+    hist = materialize(hist)
+    scores = slots.score_current_slot(hist, current, minor, major, True)
+    return _chart_rows(hist, scores, current)
+
+
 def slot_alert_job(spark: SparkSession, data_dir: str, now=D.NOW, minor: float = D.MINOR,
                    major: float = D.MAJOR, link: str | None = None,
                    out_dir: str | None = None) -> DataFrame:
@@ -164,11 +184,7 @@ def slot_alert_job(spark: SparkSession, data_dir: str, now=D.NOW, minor: float =
         F.concat_ws("/", F.date_format("slot_start", "yyyy-MM-dd'T'HH:mm"), "metric").alias("key"),
         "slot_start", "metric", F.to_date("slot_start").alias("day"), "text")
     sinks.post_messages(alerts, root, current.strftime("%Y-%m-%dT%H:%M"))
-    charted = scores.where("is_chart").select("metric")
-    chart = (hist.unpivot(["slot_start", "hm", "date", "days_ago"], slots.METRICS, "metric", "value")
-             .join(F.broadcast(charted), "metric")
-             .withColumn("alert_slot", F.lit(current).cast("timestamp_ntz")))
-    sinks.replace_partitions(chart, f"{root}/alert_charts", ["alert_slot"])
+    sinks.replace_partitions(_chart_rows(hist, scores, current), f"{root}/alert_charts", ["alert_slot"])
     return scores.select("metric", "slot_start", "current", "n_days", "mean", "std", "diff",
                          "severity", "is_alarm", "is_chart")
 
@@ -181,6 +197,16 @@ FROM s
 """
 
 
+SLOT_ALERT_CHART_SQL = f"""
+WITH h AS ({_same_slot_sql(D.NOW, D.MONITOR_DAYS)}),
+s AS ({_score_sql(True)}),
+l AS ({" UNION ALL ".join(f"SELECT slot_start, hm, date, days_ago, '{m}' AS metric, {m} AS value FROM h" for m in slots.METRICS)})
+SELECT TIMESTAMP '{last_completed_slot(D.NOW)}' AS alert_slot, l.metric, s.severity, l.slot_start, l.hm,
+       l.date, l.days_ago, l.value::BIGINT AS value
+FROM l JOIN s ON s.metric = l.metric AND s.severity IN ('surge', 'drop')
+"""
+
+
 def slot_anomaly_history(spark: SparkSession, data_dir: str, lookback_days: int = D.LOOKBACK_DAYS,
                          minor: float = D.MINOR, major: float = D.MAJOR) -> DataFrame:
     """Every slot scored on all six metrics against the same clock slot on the previous 19 days."""

@@ -17,6 +17,7 @@ ORACLES = {
     "slot_anomaly_history": (monitoring.slot_anomaly_history, monitoring.SLOT_ANOMALY_HISTORY_SQL),
     "empty_slots": (monitoring.empty_slots, monitoring.EMPTY_SLOTS_SQL),
     "slot_alert_job": (monitoring.slot_alert_job, monitoring.SLOT_ALERT_JOB_SQL),
+    "slot_alert_chart": (monitoring.slot_alert_chart, monitoring.SLOT_ALERT_CHART_SQL),
 }
 
 
@@ -124,3 +125,16 @@ def test_alert_job_posts_once_per_metric(spark, out_dir):
     assert all(r.diff_pct.endswith("%") for r in texts)
     charts = spark.read.parquet(f"{out_dir}/alert_charts").select("metric").distinct().collect()
     assert {r.metric for r in charts} == {r.metric for r in scores if r.is_chart}
+
+
+def test_alert_chart_holds_the_series_of_each_surging_metric(spark, scratch):
+    # Made-up views: one a day in the 14:30 slot for five days, then ten users at once today.
+    feed = [feed_row(1, 1, "view", f"2024-04-{d} 14:31:00") for d in (20, 21, 22, 23, 24)]
+    feed += [feed_row(u, 1, "view", "2024-04-25 14:40:00") for u in range(10, 20)]
+    feed.append(feed_row(1, 1, "view", "2024-04-25 14:20:00"))
+    d = write_tables(spark, scratch, feed, [message_row(1, 2, "2024-04-25 14:31:00")])
+    rows = monitoring.slot_alert_chart(spark, d, now="2024-04-25 14:50:00").collect()
+    assert {(r.metric, r.severity) for r in rows} == {("n_users", "surge"), ("n_views", "surge")}
+    views = sorted((r.days_ago, r.value) for r in rows if r.metric == "n_views")
+    assert views == [(0, 10), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1)]
+    assert {r.alert_slot for r in rows} == {dt.datetime(2024, 4, 25, 14, 30)}
