@@ -19,6 +19,9 @@ from feedpulse.sources.logs import read_experiments, read_feed, where_days
 
 log = logging.getLogger("feedpulse.experiments")
 
+# Largest (experiment, arm, day) table broadcast to the feed in the registry scoreboard.
+MAX_BROADCAST_ARM_DAYS = 1_000_000
+
 
 def _spread(spark: SparkSession) -> int:
     """Partitions to spread generated draws over: the cluster's default parallelism."""
@@ -192,7 +195,9 @@ def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     the scan and every statistic is grouped by exp_id.
     """
     registry = read_experiments(spark, data_dir)
-    bounds = registry.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
+    bounds = registry.agg(
+        F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
+        F.sum(F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0)) * 2).alias("arm_days")).first()
     arm_days = (registry
                 .select("exp_id", F.explode(F.array(
                     F.struct(F.lit("control").alias("role"), F.col("control_group").alias("arm")),
@@ -202,6 +207,10 @@ def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     if bounds["lo"] is not None:
         feed = where_days(feed, bounds["lo"], bounds["hi"])
+    # One row per experiment, arm and day: broadcast when the measured count is small,
+    # else both sides are shuffled on (exp_group, day).
+    small = (bounds["arm_days"] or 0) <= MAX_BROADCAST_ARM_DAYS
+    arm_days = F.broadcast(arm_days) if small else arm_days.hint("shuffle_hash")
     rows = feed.withColumn("day", F.to_date("time")).join(arm_days, [ARM, "day"])
     units = (rows.groupBy("exp_id", "role", "user_id")
              .agg(F.count_if(F.col("action") == "like").alias("likes"),

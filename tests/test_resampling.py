@@ -102,3 +102,23 @@ def test_aa_job_outputs(spark, out_dir):
     summary = spark.read.parquet(f"{out_dir}/aa/5101/ctr_summary").collect()
     assert {r.exp_group for r in summary} == {2, 3}
     assert spark.read.parquet(f"{out_dir}/aa/5101/pvalue_histogram").count() == 200
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_registry_scoreboard_matches_each_experiment(spark, dataset):
+    from feedpulse.operators import experiments as X
+    from feedpulse.plans import experiments as E
+    d = data_dir(dataset)
+    board = {r.exp_id: r for r in R.experiment_registry_job(spark, d).collect()}
+    registry = spark.read.parquet(f"{d}/experiments.parquet").collect()
+    assert set(board) == {r.exp_id for r in registry}
+    for exp_id, row in board.items():
+        welch = E.welch_ttest(spark, d, exp_id).first()
+        mw = E.mann_whitney_test(spark, d, exp_id).first()
+        exp = E.load_experiment(spark, d, exp_id)
+        pooled = {r.exp_group: r for r in X.pooled_ctr(E.experiment_units(spark, d, exp)).collect()}
+        assert (row.n_treatment, row.n_control) == (pooled[exp.treatment].n_users, pooled[exp.control].n_users)
+        assert math.isclose(row.ctr_treatment, pooled[exp.treatment].global_ctr, rel_tol=1e-12)
+        assert math.isclose(row.welch_t, welch.t, rel_tol=1e-9)
+        assert math.isclose(row.welch_p, welch.p_value, rel_tol=1e-9, abs_tol=1e-15)
+        assert math.isclose(row.mw_u, mw.u, rel_tol=1e-12)
