@@ -1,6 +1,7 @@
 """15-minute monitor: oracles, severity rules, the midnight slot and empty slots."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -138,3 +139,27 @@ def test_alert_chart_holds_the_series_of_each_surging_metric(spark, scratch):
     views = sorted((r.days_ago, r.value) for r in rows if r.metric == "n_views")
     assert views == [(0, 10), (1, 1), (2, 1), (3, 1), (4, 1), (5, 1)]
     assert {r.alert_slot for r in rows} == {dt.datetime(2024, 4, 25, 14, 30)}
+
+
+def test_day_pruned_history_at_midnight_matches_the_unpartitioned_table(spark, scratch, out_dir):
+    from feedpulse.plans import ingest
+    from feedpulse.sources.logs import where_ranges
+    # Made-up rows around midnight: the 23:45 slot on three days and rows just after midnight.
+    feed = [feed_row(u, 1, "view", f"2024-04-{d} 23:5{u}:00") for d in (22, 23, 24) for u in (1, 2)]
+    feed += [feed_row(3, 1, "like", "2024-04-25 00:01:00"), feed_row(3, 1, "view", "2024-04-24 00:10:00")]
+    msgs = [message_row(1, 2, "2024-04-24 23:46:00"), message_row(2, None, "2024-04-25 00:02:00")]
+    raw = write_tables(spark, scratch, feed, msgs)
+    ingest.ingest_events_job(spark, raw, out_dir=out_dir)
+    clean = f"{out_dir}/ingest"
+    spark.read.parquet(f"{raw}/experiments.parquet").write.parquet(f"{clean}/experiments.parquet")
+    for now in ("2024-04-25 00:05:00", "2024-04-25 00:20:00"):
+        want = sorted(tuple(r) for r in monitoring.same_slot_history(spark, raw, now=now).collect())
+        got = sorted(tuple(r) for r in monitoring.same_slot_history(spark, clean, now=now).collect())
+        assert got == want and want
+    # A range ending exactly at midnight touches one day; one crossing it touches two.
+    part = spark.read.parquet(f"{clean}/feed_actions.parquet/status=valid")
+    one = where_ranges(part, [(dt.datetime(2024, 4, 24, 23, 45), dt.datetime(2024, 4, 25))])
+    two = where_ranges(part, [(dt.datetime(2024, 4, 24, 23, 50), dt.datetime(2024, 4, 25, 0, 5))])
+    assert one.count() == 2 and two.count() == 3
+    plan = one._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"day#\d+ = 2024-04-24", plan) and not re.search(r"day#\d+[^)]*2024-04-25", plan)
