@@ -60,8 +60,13 @@ def bootstrap_weight_totals(spark: SparkSession, data_dir: str, exp_id: int = D.
 def bootstrap_ctr_histogram(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMENT,
                             replicates: int = D.BOOTSTRAP_REPLICATES, bins: int = 50,
                             seed: int = D.SEED) -> DataFrame:
-    """Histogram of bootstrap pooled-CTR replicates of both arms on shared equal-width bins."""
-    reps = _bootstrap(spark, data_dir, exp_id, replicates, seed)[1]
+    """Histogram of bootstrap pooled-CTR replicates of both arms on shared equal-width bins.
+
+    The edges and the bins are two passes over the replicates, so the small
+    replicate table (arms x replicates rows) is materialized once instead of
+    redrawing every weight twice.
+    """
+    reps = materialize(_bootstrap(spark, data_dir, exp_id, replicates, seed)[1])
     return histogram.equal_width_histogram(reps, "ctr", ARM, bins)
 
 
