@@ -122,3 +122,15 @@ def test_registry_scoreboard_matches_each_experiment(spark, dataset):
         assert math.isclose(row.welch_t, welch.t, rel_tol=1e-9)
         assert math.isclose(row.welch_p, welch.p_value, rel_tol=1e-9, abs_tol=1e-15)
         assert math.isclose(row.mw_u, mw.u, rel_tol=1e-12)
+
+
+def test_bootstrap_histogram_bins_the_same_replicates(spark):
+    d = data_dir("sf0.001")
+    reps = [(r.exp_group, r.ctr) for r in R.poisson_bootstrap(spark, d, replicates=300).collect()]
+    got = {(r.exp_group, r.bin): r.n for r in R.bootstrap_ctr_histogram(spark, d, replicates=300).collect()}
+    values = np.array([c for _, c in reps if c is not None])
+    edges = np.linspace(values.min(), values.max(), 51)
+    for arm in sorted({a for a, _ in reps}):
+        want = np.histogram([c for a, c in reps if a == arm and c is not None], bins=edges)[0]
+        assert [got[(arm, b)] for b in range(50)] == list(want)
+        assert sum(want) == 300
