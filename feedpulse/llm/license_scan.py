@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.sql_words import NOT_ALNUM, lower_ascii, run_hashes, split_words
+from feedpulse.llm.sql_words import NOT_ALNUM, lower_ascii, split_words, with_run_hashes
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -56,13 +56,14 @@ def phrase_places(words: Column) -> Column:
 def notice_runs(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
     """``(run, notice, notice_at, runs)`` of every run of words in the notices."""
     texts = spark.createDataFrame(list(notices.items()), "notice string, text string")
-    hashed = texts.withColumn("words", split_words(lower_ascii(F.col("text")), NOT_ALNUM)).withColumn("hashes", run_hashes(F.col("words"), RUN))
-    return hashed.select("notice", F.size("hashes").alias("runs"), F.posexplode("hashes").alias("notice_at", "run"))
+    hashed = with_run_hashes(texts.select("notice", split_words(lower_ascii(F.col("text")), NOT_ALNUM).alias("words")), 2)
+    return hashed.select("notice", F.size("runs_4").alias("runs"), F.posexplode("runs_4").alias("notice_at", "run"))
 
 
 def notice_spans(worded: DataFrame, notices: dict[str, str]) -> DataFrame:
     """``(row_key, notice, first_word, last_word, share)`` of every notice found in ``row_key, words``."""
-    runs = worded.select("row_key", F.posexplode_outer(run_hashes(F.col("words"), RUN)).alias("at", "run"))
+    # The outer form keeps Spark from filtering on, and so computing again, what is exploded.
+    runs = with_run_hashes(worded.select("row_key", "words"), 2).select("row_key", F.posexplode_outer("runs_4").alias("at", "run"))
     votes = (runs.join(F.broadcast(notice_runs(worded.sparkSession, notices)), "run")
              .groupBy("row_key", "notice", "runs", (F.col("at") - F.col("notice_at")).alias("diagonal"))
              .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("notice_at").alias("held")))

@@ -18,12 +18,13 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm.sql_words import SPACES, run_hashes, split_words
+from feedpulse.llm.sql_words import SPACES, split_words, with_run_hashes
 
 #: Size of the hashed n-gram tables.
 BUCKETS = 1 << 14
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
+#: Length of the runs that count as repeated; the hashes of eight words are built by doubling.
 REPEAT_WINDOW = 8
 #: Texts whose n-grams have a lower average log ratio are dropped.
 LEAST_RATIO = -0.15
@@ -31,17 +32,18 @@ SYMBOLS = "#*$%&|<>"
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the words and the rule counts of every row; null texts count as empty."""
+    """``doc_id``, hashes of words and word pairs, and the rule counts of every row; null texts count as empty."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
-    counted = (documents.select("doc_id", split_words(text, SPACES).alias("words"), lines.alias("lines"),
+    texts = documents.select("doc_id", split_words(text, SPACES).alias("words"),
+                                (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
                                 F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long").alias("word_chars"),
                                 (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
-               .withColumn("runs", run_hashes(F.col("words"), REPEAT_WINDOW))
+    counted = (with_run_hashes(texts, 3)
                # Only texts with a repeated run sort their runs; equal ones then stand side by side.
                .withColumn("ordered", F.when(
-                   F.size(F.array_distinct("runs")) < F.size("runs"),
-                   F.array_sort(F.transform("runs", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))))
+                   F.size(F.array_distinct("runs_8")) < F.size("runs_8"),
+                   F.array_sort(F.transform("runs_8", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))))
                .withColumn("starts", F.array_sort(F.array_distinct(F.flatten(F.zip_with(
                    "ordered", F.slice("ordered", 2, F.size("ordered")), _both_if_equal))))))
     repeated = F.aggregate(
@@ -49,8 +51,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
         lambda acc, at: F.struct((acc["n"] + F.least(F.lit(REPEAT_WINDOW), at - acc["last"])).alias("n"), at.alias("last")),
         lambda acc: acc["n"])
     return counted.select(
-        "doc_id", "words", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        "doc_id", F.col("hashes").alias("words"), F.col("runs_2").alias("pairs"), F.size("hashes").cast("long").alias("n_words"),
+        "word_chars", "n_symbols", "n_dup_lines",
         F.coalesce(repeated, F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
@@ -65,12 +67,8 @@ def base_failed() -> Column:
 
 def with_grams(counts: DataFrame) -> DataFrame:
     """Adds ``grams``: the buckets of all words and pairs of neighbouring words."""
-    bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
-    pairs = F.size("words") - 1
-    return counts.withColumn("grams", F.when(F.size("words") > 0, F.concat(
-        F.transform("words", lambda word: bucket(F.xxhash64(word))),
-        F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs),
-                   lambda word, following: bucket(F.xxhash64(word, following)))))).drop("words")
+    return counts.withColumn("grams", F.transform(
+        F.concat("words", "pairs"), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))).drop("words", "pairs")
 
 
 def log_ratios(counts: DataFrame) -> list[float]:

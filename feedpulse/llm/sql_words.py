@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Character classes of what stands between words.
@@ -22,7 +22,19 @@ def split_words(text: Column, between: str) -> Column:
     return F.when(F.length(trimmed) > 0, F.split(trimmed, between)).otherwise(F.array().cast("array<string>"))
 
 
-def run_hashes(words: Column, n: int) -> Column:
-    """One hash per run of ``n`` consecutive words; null when there are fewer."""
-    count = F.size(words) - (n - 1)
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(words, i, n))))
+def neighbour_hashes(column: str, distance: int) -> Column:
+    """One hash per pair of array elements that stand ``distance`` apart."""
+    count = F.greatest(F.size(column) - distance, F.lit(0))
+    return F.zip_with(F.slice(column, 1, count), F.slice(column, distance + 1, count), lambda a, b: F.xxhash64(a, b))
+
+
+def with_run_hashes(worded: DataFrame, doublings: int) -> DataFrame:
+    """Replaces ``words`` by ``hashes`` of single words and ``runs_2``, ``runs_4`` and so on.
+
+    ``runs_n`` has one hash per run of n consecutive words, each made from two hashes of
+    half the length.
+    """
+    out = worded.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).drop("words")
+    for k in range(doublings):
+        out = out.withColumn(f"runs_{2 << k}", neighbour_hashes(f"runs_{1 << k}" if k else "hashes", 1 << k))
+    return out
