@@ -122,9 +122,9 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
     groups = nodes.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"),
                                         F.max(F.struct("copies", "node")).alias("lead"), F.count("*").alias("members"))
     listed = groups.select("group", "size", "lead", "members", F.posexplode("prefix").alias("at", "shingle"))
-    busy = (listed.groupBy("shingle").agg(F.sum("members").alias("members"),
-                                          F.max(F.struct("lead", "group", "size", "at")).alias("top"))
-            .where("members > 1").select("shingle", "top"))
+    busy = written(listed.groupBy("shingle").agg(F.sum("members").alias("members"),
+                   F.max(F.struct("lead", "group", "size", "at")).alias("top"))
+                   .where("members > 1").select("shingle", "top"))
     # Lists with a single node can't link anything and end here.
     listed = written(listed.join(busy, "shingle"))
 
@@ -144,8 +144,8 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
     labelled = members.join(labels, "node", "left").select("node", "group", F.coalesce("label", "node").alias("label"))
     spread = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     open_lists = listed.select("shingle", "group", "size", "at").join(spread, "group")
-    mixed = (open_lists.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h"))
-             .where("l < h").select("shingle"))
+    mixed = written(open_lists.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h"))
+                    .where("l < h").select("shingle"))
     open_lists = written(open_lists.join(mixed, "shingle"))
     x, y = (open_lists.select("shingle", *(F.col(c).alias(f"{side}{c}") for c in ("group", "size", "at", "low", "high")))
             for side in "xy")

@@ -83,8 +83,9 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     found = (documents.where(F.col("doc_id").isNotNull()).select(row_key().alias("row_key"), "doc_id", "text")
              .mapInArrow(_edge_rows, "row_key long, doc_id long, edge long, at int, place int"))
-    repeated = (found.groupBy("edge").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                .where("first_doc < last_doc").drop("last_doc"))
+    # Stored aggregates keep both sides of the joins plain shuffles, whose hot keys Spark can split.
+    repeated = written(found.groupBy("edge").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                       .where("first_doc < last_doc").drop("last_doc"))
     in_row = Window.partitionBy("row_key", "doc_id").orderBy("place")
 
     def neighbour(shift) -> Column:
@@ -98,7 +99,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     def always_same(column: str) -> Column:
         return (F.count(column) == F.count(F.lit(1))) & (F.min(column) == F.max(column))
 
-    links = placed.groupBy("edge").agg(always_same("behind").alias("one_behind"), always_same("before").alias("one_before"))
+    links = written(placed.groupBy("edge").agg(always_same("behind").alias("one_behind"), always_same("before").alias("one_before")))
     joined = placed.select("edge", "row_key", "doc_id", "at", "place", "first_doc").join(links, "edge")
     goes_on = (F.col("one_before") & F.lag("one_behind").over(in_row) &
                (F.lag("place").over(in_row) == F.col("place") - 1))
@@ -199,8 +200,8 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     shared = written(documents.withColumn("row_key", row_key()).join(repeated_spans(documents), "row_key")
                      .select("row_key", "doc_id", "text", "spans"))
     windows = written(shared.mapInArrow(_border_rows, "row_key long, doc_id long, window long, at int"))
-    first = (windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-             .where("first_doc < last_doc"))
+    first = written(windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                    .where("first_doc < last_doc"))
     repeats = (windows.join(first, "window").where("first_doc < doc_id")
                .groupBy("row_key").agg(F.collect_set("at").alias("windows")))
     return (shared.join(repeats, "row_key", "left")
