@@ -95,7 +95,7 @@ def judge(documents: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
     counts = text_counts(documents)
     table = F.from_json(F.lit(json.dumps(log_ratios(counts))), "array<double>")
     total = F.aggregate("grams", F.lit(0.0), lambda acc, gram: acc + F.get(table, gram))
-    scored = with_grams(counts).withColumn("ratio", F.coalesce(total / F.size("grams"), F.lit(0.0)))
+    scored = with_grams(counts).withColumn("ratio", F.coalesce(F.try_divide(total, F.size("grams")), F.lit(0.0)))
     return scored.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed().alias("base_failed"), (~base_failed() & (F.col("ratio") >= least_ratio)).alias("kept"), "ratio")

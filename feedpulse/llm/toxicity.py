@@ -23,7 +23,7 @@ from feedpulse.llm.labelled import class_counts, held_out, training_sample
 from feedpulse.llm.words import ALNUM_LOWER, iter_words, running_sum, span_hashes
 
 #: Most labelled documents of each class that the index holds.
-SAMPLE_PER_CLASS = 4000
+SAMPLE_PER_CLASS = 3000
 #: Most terms that the vectors use, and what they need: association with the label, and the share
 #: of toxic texts among those that have them.
 MOST_TERMS = 4096
