@@ -9,7 +9,7 @@ per-user rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import is_like, is_view, ratio
@@ -85,13 +85,11 @@ def with_previous_week(daily: DataFrame, cols=FEED_KPIS, lag_days: int = 7,
                        present: str | None = None) -> DataFrame:
     """Add ``<col>_prev_week`` holding the value of calendar day ``day - lag_days``.
 
-    The lookup is by date (a join on the shifted day), so a missing day yields
-    NULL and never shifts its neighbours. ``present`` names a boolean column that
+    The lookup is a window range over day numbers, so a missing day yields NULL and
+    never shifts its neighbours, and the logs are read once. ``daily`` has one row per
+    day, which one task orders easily. ``present`` names a boolean column that
     marks rows whose measures exist (rows where it is false look up as NULL).
     """
-    prev = daily
-    if present is not None:
-        prev = prev.where(F.col(present))
-    prev = prev.select(F.date_add("day", lag_days).alias("day"),
-                       *[F.col(c).alias(f"{c}_prev_week") for c in cols])
-    return daily.join(prev, "day", "left")
+    week_ago = Window.orderBy(F.unix_date("day")).rangeBetween(-lag_days, -lag_days)
+    exists = F.lit(True) if present is None else F.col(present)
+    return daily.withColumns({f"{c}_prev_week": F.max(F.when(exists, F.col(c))).over(week_ago) for c in cols})

@@ -73,7 +73,7 @@ def bootstrap_difference(replicates: DataFrame, treatment: int, control: int) ->
                  F.avg("d").alias("mean_diff"),
                  F.percentile("d", 0.025).alias("q025"),
                  F.percentile("d", 0.975).alias("q975"),
-                 (F.count_if(F.col("d") < 0) / F.count("d")).alias("share_below_zero"))
+                 F.try_divide(F.count_if(F.col("d") < 0), F.count("d")).alias("share_below_zero"))
 
 
 def aa_pvalues(samples: DataFrame, iterations: int = 100_000, sample_size: int = 500,

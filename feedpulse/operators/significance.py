@@ -76,8 +76,8 @@ def rank_counts(df: DataFrame, value_col: str, arm_col: str, treatment, control,
     counts = running_sums_below(counts, by, value_col, ["n_c"])
     k = (F.col("n_t") + F.col("n_c")).cast("double")
     return (counts.groupBy(*by)
-            .agg(F.sum("n_t").cast("long").alias("n_treatment"),
-                 F.sum("n_c").cast("long").alias("n_control"),
+            .agg(F.coalesce(F.sum("n_t").cast("long"), F.lit(0).cast("long")).alias("n_treatment"),
+                 F.coalesce(F.sum("n_c").cast("long"), F.lit(0).cast("long")).alias("n_control"),
                  F.sum(F.col("n_t").cast("double") * F.col("n_c_below")).alias("greater"),
                  F.sum(F.col("n_t").cast("double") * F.col("n_c")).alias("ties"),
                  F.sum(k * k * k - k).alias("tie_term")))

@@ -86,6 +86,11 @@ def _long(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
     return metrics.unpivot(list(keys), METRICS, "metric", "value")
 
 
+def _wide(count: Column) -> Column:
+    """A count as a decimal, whose squares and sums never overflow."""
+    return count.cast("decimal(18,0)")
+
+
 def _exceeds(dev: Column, n: Column, spread: Column, k: float) -> Column:
     """``dev / n > k * std`` decided exactly on integers.
 
@@ -134,15 +139,15 @@ def score_current_slot(history: DataFrame, current_slot: dt.datetime, minor: flo
         base = F.col(m) if include_current else F.when(~is_current, F.col(m))
         aggs += [F.max(F.when(is_current, F.col(m))).alias(f"{m}__current"),
                  F.count(base).alias(f"{m}__n_days"),
-                 F.sum(base).alias(f"{m}__s1"),
-                 F.sum(base * base).alias(f"{m}__s2")]
+                 F.sum(_wide(base)).alias(f"{m}__s1"),
+                 F.sum(_wide(base) * _wide(base)).alias(f"{m}__s2")]
     wide = history.agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"),
                  F.col(f"{m}__current").cast("long").alias("current"),
                  F.col(f"{m}__n_days").alias("n_days"),
-                 F.col(f"{m}__s1").cast("long").alias("s1"),
-                 F.col(f"{m}__s2").cast("long").alias("s2")) for m in METRICS]))
+                 F.col(f"{m}__s1").alias("s1"),
+                 F.col(f"{m}__s2").alias("s2")) for m in METRICS]))
     scored = wide.select(rows.alias("r")).select("r.*")
     return finish_scores(scored, minor, major)
 
@@ -176,8 +181,8 @@ def score_every_slot(metrics: DataFrame, lookback_days: int = 19, minor: float =
     scored = long.select(
         "slot_start", "metric", F.col("value").cast("long").alias("current"),
         F.count("value").over(w).alias("n_days"),
-        F.sum("value").over(w).cast("long").alias("s1"),
-        F.sum(F.col("value") * F.col("value")).over(w).cast("long").alias("s2"))
+        F.sum(_wide(F.col("value"))).over(w).alias("s1"),
+        F.sum(_wide(F.col("value")) * _wide(F.col("value"))).over(w).alias("s2"))
     return finish_scores(scored, minor, major)
 
 

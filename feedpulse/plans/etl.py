@@ -155,7 +155,7 @@ def daily_slice_etl_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     as_of = as_date(as_of)
     y = as_of - dt.timedelta(days=1)
     root = sinks.output_dir(spark, out_dir)
-    table = sinks.load_slices(spark, slices_for_day(spark, data_dir, y, as_of), root)
+    table = sinks.load_slices(spark, slices_for_day(spark, data_dir, y, as_of), root, dates=[as_of])
     written = spark.table(table).where(F.col("date") == F.lit(as_of)).select(*SLICE_COLUMNS)
     log.info("slice table %s: %d rows for %s", table, written.count(), as_of)
     return written
@@ -219,7 +219,7 @@ def slice_etl_backfill_job(spark: SparkSession, data_dir: str, first=D.BACKFILL[
               .agg(*[F.sum(m).cast("long").alias(m) for m in activity.MEASURES])
               .withColumn("date", F.date_add("day", 1)).drop("day"))
     root = sinks.output_dir(spark, out_dir)
-    table = sinks.load_slices(spark, slices, root)
     lo, hi = first + dt.timedelta(days=1), last + dt.timedelta(days=1)
+    table = sinks.load_slices(spark, slices, root, dates=[lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)])
     return (spark.table(table).where(F.col("date").between(F.lit(lo), F.lit(hi)))
             .select(*SLICE_COLUMNS))

@@ -40,7 +40,7 @@ def ingest_events_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     The files must match the declared schemas (a mismatch fails the job rather
     than coercing). Under ``<out>/ingest/<table>.parquet/``, ``status=valid/``
     is the clean day-partitioned table (rows unchanged) and ``status=rejected/``
-    the quarantine, with a ``reason`` column. Partitions are replaced on rerun.
+    the quarantine, with a ``reason`` column. A rerun replaces both tables whole.
     Each scan task writes its own rows straight to their partitions (no shuffle,
     so a day holding a large share of the log is written by many tasks).
     ``<out>/ingest`` then serves as a data folder for every query: the readers
@@ -54,7 +54,8 @@ def ingest_events_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                            ("message_actions", read_messages(spark, data_dir, strict=True),
                             message_rejection)):
         path = f"{root}/ingest/{name}.parquet"
-        sinks.replace_partitions(validate(df, rule(df)), path, ["status", "day"])
+        (validate(df, rule(df)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("status", "day").parquet(path))
         written = (spark.read.parquet(path).groupBy("day", "status")
                    .agg(F.count(F.lit(1)).alias("n_rows"))
                    .select(F.lit(name).alias("table_name"), "day", "status", "n_rows"))

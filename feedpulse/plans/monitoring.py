@@ -10,6 +10,7 @@ alarms. The history backfill scores every slot with a window over
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,22 @@ def slot_anomalies_prior_baseline(spark: SparkSession, data_dir: str, now=D.NOW,
     return _scores(spark, data_dir, now, minor, major, False)[0].select(*SCORE_COLUMNS)
 
 
+def _severity_sql(minor: float = D.MINOR, major: float = D.MAJOR) -> str:
+    """Severity from integers ``current``, ``n_days``, ``s1`` (sum) and ``s2`` (sum of squares).
+
+    Comparing squares of integers judges values exactly on a boundary right, which a
+    rounded standard deviation does not.
+    """
+    def outside(k: float) -> str:
+        part = Fraction(float(k) ** 2).limit_denominator(10 ** 9)
+        return (f"{part.denominator} * (n_days - 1) * (n_days * current - s1) * (n_days * current - s1) > "
+                f"{part.numerator} * n_days * (n_days * s2 - s1 * s1)")
+    return f"""CASE WHEN current IS NULL THEN 'no_data' WHEN n_days < 2 THEN 'ok'
+            WHEN n_days * current > s1 AND {outside(major)} THEN 'surge'
+            WHEN n_days * current < s1 AND {outside(major)} THEN 'drop'
+            WHEN {outside(minor)} THEN 'minor' ELSE 'ok' END"""
+
+
 def _score_sql(include_current: bool, now: dt.datetime = D.NOW, minor: float = D.MINOR,
                major: float = D.MAJOR) -> str:
     cur = last_completed_slot(now)
@@ -119,15 +136,12 @@ a AS (
          max(CASE WHEN l.slot_start = TIMESTAMP '{cur}' THEN v END)::BIGINT AS current,
          count(CASE WHEN {base} THEN v END)::BIGINT AS n_days,
          avg(CASE WHEN {base} THEN v END) AS mean,
-         stddev_samp(CASE WHEN {base} THEN v END) AS std
+         stddev_samp(CASE WHEN {base} THEN v END) AS std,
+         sum(CASE WHEN {base} THEN v END)::HUGEINT AS s1, sum(CASE WHEN {base} THEN v::HUGEINT * v END)::HUGEINT AS s2
   FROM names n LEFT JOIN l ON l.metric = n.metric GROUP BY n.metric
 )
 SELECT metric, current, n_days, mean, std, current / NULLIF(mean, 0) - 1 AS diff,
-       CASE WHEN current IS NULL THEN 'no_data'
-            WHEN current > mean + {major} * std THEN 'surge'
-            WHEN current < mean - {major} * std THEN 'drop'
-            WHEN current > mean + {minor} * std OR current < mean - {minor} * std THEN 'minor'
-            ELSE 'ok' END AS severity
+       {_severity_sql(minor, major)} AS severity
 FROM a
 """
 
@@ -135,10 +149,26 @@ FROM a
 SLOT_ANOMALIES_PRIOR_BASELINE_SQL = _score_sql(False)
 
 
+def _post_alerts(scores: DataFrame, slot: dt.datetime, link: str | None, root: str) -> None:
+    """Replace the slot's alerts in the outbox by those of ``scores``, which may be none."""
+    at = F.lit(slot).cast("timestamp_ntz")
+    alerts = slots.alert_texts(scores, link).select(
+        F.lit("slot_alert").alias("kind"),
+        F.concat_ws("/", F.date_format(at, "yyyy-MM-dd'T'HH:mm"), "metric").alias("key"),
+        at.alias("slot_start"), "metric", F.to_date(at).alias("day"), "text")
+    sinks.post_messages(alerts, root, slot.strftime("%Y-%m-%dT%H:%M"), kinds=["slot_alert"])
+
+
 def alert_messages(spark: SparkSession, data_dir: str, now=D.NOW, minor: float = D.MINOR,
-                   major: float = D.MAJOR, link: str | None = None) -> DataFrame:
-    """Alert texts for the alarmed metrics of the last completed slot (current value in the baseline)."""
-    scores, _ = _scores(spark, data_dir, now, minor, major, True)
+                   major: float = D.MAJOR, link: str | None = None,
+                   out_dir: str | None = None) -> DataFrame:
+    """Alert texts for the alarmed metrics of the last completed slot (current value in the baseline).
+
+    The texts are also posted to the outbox, once per slot and metric.
+    """
+    scores, current = _scores(spark, data_dir, now, minor, major, True)
+    scores = materialize(scores)
+    _post_alerts(scores, current, link, sinks.output_dir(spark, out_dir))
     return slots.alert_texts(scores, link).select("metric", "severity", "diff", "diff_pct", "text")
 
 
@@ -179,11 +209,7 @@ def slot_alert_job(spark: SparkSession, data_dir: str, now=D.NOW, minor: float =
               .withColumn("is_chart", F.col("severity").isin("surge", "drop"))
               .persist())
     root = sinks.output_dir(spark, out_dir)
-    alerts = slots.alert_texts(scores, link).select(
-        F.lit("slot_alert").alias("kind"),
-        F.concat_ws("/", F.date_format("slot_start", "yyyy-MM-dd'T'HH:mm"), "metric").alias("key"),
-        "slot_start", "metric", F.to_date("slot_start").alias("day"), "text")
-    sinks.post_messages(alerts, root, current.strftime("%Y-%m-%dT%H:%M"))
+    _post_alerts(scores, current, link, root)
     sinks.replace_partitions(_chart_rows(hist, scores, current), f"{root}/alert_charts", ["alert_slot"])
     return scores.select("metric", "slot_start", "current", "n_days", "mean", "std", "diff",
                          "severity", "is_alarm", "is_chart")
@@ -220,18 +246,14 @@ WITH s AS ({SLOT_METRICS_SQL}),
 l AS ({" UNION ALL ".join(f"SELECT slot_start, '{m}' AS metric, {m} AS v FROM s" for m in slots.METRICS)}),
 w AS (
   SELECT a.slot_start, a.metric, a.v::BIGINT AS current, count(b.v)::BIGINT AS n_days,
-         avg(b.v) AS mean, stddev_samp(b.v) AS std
+         avg(b.v) AS mean, stddev_samp(b.v) AS std, sum(b.v)::HUGEINT AS s1, sum(b.v::HUGEINT * b.v)::HUGEINT AS s2
   FROM l a JOIN l b ON a.metric = b.metric
    AND strftime(a.slot_start, '%H:%M') = strftime(b.slot_start, '%H:%M')
    AND CAST(b.slot_start AS DATE) BETWEEN CAST(a.slot_start AS DATE) - 19 AND CAST(a.slot_start AS DATE)
   GROUP BY a.slot_start, a.metric, a.v
 )
 SELECT slot_start, metric, current, n_days, mean, std, current / NULLIF(mean, 0) - 1 AS diff,
-       CASE WHEN current IS NULL THEN 'no_data'
-            WHEN current > mean + std THEN 'surge'
-            WHEN current < mean - std THEN 'drop'
-            WHEN current > mean + 0.2 * std OR current < mean - 0.2 * std THEN 'minor'
-            ELSE 'ok' END AS severity
+       {_severity_sql()} AS severity
 FROM w
 """
 

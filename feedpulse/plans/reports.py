@@ -172,7 +172,7 @@ FROM r
 
 def daily_top_posts_history(spark: SparkSession, data_dir: str, k: int = D.TOP_FILE_K,
                             out_dir: str | None = None, write_files: bool = True) -> DataFrame:
-    """The ``k`` most viewed posts of every day; one CSV folder per day."""
+    """The ``k`` most viewed posts of every day; one CSV file per day."""
     ranked = topk.top_posts_per_day(read_feed(spark, data_dir), k)
     if write_files:
         root = sinks.output_dir(spark, out_dir)
@@ -226,8 +226,7 @@ def feed_report_text(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
 
 def _combined_text(include_feed: bool) -> F.Column:
     parts = [F.format_string(
-        "Combined report for yesterday (%s): DAU of the app = %d, among which %d used messenger only, "
-        "%d used feed only and %d used both.",
+        "App on %s: %d active users (messenger only: %d, feed only: %d, both services: %d).",
         F.date_format("day", "yyyy-MM-dd"), F.col("total_dau"), F.col("messenger_only"),
         F.col("feed_only"), F.col("both"))]
     if include_feed:
@@ -315,7 +314,7 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     week = week.persist()
     root = sinks.output_dir(spark, out_dir)
     feed_y = where_days(read_feed(spark, data_dir), y, y)
-    top3 = topk.posts_text(topk.top_posts(feed_y, D.TOP_TEXT_K).withColumn("day", F.lit(y)))
+    top3 = top_posts_text(spark, data_dir, y)
     top20 = topk.top_posts(feed_y, D.TOP_FILE_K)
     sinks.write_csv(top20, f"{root}/reports/top20posts_{y.isoformat()}.csv")
     yrow = _yesterday_row(week, y).withColumn("ctr_pct", ctr_percent(F.col("ctr")))
@@ -332,7 +331,8 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     combined = yrow.select(F.lit("combined_report").alias("kind"), "day",
                            _combined_text(True).alias("text"))
     messages = feed_text.unionByName(posts_text).unionByName(combined)
-    sinks.post_messages(messages.withColumn("key", F.col("day").cast("string")), root, y.isoformat())
+    sinks.post_messages(messages.withColumn("key", F.col("day").cast("string")), root, y.isoformat(),
+                        kinds=["feed_report", "top_posts", "combined_report"])
     shown_from = as_date(as_of) - dt.timedelta(days=D.SHOWN_DAYS)
     return week.where(F.col("day") >= F.lit(shown_from)).select(*HISTORY_COLUMNS)
 

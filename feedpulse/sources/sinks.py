@@ -7,11 +7,16 @@ overwrite, so a retried or rerun job leaves each message or partition once.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.sources.stage import materialize
+
 log = logging.getLogger("feedpulse")
 
 OUTPUT_DIR_CONF = "feedpulse.output.dir"
@@ -51,7 +56,7 @@ OUTBOX_COLUMNS = {"key": "string", "day": "date", "slot_start": "timestamp_ntz",
                   "metric": "string", "text": "string"}
 
 
-def post_messages(messages: DataFrame, root: str, group) -> None:
+def post_messages(messages: DataFrame, root: str, group, kinds: list[str] | None = None) -> None:
     """Upsert messages into the outbox.
 
     ``messages`` has kind, key, text and optionally day, slot_start and metric.
@@ -59,6 +64,8 @@ def post_messages(messages: DataFrame, root: str, group) -> None:
     is partitioned by (kind, group), and posting replaces every earlier message
     of the same kind and group - a day's reports, a slot's alerts, or one
     micro-batch's alerts - so a rerun or a replayed batch never duplicates one.
+    ``kinds`` lists the kinds that a run with a literal group owns: those without a
+    message now lose their earlier ones.
     """
     group = group if isinstance(group, Column) else F.lit(str(group))
     cols = [F.col("kind").cast("string"), group.cast("string").alias("group")]
@@ -66,6 +73,12 @@ def post_messages(messages: DataFrame, root: str, group) -> None:
         src = F.col(name) if name in messages.columns else F.lit(None)
         cols.append(src.cast(dtype).alias(name))
     out = messages.select(*cols, F.current_timestamp().alias("posted_at"))
+    if kinds:
+        posted = {r["kind"] for r in out.select("kind").distinct().collect()}
+        name = str(messages.sparkSession.range(1).select(group.cast("string")).first()[0]).replace(":", "%3A")
+        for kind in set(kinds) - posted:
+            (out.drop("kind", "group").limit(0).write.mode("overwrite")
+             .parquet(f"{outbox_path(root)}/kind={kind}/group={name}"))
     replace_partitions(out.repartition("kind", "group"), outbox_path(root), ["kind", "group"])
 
 
@@ -76,15 +89,39 @@ def read_outbox(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- CSV
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A small result as one CSV file with a header, in the folder ``path``."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """A small result as one CSV file with a header at ``path``."""
+    root, _, name = path.rpartition("/")
+    write_csv_per_key(df.withColumn("_file", F.lit(name)), root, "_file", [name])
 
 
-def write_csv_per_key(df: DataFrame, root: str, name_col: str) -> None:
-    """One CSV folder per value of ``name_col`` (``<root>/<name_col>=<value>/``), in one job."""
-    (df.repartition(name_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("header", True).partitionBy(name_col).csv(root))
+def write_csv_per_key(df: DataFrame, root: str, name_col: str, names: list[str] = ()) -> None:
+    """One CSV file ``<root>/<value>`` per value of ``name_col``, written in one job.
+
+    ``names`` are files to write even without rows. Spark names its files itself, so each
+    is written to a new folder first and then moved over any earlier one.
+    """
+    spark = df.sparkSession
+    staged = f"{root}/_staged-{uuid.uuid4().hex}"
+    df.repartition(name_col).write.option("header", True).partitionBy(name_col).csv(staged)
+    hadoop = spark._jvm.org.apache.hadoop
+    files = hadoop.fs.FileContext.getFileContext(spark._jsc.hadoopConfiguration())
+    replace = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    replace[0] = hadoop.fs.Options.Rename.OVERWRITE
+    written = set()
+    for folder in files.util().listStatus(hadoop.fs.Path(staged)):
+        if folder.isDirectory():
+            name = folder.getPath().getName().partition("=")[2]
+            for part in files.util().listStatus(folder.getPath()):
+                if part.getPath().getName().startswith("part-"):
+                    files.rename(part.getPath(), hadoop.fs.Path(f"{root}/{name}"), replace)
+                    written.add(name)
+    for name in set(names) - written:
+        empty = f"{staged}/empty"
+        df.drop(name_col).limit(0).coalesce(1).write.option("header", True).csv(empty)
+        for part in files.util().listStatus(hadoop.fs.Path(empty)):
+            if part.getPath().getName().startswith("part-"):
+                files.rename(part.getPath(), hadoop.fs.Path(f"{root}/{name}"), replace)
+    files.delete(hadoop.fs.Path(staged), True)
 
 
 # ---------------------------------------------------------------- slice table
@@ -107,12 +144,20 @@ def ensure_slice_table(spark: SparkSession, root: str, table: str = SLICE_TABLE)
             variable STRING, value STRING, views BIGINT, likes BIGINT,
             messages_sent BIGINT, messages_received BIGINT, date DATE)
         USING parquet PARTITIONED BY (date) LOCATION '{location}'""")
+    # The catalog may be newer than the files: a new session, or a return to this folder.
+    folder = spark._jvm.org.apache.hadoop.fs.Path(location)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return table
 
 
 def load_slices(spark: SparkSession, slices: DataFrame, root: str, mode: str = "replace_date",
-                table: str = SLICE_TABLE) -> str:
-    """Write slice rows into the table; ``replace_date`` replaces the dates present."""
+                table: str = SLICE_TABLE, dates: Sequence[dt.date] = ()) -> str:
+    """Write slice rows into the table.
+
+    ``replace_date`` replaces the dates present, and empties those of ``dates`` that have
+    no rows any more.
+    """
     ensure_slice_table(spark, root, table)
     ordered = slices.select("variable", "value", "views", "likes",
                             "messages_sent", "messages_received", "date")
@@ -121,7 +166,13 @@ def load_slices(spark: SparkSession, slices: DataFrame, root: str, mode: str = "
         before = spark.conf.get(key)
         spark.conf.set(key, "dynamic")
         try:
+            ordered = materialize(ordered)
             ordered.write.insertInto(table, overwrite=True)
+            present = {r["date"] for r in ordered.select("date").distinct().collect()}
+            stored = {r[0].partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            for date in sorted({str(d) for d in set(dates) - present} & stored):
+                spark.sql(f"""INSERT OVERWRITE {table} PARTITION (date = DATE '{date}')
+                    SELECT CAST(NULL AS STRING), CAST(NULL AS STRING), 0L, 0L, 0L, 0L WHERE false""")
         finally:
             spark.conf.set(key, before)
     elif mode == "append":

@@ -29,6 +29,7 @@ import datetime as dt
 import hashlib
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ from feedpulse.functions.timecols import SLOT_MINUTES, slot_start
 from feedpulse.operators import slots
 from feedpulse.plans import defaults as D
 from feedpulse.sources import schemas, sinks
+from feedpulse.sources.stage import materialize
 from feedpulse.sources.logs import read_feed, read_messages, resolve_table
 
 log = logging.getLogger("feedpulse.streaming")
@@ -143,14 +145,19 @@ class SlotStream:
             scores = self._score(closed.select(*METRIC_COLUMNS), self._history())
             scores = scores.withColumn("batch_id", F.lit(batch_id)).persist()
             sinks.replace_partitions(scores, self.scores_path, ["batch_id"])
-            alerts = slots.alert_texts(scores, self.link).select(
-                F.lit(f"stream_alert_{self.name}").alias("kind"),
-                F.concat_ws("/", F.date_format("slot_start", "yyyy-MM-dd'T'HH:mm"), "metric").alias("key"),
-                "slot_start", "metric", F.to_date("slot_start").alias("day"), "text")
-            sinks.post_messages(alerts, self.root, f"batch-{batch_id:08d}")
+            self.post_alerts(scores, f"batch-{batch_id:08d}")
             scores.unpersist()
         closed.unpersist()
 
+    def post_alerts(self, scores: DataFrame, group: str) -> None:
+        """Post one text per slot and alarmed metric, in place of the group's earlier ones."""
+        slot = F.date_format("slot_start", "yyyy-MM-dd'T'HH:mm")
+        kind = f"stream_alert_{self.name}"
+        alerts = slots.alert_texts(scores, self.link).select(
+            F.lit(kind).alias("kind"), F.concat_ws("/", slot, "metric").alias("key"),
+            "slot_start", "metric", F.to_date("slot_start").alias("day"), "text")
+        sinks.post_messages(alerts, self.root, group, kinds=[kind])
+
     def run(self, trigger: str = "available_now", timeout_seconds: float | None = None) -> None:
         """Start the query; with ``available_now`` it processes everything present and stops."""
         feed = _read_stream(self.spark, self.feed_path, schemas.FEED_ACTIONS, self.max_files)
@@ -176,7 +183,9 @@ class SlotStream:
     def _history(self) -> DataFrame:
         try:
             return self.spark.read.parquet(self.history_path).select(*METRIC_COLUMNS)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schemas.SLOT_METRICS)
 
     def _score(self, targets: DataFrame, history: DataFrame) -> DataFrame:
@@ -195,7 +204,9 @@ class SlotStream:
     def closed_scores(self) -> DataFrame:
         try:
             return self.spark.read.parquet(self.scores_path).select(*SCORE_COLUMNS)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self._score(self.spark.createDataFrame([], schemas.SLOT_METRICS),
                                self.spark.createDataFrame([], schemas.SLOT_METRICS))
 
@@ -249,7 +260,7 @@ def stream_slot_alert_job(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Streaming monitor: each closed slot's metrics scored against the same clock slot on
     the previous days, alarms posted to the outbox once. Returns every slot's scores
-    (open tail slots scored in batch, not posted)."""
+    (open tail slots scored in batch; their alerts are replaced when the slot closes)."""
     root = sinks.output_dir(spark, out_dir)
     feed_path, messages_path = _paths(spark, data_dir)
     stream = SlotStream(spark, feed_path, messages_path, root, delay_minutes, score=True,
@@ -258,5 +269,7 @@ def stream_slot_alert_job(spark: SparkSession, data_dir: str,
     stream.run()
     closed = stream.closed_scores()
     tail = stream.open_slots(read_feed(spark, data_dir), read_messages(spark, data_dir))
-    tail_scores = stream._score(tail, stream.closed_slots())
+    tail_scores = materialize(stream._score(tail, stream.closed_slots()))
+    # One group for all open slots: the next run replaces it, by when some have closed.
+    stream.post_alerts(tail_scores, "open")
     return closed.unionByName(tail_scores)

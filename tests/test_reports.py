@@ -1,7 +1,7 @@
 """Daily reports: DuckDB oracles on the shared tables and hand-made edge cases."""
 
 import datetime as dt
-import glob
+import os
 
 import pytest
 
@@ -68,8 +68,11 @@ def test_top_posts_ties_and_text(spark, scratch, out_dir):
     d = write_tables(spark, scratch, feed)
     top = reports.top_posts(spark, d, out_dir=out_dir).collect()
     assert [(r["rank"], r.post_id) for r in top] == [(1, 50), (2, 20), (3, 30), (4, 40)]
-    files = glob.glob(f"{out_dir}/reports/top20posts_2024-05-05.csv/*.csv")
-    assert len(files) == 1 and open(files[0]).readline().strip() == "rank,post_id,n_views,n_likes"
+    with open(f"{out_dir}/reports/top20posts_2024-05-05.csv") as file:
+        assert [line.strip() for line in file][:2] == ["rank,post_id,n_views,n_likes", "1,50,2,0"]
+    reports.daily_top_posts_history(spark, d, out_dir=out_dir)
+    written = os.listdir(f"{out_dir}/reports/top_posts_history")
+    assert [name for name in written if not name.startswith(".")] == ["top20posts_2024-05-05.csv"]
     text = reports.top_posts_text(spark, d).first()
     assert text.posts == "50 (2 views), 20 (1 views), 30 (1 views)" and text.n_posts == 3
 

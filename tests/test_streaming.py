@@ -109,20 +109,27 @@ def test_late_row_does_not_change_an_emitted_slot(spark, scratch):
     assert rows[dt.datetime(2024, 4, 25, 10, 0)].n_messages is None
 
 
+def _posted(spark, out_dir) -> list:
+    box = spark.read.parquet(f"{out_dir}/outbox").where(F.col("kind").startswith("stream_alert"))
+    return sorted((r.slot_start, r.metric) for r in box.collect())
+
+
+def _alarmed(scores) -> list:
+    rows = scores.where(F.col("severity").isin("surge", "drop", "minor")).collect()
+    return sorted((r.slot_start, r.metric) for r in rows)
+
+
 def test_stream_alerts_match_batch_scores_with_a_long_delay(spark, out_dir):
     d = data_dir("sf0.001")
     streamed = S.stream_slot_alert_job(spark, d, delay_minutes=10 ** 6, out_dir=out_dir)
     batch = monitoring.slot_anomaly_history(spark, d)
     assert _rows(streamed) == _rows(batch)
-    # With this delay no slot closes, so every slot is scored from the open tail and none is posted.
-    assert not os.path.exists(f"{out_dir}/outbox")
+    # With this delay no slot closes, so every slot is scored from the open tail.
+    assert _posted(spark, out_dir) == _alarmed(batch)
 
 
 def test_stream_alerts_post_each_alarm_once(spark, out_dir):
     d = data_dir("sf0.001")
     scores = S.stream_slot_alert_job(spark, d, out_dir=out_dir)
     S.stream_slot_alert_job(spark, d, out_dir=out_dir)
-    box = spark.read.parquet(f"{out_dir}/outbox").where(F.col("kind").startswith("stream_alert"))
-    alarmed = scores.where(F.col("severity").isin("surge", "drop", "minor"))
-    keys = box.select("key").distinct().count()
-    assert box.count() == keys and 0 < keys <= alarmed.count()
+    assert _posted(spark, out_dir) == _alarmed(scores) != []
