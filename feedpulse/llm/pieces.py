@@ -25,7 +25,7 @@ SPACE = "▁"
 UNKNOWN = -2
 START = -1
 #: Characters of distinct segments that one suffix array covers.
-INDEX_CHARACTERS = 400_000
+INDEX_CHARACTERS = 200_000
 #: Distinct segments whose ids a task keeps for its next batches.
 MOST_KNOWN = 2_000_000
 

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.pieces import Encoder, Vocabulary
+from feedpulse.llm.words import slices, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
+#: Text that is encoded at once; a longer document stands alone.
+TEXT_BYTES = 1 << 21
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,11 +36,13 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = shared.value.encode(batch["text"])
-            texts = batch["text"].cast(pa.binary()).fill_null(b"")
-            same = [t.as_py() == d for t, d in zip(texts, shared.value.decode(ids))]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, pa.array(same, pa.bool_())],
-                                             ["doc_id", "input_ids", "lossless"])
+            for lo, hi in slices(text_bytes(batch["text"])[1], TEXT_BYTES):
+                part = batch.slice(lo, hi - lo)
+                ids = shared.value.encode(part["text"])
+                texts = part["text"].cast(pa.binary()).fill_null(b"")
+                same = [t.as_py() == d for t, d in zip(texts, shared.value.decode(ids))]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], ids, pa.array(same, pa.bool_())],
+                                                 ["doc_id", "input_ids", "lossless"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         apply, "doc_id long, input_ids array<int>, lossless boolean")
