@@ -34,8 +34,12 @@ _POISSON1_CDF = poisson_cdf(1.0, 20)
 
 
 def poisson1(*parts: Column) -> Column:
-    """A Poisson(1) draw by inverse CDF: the number of CDF steps at or below u."""
-    u = uniform(*parts)
+    """A Poisson(1) draw from the hash of ``parts``."""
+    return poisson1_quantile(uniform(*parts))
+
+
+def poisson1_quantile(u: Column) -> Column:
+    """The Poisson(1) value of a uniform draw: the number of CDF steps at or below ``u``."""
     w = F.lit(0)
     for c in _POISSON1_CDF:
         w = w + F.when(u >= F.lit(c), 1).otherwise(0)

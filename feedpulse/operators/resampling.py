@@ -3,9 +3,9 @@
 Draws are hashes of their coordinates (seed, arm, user, replicate, ...), so
 results do not depend on partitioning or on executor retries.
 
-The bootstrap costs units x replicates weight draws. They are generated inside
-each task (``explode(sequence)``) and fed straight into a partial aggregate,
-so only (arm, replicate) partial sums cross the network.
+The bootstrap draws once per replicate for all units of an arm with equal likes
+and views. Each task adds up its draws as arrays, so only (arm, replicate)
+partial sums cross the network.
 
 The A/A simulation indexes each arm's units densely (distributed, see
 :func:`feedpulse.operators.ranks.dense_index`), generates (iteration, draw)
@@ -19,10 +19,14 @@ tiny aggregate, and the unit table is broadcast only when it has at most
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.draws import index_below, poisson1
+from feedpulse.functions.draws import index_below, poisson1_quantile, uniform
 from feedpulse.functions.labels import ratio
 from feedpulse.operators.ranks import dense_index
 from feedpulse.operators.significance import welch_from_sums
@@ -34,31 +38,51 @@ ARM = "exp_group"
 BROADCAST_MAX_UNITS = 1_000_000
 
 
-def _replicate_weights(units: DataFrame, replicates: int, seed: int,
-                       spread_partitions: int | None) -> DataFrame:
-    if spread_partitions:
-        units = units.repartition(spread_partitions, "user_id")
-    return (units
-            .withColumn("replicate", F.explode(F.sequence(F.lit(1).cast("long"),
-                                                          F.lit(replicates).cast("long"))))
-            .withColumn("w", poisson1(F.lit(seed), F.col(ARM), F.col("user_id"), F.col("replicate"))))
-
-
 def poisson_bootstrap(units: DataFrame, replicates: int = 5000, seed: int = 42,
                       spread_partitions: int | None = None) -> DataFrame:
-    """Per arm and replicate: ctr = sum(w * likes) / sum(w * views), w ~ Poisson(1) per unit."""
-    return (_replicate_weights(units, replicates, seed, spread_partitions)
-            .groupBy(ARM, "replicate")
-            .agg(F.sum(F.col("w") * F.col("likes")).alias("_l"),
-                 F.sum(F.col("w") * F.col("views")).alias("_v"))
+    """Per arm and replicate: ctr = sum(w * likes) / sum(w * views), w ~ Poisson(1) per unit.
+
+    The weights of m units with equal likes and views only count as their sum, which is a
+    Poisson(m) draw. So each distinct (likes, views) of an arm takes one draw per replicate,
+    and the work grows with the distinct counts, not with the users.
+    """
+    groups = units.groupBy(ARM, "likes", "views").agg(F.count(F.lit(1)).alias("n"))
+    if spread_partitions:
+        groups = groups.repartition(spread_partitions, ARM, "likes", "views")
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for arm, likes, views, n in zip(*(column.to_pylist() for column in batch.columns)):
+                weights = np.random.default_rng([seed, arm, likes, views]).poisson(n, replicates)
+                total = sums.setdefault(arm, np.zeros((2, replicates), np.int64))
+                total += np.outer((likes, views), weights)
+        for arm, (likes, views) in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(replicates, arm, np.int32)), pa.array(np.arange(1, replicates + 1)),
+                 pa.array(likes), pa.array(views)], [ARM, "replicate", "_l", "_v"])
+
+    return (groups.mapInArrow(draw, f"{ARM} int, replicate long, _l long, _v long")
+            .groupBy(ARM, "replicate").agg(F.sum("_l").alias("_l"), F.sum("_v").alias("_v"))
             .select(ARM, "replicate", ratio(F.col("_l"), F.col("_v")).alias("ctr")))
 
 
 def bootstrap_weight_totals(units: DataFrame, replicates: int = 5000, seed: int = 42,
                             spread_partitions: int | None = None) -> DataFrame:
-    """Per unit: the sum of its Poisson weights over all replicates (same draws as the bootstrap)."""
-    return (_replicate_weights(units, replicates, seed, spread_partitions)
-            .groupBy("user_id", ARM).agg(F.sum("w").cast("long").alias("total_weight")))
+    """Per unit: the sum of one Poisson(1) weight per replicate, added up inside its row."""
+    if spread_partitions:
+        units = units.repartition(spread_partitions, "user_id")
+    draws = F.transform(F.sequence(F.lit(1), F.lit(replicates)),
+                        lambda r: uniform(F.lit(seed), F.col(ARM), F.col("user_id"), r))
+    return units.select("user_id", ARM, F.aggregate(
+        draws, F.lit(0).cast("long"), lambda total, u: total + poisson1_quantile(u)).alias("total_weight"))
+
+
+def replicate_differences(replicates: DataFrame, treatment: int, control: int) -> DataFrame:
+    """``(replicate, diff)``: treatment minus control ctr; NULL where an arm has none."""
+    return (replicates.groupBy("replicate")
+            .agg((F.max(F.when(F.col(ARM) == treatment, F.col("ctr")))
+                  - F.max(F.when(F.col(ARM) == control, F.col("ctr")))).alias("diff")))
 
 
 def bootstrap_difference(replicates: DataFrame, treatment: int, control: int) -> DataFrame:
@@ -66,9 +90,7 @@ def bootstrap_difference(replicates: DataFrame, treatment: int, control: int) ->
 
     ``replicates`` has one row per arm and replicate, a bounded table.
     """
-    d = (replicates.groupBy("replicate")
-         .agg((F.max(F.when(F.col(ARM) == treatment, F.col("ctr")))
-               - F.max(F.when(F.col(ARM) == control, F.col("ctr")))).alias("d")))
+    d = replicate_differences(replicates, treatment, control).withColumnRenamed("diff", "d")
     return d.agg(F.count(F.lit(1)).alias("replicates"),
                  F.avg("d").alias("mean_diff"),
                  F.percentile("d", 0.025).alias("q025"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import ctr_segment
+from feedpulse.sources.stage import materialize
 
 ALL = "All"
 
@@ -31,14 +32,13 @@ def segment_crosstab(units: DataFrame, attributes: Sequence[str] = ("os", "sourc
     Units whose attribute is NULL are left out of that attribute's table. One
     row per (attribute, segment or All, value or All).
     """
-    seg = with_segment(units, threshold)
-    long = None
-    for a in attributes:
-        part = seg.where(F.col(a).isNotNull()).select(
-            F.lit(a).alias("attribute"), "segment", F.col(a).cast("string").alias("value"))
-        long = part if long is None else long.unionByName(part)
-    cells = (long.cube("attribute", "segment", "value")
-             .agg(F.count(F.lit(1)).alias("n_units"), F.grouping_id().alias("_gid"))
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in attributes]))
+    counts = materialize(with_segment(units, threshold).select("segment", pairs.alias("pair"))
+                         .select("pair.attribute", "segment", "pair.value").where(F.col("value").isNotNull())
+                         .groupBy("attribute", "segment", "value").agg(F.count(F.lit(1)).alias("n")))
+    cells = (counts.cube("attribute", "segment", "value")
+             .agg(F.sum("n").alias("n_units"), F.grouping_id().alias("_gid"))
              .where(F.col("attribute").isNotNull() & (F.col("_gid") < 4))
              .select("attribute",
                      F.coalesce("segment", F.lit(ALL)).alias("segment"),

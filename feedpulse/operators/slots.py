@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.labels import is_like, is_view
 from feedpulse.functions.timecols import clock_label, slot_start
 from feedpulse.operators.activity import message_accounts
+from feedpulse.sources.stage import materialize
 
 METRICS = ["n_users", "n_views", "n_likes", "n_mess_users", "n_mess_receivers", "n_messages"]
 FEED_METRICS = METRICS[:3]
@@ -205,23 +207,18 @@ def empty_slots(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Quarter-hour slots, over the logs' whole days, in which a log has no row.
 
     The grid spans 00:00 of the earliest date to 24:00 of the latest date over
-    both logs; it is generated from a one-row min/max aggregate, and each log's
-    occupied slots (map-side deduplicated) are anti-joined from it.
+    both logs. Each log is read once, for its occupied slots; the grid's bounds
+    come from them, and they are anti-joined from it.
     """
-    def occupied(df: DataFrame) -> DataFrame:
-        return df.select(slot_start("time").alias("slot_start")).distinct()
-
-    bounds = (feed.select(F.to_date("time").alias("d"))
-              .unionByName(messages.select(F.to_date("time").alias("d")))
-              .agg(F.min("d").alias("lo"), F.max("d").alias("hi")))
-    grid = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence(
+    logs = {"feed_actions": feed, "message_actions": messages}
+    occupied = materialize(reduce(DataFrame.unionByName, [
+        df.select(F.lit(name).alias("table_name"), slot_start("time").alias("slot_start")).distinct()
+        for name, df in logs.items()]))
+    bounds = occupied.agg(F.to_date(F.min("slot_start")).alias("lo"), F.to_date(F.max("slot_start")).alias("hi"))
+    grid = (bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence(
         F.col("lo").cast("timestamp_ntz"),
         F.date_add("hi", 1).cast("timestamp_ntz") - F.expr("INTERVAL 15 MINUTES"),
         F.expr("INTERVAL 15 MINUTES"))).alias("slot_start"))
-    out = None
-    for name, df in (("feed_actions", feed), ("message_actions", messages)):
-        part = (grid.join(occupied(df), "slot_start", "left_anti")
-                .select("slot_start", F.lit(name).alias("table_name"),
-                        clock_label(F.col("slot_start")).alias("hm")))
-        out = part if out is None else out.unionByName(part)
-    return out
+        .select("slot_start", F.explode(F.array(*map(F.lit, logs))).alias("table_name")))
+    return (grid.join(occupied, ["slot_start", "table_name"], "left_anti")
+            .select("slot_start", "table_name", clock_label(F.col("slot_start")).alias("hm")))

@@ -111,19 +111,19 @@ GROUP BY ALL
 def ctr_summary_by_arm(spark: SparkSession, data_dir: str, start=D.AA_PERIOD[0],
                        end=D.AA_PERIOD[1]) -> DataFrame:
     """Per arm: count, mean, std, min, quartiles and max of user CTR."""
-    units = user_ctr(spark, data_dir, start, end)
+    units = materialize(user_ctr(spark, data_dir, start, end))
     return ranks.describe(units, "ctr", [ARM])
 
 
 _DESCRIBE_SQL = """
-SELECT exp_group, count({v})::BIGINT AS n, avg({v}) AS mean, stddev_samp({v}) AS std, min({v}) AS min,
+SELECT exp_group, count({counted})::BIGINT AS n, avg({v}) AS mean, stddev_samp({v}) AS std, min({v}) AS min,
        quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS median, quantile_cont({v}, 0.75) AS q75,
        max({v}) AS max
 FROM ({units}) GROUP BY 1
 """
 
 CTR_SUMMARY_BY_ARM_SQL = _DESCRIBE_SQL.format(
-    v="ctr", units=_UNITS_SQL.format(start="2024-04-15", end="2024-04-21", arms=""))
+    v="ctr", counted="ctr", units=_UNITS_SQL.format(start="2024-04-15", end="2024-04-21", arms=""))
 
 
 def boundary_ctr_counts(spark: SparkSession, data_dir: str, start=D.AA_PERIOD[0],
@@ -416,10 +416,15 @@ FROM s JOIN v ON s.attribute = v.attribute
 
 def smoothed_ctr_summary(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMENT,
                          alpha: float = D.SMOOTHING_ALPHA) -> DataFrame:
-    """Per arm: count, mean, std, min, quartiles and max of smoothed user CTR."""
+    """Per arm: units, and mean, std, min, quartiles and max of smoothed user CTR.
+
+    An arm without any view has no CTR to smooth toward: its units count, its statistics are NULL.
+    """
     exp = load_experiment(spark, data_dir, exp_id)
     sm = X.smoothed_ctr(experiment_units(spark, data_dir, exp), alpha)
-    return ranks.describe(sm, "smoothed_ctr", [ARM])
+    summary = ranks.describe(sm, "smoothed_ctr", [ARM])
+    sizes = sm.groupBy(ARM).agg(F.count(F.lit(1)).alias("n"))
+    return summary.drop("n").join(sizes, ARM).select(summary.columns)
 
 
-SMOOTHED_CTR_SUMMARY_SQL = _DESCRIBE_SQL.format(v="smoothed_ctr", units=SMOOTHED_CTR_SQL)
+SMOOTHED_CTR_SUMMARY_SQL = _DESCRIBE_SQL.format(v="smoothed_ctr", counted="*", units=SMOOTHED_CTR_SQL)

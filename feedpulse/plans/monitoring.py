@@ -202,12 +202,11 @@ def slot_alert_job(spark: SparkSession, data_dir: str, now=D.NOW, minor: float =
     every charted metric (surge or drop) as chart data.
     """
     hist, current = _history(spark, data_dir, now, D.MONITOR_DAYS)
-    hist = hist.persist()
+    hist = materialize(hist)
     scores = slots.score_current_slot(hist, current, minor, major, True)
-    scores = (scores.withColumn("slot_start", F.lit(current).cast("timestamp_ntz"))
-              .withColumn("is_alarm", F.col("severity").isin(*slots.SEVERITIES_ALARM))
-              .withColumn("is_chart", F.col("severity").isin("surge", "drop"))
-              .persist())
+    scores = materialize(scores.withColumn("slot_start", F.lit(current).cast("timestamp_ntz"))
+                         .withColumn("is_alarm", F.col("severity").isin(*slots.SEVERITIES_ALARM))
+                         .withColumn("is_chart", F.col("severity").isin("surge", "drop")))
     root = sinks.output_dir(spark, out_dir)
     _post_alerts(scores, current, link, root)
     sinks.replace_partitions(_chart_rows(hist, scores, current), f"{root}/alert_charts", ["alert_slot"])

@@ -17,6 +17,7 @@ from feedpulse.operators import kpis, topk
 from feedpulse.plans import defaults as D
 from feedpulse.sources import sinks
 from feedpulse.sources.logs import read_feed, read_messages, where_days
+from feedpulse.sources.stage import materialize
 
 WEEK_COLUMNS = ["day", "n_users", "n_views", "n_likes", "ctr", "n_users_prev_week",
                 "n_views_prev_week", "n_likes_prev_week", "ctr_prev_week"]
@@ -133,6 +134,7 @@ def top_posts(spark: SparkSession, data_dir: str, day=D.DAY, k: int = D.TOP_FILE
     feed = where_days(read_feed(spark, data_dir), day, day)
     ranked = topk.top_posts(feed, k)
     if write_file:
+        ranked = materialize(ranked)
         root = sinks.output_dir(spark, out_dir)
         sinks.write_csv(ranked, f"{root}/reports/top20posts_{day.isoformat()}.csv")
     return ranked
@@ -150,9 +152,12 @@ def top_posts_text(spark: SparkSession, data_dir: str, day=D.DAY, k: int = D.TOP
     """One line naming the day's ``k`` most viewed posts with their views, in rank order."""
     day = as_date(day)
     feed = where_days(read_feed(spark, data_dir), day, day)
-    ranked = topk.top_posts(feed, k).withColumn("day", F.lit(day))
-    listed = topk.posts_text(ranked)
-    # One row even for a day without feed rows.
+    return _posts_line(topk.top_posts(feed, k), day)
+
+
+def _posts_line(ranked: DataFrame, day: dt.date) -> DataFrame:
+    """The day's ranked posts as one row of text, also for a day without feed rows."""
+    listed = topk.posts_text(ranked.withColumn("day", F.lit(day)))
     return listed.groupBy().agg(
         F.lit(day).alias("day"),
         F.coalesce(F.max("n_posts"), F.lit(0)).cast("int").alias("n_posts"),
@@ -175,6 +180,7 @@ def daily_top_posts_history(spark: SparkSession, data_dir: str, k: int = D.TOP_F
     """The ``k`` most viewed posts of every day; one CSV file per day."""
     ranked = topk.top_posts_per_day(read_feed(spark, data_dir), k)
     if write_files:
+        ranked = materialize(ranked)
         root = sinks.output_dir(spark, out_dir)
         files = ranked.withColumn("file", F.concat(F.lit("top20posts_"),
                                                    F.date_format("day", "yyyy-MM-dd"), F.lit(".csv")))
@@ -217,7 +223,7 @@ def feed_report_text(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     out = row.withColumn("text", text).select(
         "day", "n_users", "n_views", "n_likes", "ctr", "ctr_pct", "text")
     if post:
-        out = out.persist()
+        out = materialize(out)
         sinks.post_messages(out.select(F.lit("feed_report").alias("kind"),
                                        F.col("day").cast("string").alias("key"), "day", "text"),
                             sinks.output_dir(spark, out_dir), y.isoformat())
@@ -250,7 +256,7 @@ def combined_report_text(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     row = _yesterday_row(_measures(spark, data_dir, y, y), y)
     out = row.withColumn("text", _combined_text(include_feed)).select(*COMBINED_COLUMNS, "text")
     if post:
-        out = out.persist()
+        out = materialize(out)
         sinks.post_messages(out.select(F.lit("combined_report").alias("kind"),
                                        F.col("day").cast("string").alias("key"), "day", "text"),
                             sinks.output_dir(spark, out_dir), y.isoformat())
@@ -311,11 +317,10 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     outbox (keyed by kind and day) and yesterday's top-20 posts CSV.
     """
     week, y = _report_week(spark, data_dir, as_of)
-    week = week.persist()
+    week = materialize(week)
     root = sinks.output_dir(spark, out_dir)
-    feed_y = where_days(read_feed(spark, data_dir), y, y)
-    top3 = top_posts_text(spark, data_dir, y)
-    top20 = topk.top_posts(feed_y, D.TOP_FILE_K)
+    top20 = materialize(topk.top_posts(where_days(read_feed(spark, data_dir), y, y), D.TOP_FILE_K))
+    top3 = _posts_line(top20.where(F.col("rank") <= D.TOP_TEXT_K), y)
     sinks.write_csv(top20, f"{root}/reports/top20posts_{y.isoformat()}.csv")
     yrow = _yesterday_row(week, y).withColumn("ctr_pct", ctr_percent(F.col("ctr")))
     feed_text = (yrow.where(F.col("n_users") > 0).select(
@@ -357,7 +362,7 @@ def messenger_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     """The standalone usage report: seven days of overlap and messenger volume, and
     yesterday's text (without the feed block) posted to the outbox."""
     first, last = _window(as_of, D.SHOWN_DAYS)
-    measures = _measures(spark, data_dir, first, last).persist()
+    measures = materialize(_measures(spark, data_dir, first, last))
     y = last
     text = _yesterday_row(measures, y).select(
         F.lit("messenger_report").alias("kind"), F.lit(y.isoformat()).alias("key"), "day",

@@ -137,17 +137,19 @@ def ab_test_job(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMEN
                 out_dir: str | None = None) -> DataFrame:
     """A/B test on user CTR: Welch and Mann-Whitney on raw, smoothed and bucketed CTR.
 
-    Side outputs under ``<out>/ab/<exp_id>/``: bootstrap replicates and their
-    difference summary, probability of superiority, CTR summary and histogram
-    per arm, and the treatment arm's segment profile and cross-tabs.
+    Side outputs under ``<out>/ab/<exp_id>/``: bootstrap replicates, their
+    differences and the summary of these, probability of superiority, CTR summary and
+    histogram per arm, and the treatment arm's segment profile and cross-tabs.
     """
     exp = load_experiment(spark, data_dir, exp_id)
     units = experiment_units(spark, data_dir, exp)
     long = method_metrics(units, exp).replace(
         {"smoothed": "smoothed_ctr", "bucketed": "bucket_ctr"}, subset=["metric"])
     root = f"{sinks.output_dir(spark, out_dir)}/ab/{exp.exp_id}"
-    reps = resampling.poisson_bootstrap(units, replicates, seed, _spread(spark)).persist()
+    reps = materialize(resampling.poisson_bootstrap(units, replicates, seed, _spread(spark)))
     reps.write.mode("overwrite").parquet(f"{root}/bootstrap")
+    (resampling.replicate_differences(reps, exp.treatment, exp.control)
+     .write.mode("overwrite").parquet(f"{root}/bootstrap_differences"))
     (resampling.bootstrap_difference(reps, exp.treatment, exp.control)
      .write.mode("overwrite").parquet(f"{root}/bootstrap_difference"))
     (significance.prob_superiority(units, "ctr", ARM, exp.treatment, exp.control)
@@ -155,8 +157,9 @@ def ab_test_job(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMEN
     ranks.describe(units, "ctr", [ARM]).write.mode("overwrite").parquet(f"{root}/ctr_summary")
     (histogram.equal_width_histogram(units, "ctr", ARM, 70)
      .write.mode("overwrite").parquet(f"{root}/ctr_histogram"))
-    seg_units = X.user_ctr(X.experiment_rows(read_feed(spark, data_dir), exp.start_date,
-                                             exp.end_date, [exp.treatment]), SEGMENT_ATTRIBUTES)
+    seg_units = materialize(X.user_ctr(
+        X.experiment_rows(read_feed(spark, data_dir), exp.start_date, exp.end_date, [exp.treatment]),
+        SEGMENT_ATTRIBUTES))
     segments.segment_profile(seg_units).write.mode("overwrite").parquet(f"{root}/segment_profile")
     segments.segment_crosstab(seg_units).write.mode("overwrite").parquet(f"{root}/segment_crosstab")
     return compare_methods(long, exp, ["ctr", "smoothed_ctr", "bucket_ctr"],
@@ -174,7 +177,7 @@ def linearization_job(spark: SparkSession, data_dir: str,
     out = None
     for i, exp_id in enumerate(exp_ids):
         exp = load_experiment(spark, data_dir, exp_id)
-        lin = X.linearized_likes(experiment_units(spark, data_dir, exp), exp.control).persist()
+        lin = materialize(X.linearized_likes(experiment_units(spark, data_dir, exp), exp.control))
         bins = 70 if i == 0 else 100
         for col in ("ctr", "linearized_likes"):
             (histogram.equal_width_histogram(lin, col, ARM, bins)
@@ -196,8 +199,8 @@ def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoreboard of every registered experiment, in one pass over the feed.
 
     Each registry row is expanded to one row per (arm, day) of its period;
-    feed rows join it on (exp_group, day), so overlapping experiments share
-    the scan and every statistic is grouped by exp_id.
+    each user's daily counts join it on (exp_group, day), so overlapping experiments
+    share the scan and every statistic is grouped by exp_id.
     """
     registry = read_experiments(spark, data_dir)
     bounds = registry.agg(
@@ -216,10 +219,11 @@ def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # else both sides are shuffled on (exp_group, day).
     small = (bounds["arm_days"] or 0) <= MAX_BROADCAST_ARM_DAYS
     arm_days = F.broadcast(arm_days) if small else arm_days.hint("shuffle_hash")
-    rows = feed.withColumn("day", F.to_date("time")).join(arm_days, [ARM, "day"])
-    units = (rows.groupBy("exp_id", "role", "user_id")
+    daily = (feed.groupBy("user_id", ARM, F.to_date("time").alias("day"))
              .agg(F.count_if(F.col("action") == "like").alias("likes"),
-                  F.count_if(F.col("action") == "view").alias("views"))
+                  F.count_if(F.col("action") == "view").alias("views")))
+    units = (daily.join(arm_days, [ARM, "day"]).groupBy("exp_id", "role", "user_id")
+             .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
              .withColumn("ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double"))))
     units = materialize(units)
     sizes = (units.groupBy("exp_id")

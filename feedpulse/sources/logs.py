@@ -17,6 +17,8 @@ as Parquet min/max filters.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from feedpulse.sources import schemas
 
 DAY = "day"
 CLEAN = "status=valid"
+#: File footers read at the same time when schemas are checked.
+FOOTER_READS = 32
 
 
 class SchemaMismatch(ValueError):
@@ -52,6 +56,18 @@ def _check_schema(found: T.StructType, declared: T.StructType, path: str) -> Non
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
+def _check_files(spark: SparkSession, declared: T.StructType, path: str) -> None:
+    """Compare every file's own columns with the declared ones.
+
+    A folder's schema is that of one of its files, so a file that lacks a column would read
+    as NULLs. Executors read the footers; the driver only keeps many such reads going.
+    """
+    files = [unquote(f) for f in spark.read.schema(declared).parquet(path).inputFiles()]
+    with ThreadPoolExecutor(FOOTER_READS) as pool:
+        for file, found in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            _check_schema(found, declared, file)
+
+
 def _subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (a metadata listing; empty for a file)."""
     jvm = spark.sparkContext._jvm
@@ -75,14 +91,14 @@ def resolve_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, b
 def read_table(spark: SparkSession, data_dir: str, name: str, strict: bool = False) -> DataFrame:
     """Read a known table with its declared schema (plus ``day`` when day-partitioned).
 
-    With ``strict=True`` the file footers are compared with the declared
+    With ``strict=True`` every file's footer is compared with the declared
     schema first (a metadata-only read), and a mismatch raises
     :class:`SchemaMismatch` instead of letting Spark coerce or null the column.
     """
     declared = schemas.TABLES[name]
     path, by_day = resolve_table(spark, data_dir, name)
     if strict:
-        _check_schema(spark.read.parquet(path).schema, declared, path)
+        _check_files(spark, declared, path)
     if by_day:
         declared = T.StructType(declared.fields + [T.StructField(DAY, T.DateType())])
     return spark.read.schema(declared).parquet(path)
