@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -105,6 +106,16 @@ def test_quality_ratio_tells_symbols_from_prose(spark, rows):
     assert not any(verdicts[i]["kept"] for i, _, _ in marked[:8])
 
 
+def test_quality_verdicts_hold_in_a_large_corpus(spark):
+    # Made up for the test: prose full of words found once, and texts of marked words that only they share.
+    rng = random.Random(5)
+    clean = [(i, " ".join(w for k in range(500) for w in (f"c{i}x{k}", f"w{rng.randrange(200)}")), 0) for i in range(600)]
+    marked = [(1000 + i, " ".join(f"w{rng.randrange(100)}***" for _ in range(100)), 0) for i in range(10)]
+    one_symbol = [(2000, clean[0][1].replace("c0x", "d0x") + " #", 0)]
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge(frame(spark, clean + marked + one_symbol)).collect()}
+    assert kept == {i: i not in range(1000, 2000) for i in kept} and len(kept) == 611
+
+
 def test_license_phrases_and_notices(spark):
     notice = license_scan.NOTICES["mit"]
     rows = [(1, "MIT License, mit\nlicense", 0), (2, None, 0), (3, "", 0), (4, "license mit", 0), (5, "x y " * 30 + notice, 0),
