@@ -4,8 +4,9 @@ Phrases that name a license are counted where their words stand side by side. Lo
 notices are found by diagonal voting: every run of four words of every document is joined
 to the positions where the notices have it, and each match votes for the diagonal
 "position in the text minus position in the notice". A copied notice puts its votes on one
-diagonal, or on a few neighbouring ones if words were added or left out; these are merged,
-and a span counts if it holds enough of the notice.
+diagonal, or on a few neighbouring ones if words were added or left out; these are merged.
+Parts that follow each other in both the text and the notice are one span, and a span
+counts if it holds enough of the notice.
 
 Everything is built from SQL functions; the notices are small and broadcast.
 """
@@ -35,8 +36,10 @@ NOTICES = {
            "was not distributed with this file, You can obtain one at",
 }
 RUN = 4
-#: Diagonals at most this far apart belong to one span.
+#: Diagonals at most this far apart belong to one part of a notice.
 MOST_SHIFT = 4
+#: Most words between two parts of one span, as a share of the notice's runs.
+MOST_GAP = 0.5
 #: Share of a notice's runs that a span must hold.
 LEAST_SHARE = 0.5
 
@@ -69,7 +72,16 @@ def notice_spans(worded: DataFrame, notices: dict[str, str]) -> DataFrame:
              .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("notice_at").alias("held")))
     along = Window.partitionBy("row_key", "notice").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > MOST_SHIFT, F.lit(True))
-    return (votes.withColumn("opens", far.cast("int")).withColumn("span", F.sum("opens").over(along))
+    parts = (votes.withColumn("opens", far.cast("int")).withColumn("part", F.sum("opens").over(along))
+             .groupBy("row_key", "notice", "runs", "part")
+             .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                  F.array_distinct(F.flatten(F.collect_list("held"))).alias("held")))
+    onward = Window.partitionBy("row_key", "notice").orderBy("first", "part")
+    before = lambda column: F.lag(column).over(onward)
+    follows = ((F.col("first") > before("last")) & (F.array_min("held") > before(F.array_max("held")))
+               & (F.col("first") - before("last") - RUN <= MOST_GAP * F.col("runs")))
+    return (parts.withColumn("opens", (~F.coalesce(follows, F.lit(False))).cast("int"))
+            .withColumn("span", F.sum("opens").over(onward))
             .groupBy("row_key", "notice", "runs", "span")
             .agg(F.min("first").alias("first_word"), (F.max("last") + RUN - 1).alias("last_word"),
                  F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"))

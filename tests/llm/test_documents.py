@@ -130,6 +130,14 @@ def test_license_phrases_and_notices(spark):
     assert (found[7]["base_labels"], found[7]["n_base"]) == ("apache,gpl", 2)
 
 
+def test_notices_with_longer_insertions(spark):
+    words = license_scan.NOTICES["mit"].split()
+    inserted = lambda n: " ".join(words[:14] + [f"x{i}" for i in range(n)] + words[14:])
+    rows = [(1, inserted(5), 0), (2, inserted(200), 0), (3, " ".join(words[:12] + ["x"] * 5 + words[:12]), 0)]
+    found = {r["doc_id"]: r for r in license_scan.scan(frame(spark, rows)).collect()}
+    assert [found[i]["labels"] for i in (1, 2, 3)] == ["mit", "", ""] and found[1]["score"] == pytest.approx(23 / 26)
+
+
 def test_empty_table(spark):
     none = frame(spark, corpus()).where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
