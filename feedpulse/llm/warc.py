@@ -38,8 +38,8 @@ def payload_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """One row per payload chunk, with the record that a repeated payload refers to.
 
     The record with the smallest id keeps a payload; the others get ``refers_to`` and a
-    single chunk without data. A null payload is an empty one. Ids must be present; rows
-    that repeat an id become records of their own.
+    single chunk without data. A null payload is an empty one. Rows that repeat an id or
+    have none become records of their own; those without an id always keep their payload.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     facts = pages.select(F.col("page_id").cast("long").alias("record_id"),
@@ -63,9 +63,13 @@ def payload_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
 
 
 def header(row: dict, length: int) -> bytes:
-    """A record's WARC header; an extension field keeps the full payload's size for revisits."""
+    """A record's WARC header; an extension field keeps the full payload's size for revisits.
+
+    A page without an id gets a generated record id, which is read back as null.
+    """
     revisit = row["refers_to"] is not None
-    fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:page:{row['record_id']}>"),
+    name = f"uuid:{uuid.uuid4()}" if row["record_id"] is None else f"page:{row['record_id']}"
+    fields = [("WARC-Type", "revisit" if revisit else "response"), ("WARC-Record-ID", f"<urn:{name}>"),
               ("WARC-Date", DATE), ("WARC-Target-URI", " ".join((row["url"] or "").split())),
               ("WARC-Payload-Digest", f"sha256:{row['digest']}"), ("Payload-Length", row["payload_bytes"])]
     if revisit:
@@ -135,7 +139,8 @@ def iter_records(pieces: Iterator[bytes], chunk_bytes: int = CHUNK_BYTES) -> Ite
         fields = dict(line.split(": ", 1) for line in held[:end].decode().split("\r\n")[1:])
         del held[:end + 4]
         left, chunk, digest = int(fields["Content-Length"]), 0, hashlib.sha256()
-        number = lambda name: int(fields[name].rstrip(">").rpartition(":")[2]) if name in fields else None
+        number = lambda name: (int(fields[name].removeprefix("<urn:page:").rstrip(">"))
+                               if fields.get(name, "").startswith("<urn:page:") else None)
         while True:
             n = min(left, chunk_bytes)
             if not fill(n):

@@ -27,6 +27,15 @@ def test_pieces_match_the_public_library(spark):
     assert tokenization.encode(frame(spark, rows).where("false"), path).count() == 0
 
 
+def test_pages_without_an_id_are_archived(spark):
+    same = "<p>same</p>" * 20
+    pages = spark.createDataFrame([(None, "u", same), (None, None, "short"), (4, "u", same)], "page_id long, url string, html string")
+    folder = new_folder(spark, "warc")
+    chunks = warc.read_archives(warc.write_archives(warc.payload_chunks(pages), folder), folder).collect()
+    assert sorted(((c["record_id"], c["record_type"], c["data"].decode()) for c in chunks), key=repr) == [
+        (4, "response", same), (None, "response", same), (None, "response", "short")]
+
+
 def test_section_counts_add_up(spark):
     path = tokenization.tokenizer_file(token_counts.RANKS_FILE)
     with open(path, "rb") as f:
