@@ -38,9 +38,9 @@ ARM = "exp_group"
 BROADCAST_MAX_UNITS = 1_000_000
 
 
-def poisson_bootstrap(units: DataFrame, replicates: int = 5000, seed: int = 42,
-                      spread_partitions: int | None = None) -> DataFrame:
-    """Per arm and replicate: ctr = sum(w * likes) / sum(w * views), w ~ Poisson(1) per unit.
+def weighted_sums(units: DataFrame, replicates: int = 5000, seed: int = 42,
+                  spread_partitions: int | None = None) -> DataFrame:
+    """Per arm and replicate: sum(w * likes) and sum(w * views), w ~ Poisson(1) per unit.
 
     The weights of m units with equal likes and views only count as their sum, which is a
     Poisson(m) draw. So each distinct (likes, views) of an arm takes one draw per replicate,
@@ -60,11 +60,17 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 5000, seed: int = 42,
         for arm, (likes, views) in sums.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(replicates, arm, np.int32)), pa.array(np.arange(1, replicates + 1)),
-                 pa.array(likes), pa.array(views)], [ARM, "replicate", "_l", "_v"])
+                 pa.array(likes), pa.array(views)], [ARM, "replicate", "likes", "views"])
+
+    return (groups.mapInArrow(draw, f"{ARM} int, replicate long, likes long, views long")
+            .groupBy(ARM, "replicate").agg(F.sum("likes").alias("likes"), F.sum("views").alias("views")))
 
-    return (groups.mapInArrow(draw, f"{ARM} int, replicate long, _l long, _v long")
-            .groupBy(ARM, "replicate").agg(F.sum("_l").alias("_l"), F.sum("_v").alias("_v"))
-            .select(ARM, "replicate", ratio(F.col("_l"), F.col("_v")).alias("ctr")))
+
+def poisson_bootstrap(units: DataFrame, replicates: int = 5000, seed: int = 42,
+                      spread_partitions: int | None = None) -> DataFrame:
+    """Per arm and replicate: ctr = sum(w * likes) / sum(w * views), w ~ Poisson(1) per unit."""
+    return weighted_sums(units, replicates, seed, spread_partitions).select(
+        ARM, "replicate", ratio(F.col("likes"), F.col("views")).alias("ctr"))
 
 
 def bootstrap_weight_totals(units: DataFrame, replicates: int = 5000, seed: int = 42,

@@ -51,7 +51,11 @@ def bootstrap_difference(spark: SparkSession, data_dir: str, exp_id: int = D.AB_
 
 def bootstrap_weight_totals(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMENT,
                             replicates: int = D.BOOTSTRAP_REPLICATES, seed: int = D.SEED) -> DataFrame:
-    """Each unit's total Poisson weight over all replicates (the bootstrap's own draws)."""
+    """Each unit's total Poisson weight over all replicates.
+
+    The draws follow the bootstrap's law but are separate from its own, which are made per
+    distinct likes and views and not per unit.
+    """
     exp = load_experiment(spark, data_dir, exp_id)
     units = experiment_units(spark, data_dir, exp)
     return resampling.bootstrap_weight_totals(units, replicates, seed, _spread(spark))

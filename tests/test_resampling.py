@@ -47,6 +47,15 @@ def test_bootstrap_centres_on_the_pooled_ctr(spark, units):
         assert abs(stats[arm].s - s) < 0.1 * s
 
 
+def test_bootstrap_weights_follow_their_law(spark, units):
+    # With one view per unit, an arm's weighted views are the sum of its 300 weights.
+    sums = resampling.weighted_sums(units.withColumn("views", F.lit(1).cast("long")), 2000, seed=4).toPandas()
+    for arm in (1, 2):
+        totals = sums[sums.exp_group == arm].views
+        assert len(totals) == 2000 and abs(totals - 300).max() < 6 * math.sqrt(300)
+        assert abs(totals.mean() - 300) < 4 * math.sqrt(300 / 2000) and 0.85 < totals.var() / 300 < 1.15
+
+
 def test_weight_totals_are_plausible(spark, units):
     reps = 1000
     tot = resampling.bootstrap_weight_totals(units, reps, seed=3).collect()
