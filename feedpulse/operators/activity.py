@@ -9,20 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.labels import age_band, gender_label, is_like, is_view
+from feedpulse.functions.timecols import day_of
 
 MEASURES = ["views", "likes", "messages_sent", "messages_received"]
 DIMENSIONS = ("gender", "age", "os")
 UNKNOWN = "unknown"
 
 
-def user_feed_activity(feed_day: DataFrame) -> DataFrame:
-    """Views and likes per (user_id, gender label, age band, os)."""
-    return (feed_day
-            .groupBy("user_id", gender_label().alias("gender"), age_band().alias("age"), "os")
+def user_feed_activity(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Views and likes per (by..., user_id, gender label, age band, os)."""
+    return (feed
+            .groupBy(*by, "user_id", gender_label().alias("gender"), age_band().alias("age"), "os")
             .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")))
 
 
@@ -38,14 +39,14 @@ def message_accounts(messages: DataFrame) -> DataFrame:
             .select(*keep, "_r.account", "_r.sent", "_r.received"))
 
 
-def user_message_activity(messages_day: DataFrame) -> DataFrame:
-    """messages_sent and messages_received per user, including users who only received.
+def user_message_activity(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """messages_sent and messages_received per (by..., user), including users who only received.
 
     One pass over the log (:func:`message_accounts`) and a single aggregate per
     user give both counts; no full outer join is needed.
     """
-    return (message_accounts(messages_day.select("user_id", "receiver_id"))
-            .groupBy(F.col("account").alias("user_id"))
+    return (message_accounts(messages.select(*by, "user_id", "receiver_id"))
+            .groupBy(*by, F.col("account").alias("user_id"))
             .agg(F.sum("sent").cast("long").alias("messages_sent"),
                  F.sum("received").cast("long").alias("messages_received")))
 
@@ -72,8 +73,10 @@ def user_activity(feed_activity: DataFrame, message_activity: DataFrame,
     return out.select("user_id", *DIMENSIONS, *MEASURES)
 
 
-def dimension_slices(activity: DataFrame, stamp, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """The four measures summed per value of each dimension, in long format.
+def dimension_slices(activity: DataFrame, stamp: Column, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """The four measures summed per date and value of each dimension, in long format.
+
+    ``stamp`` is the date of a row's slices: a literal, or made from a column of ``activity``.
 
     One pass: every row is expanded into one (variable, value) row per
     dimension and summed per (variable, value); NULL values are left out.
@@ -81,12 +84,12 @@ def dimension_slices(activity: DataFrame, stamp, dims: Sequence[str] = DIMENSION
     """
     pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("variable"),
                                          F.col(d).cast("string").alias("value")) for d in dims]))
-    return (activity.select(pairs.alias("_p"), *MEASURES)
-            .select("_p.variable", "_p.value", *MEASURES)
+    return (activity.select(stamp.cast("date").alias("date"), pairs.alias("_p"), *MEASURES)
+            .select("date", "_p.variable", "_p.value", *MEASURES)
             .where(F.col("value").isNotNull())
-            .groupBy("variable", "value")
+            .groupBy("date", "variable", "value")
             .agg(*[F.sum(m).cast("long").alias(m) for m in MEASURES])
-            .select(F.lit(stamp).cast("date").alias("date"), "variable", "value", *MEASURES))
+            .select("date", "variable", "value", *MEASURES))
 
 
 def attribute_conflicts(feed: DataFrame,
@@ -96,7 +99,6 @@ def attribute_conflicts(feed: DataFrame,
     Reduced to distinct (day, user, attribute set) first, so a user with many
     rows costs one row per set in the second aggregate.
     """
-    from feedpulse.functions.timecols import day_of
     per_set = (feed.groupBy(day_of("time").alias("day"), "user_id", *attributes)
                .agg(F.count(F.lit(1)).alias("_rows")))
     return (per_set.groupBy("day", "user_id")

@@ -17,22 +17,20 @@ def _binned(df: DataFrame, value_col: str, group_col: str, lo: F.Column, width:
 def auto_bin_count(df: DataFrame, value_col: str) -> DataFrame:
     """One row with ``_bins``: the automatic bin count over all non-NULL, non-NaN values.
 
-    The width is the smaller of the Freedman-Diaconis width ``2 IQR n^(-1/3)``
-    and the Sturges width ``(max - min) / (log2 n + 1)``, or Sturges alone when
-    the IQR is 0; the count is ``ceil((max - min) / width)``, and 1 when the
-    width is 0. The quartiles are exact (linear interpolation), from
-    :func:`feedpulse.operators.ranks.describe`.
+    The larger of the Sturges count ``log2 n + 1`` and the Freedman-Diaconis count
+    ``(max - min) n^(1/3) / (2 IQR)``, rounded up; Sturges alone when the IQR is 0, and a
+    single bin when all values are equal. The quartiles are exact (linear interpolation),
+    from :func:`feedpulse.operators.ranks.describe`.
     """
     v = F.col(value_col)
     pooled = df.where(v.isNotNull() & ~F.isnan(v)).select(F.lit(0).alias("_pool"), value_col)
     d = ranks.describe(pooled, value_col, ["_pool"])
-    n = F.col("n").cast("double")
-    ptp = F.col("max") - F.col("min")
-    sturges = ptp / (F.log2(n) + F.lit(1.0))
-    fd = F.lit(2.0) * (F.col("q75") - F.col("q25")) * F.pow(n, F.lit(-1.0 / 3.0))
-    width = F.when(fd > 0, F.least(fd, sturges)).otherwise(sturges)
-    return d.select(F.when(width > 0, F.ceil(ptp / width)).otherwise(F.lit(1)).cast("int")
-                    .alias("_bins"))
+    spread = F.col("max") - F.col("min")
+    # The binary digits of n - 1 give log2 n rounded up without any rounding error.
+    sturges = F.when(F.col("n") > 1, F.length(F.bin(F.col("n") - 1)) + 1).otherwise(1)
+    iqr = F.col("q75") - F.col("q25")
+    fd = F.when(iqr > 0, F.ceil(spread * F.cbrt(F.col("n").cast("double")) / (2.0 * iqr)))
+    return d.select(F.when(spread > 0, F.greatest(sturges, fd)).otherwise(1).cast("int").alias("_bins"))
 
 
 def equal_width_histogram(df: DataFrame, value_col: str, group_col: str,

@@ -1,13 +1,14 @@
-"""High/low CTR segments of one arm's units: profile and cross-tabs."""
+"""High/low CTR segments of experiment units: profile, cross-tabs and moves between two periods."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.labels import ctr_segment
+from feedpulse.functions.labels import ctr_segment, is_like, is_view, ratio
+from feedpulse.functions.timecols import ts_lit
 from feedpulse.sources.stage import materialize
 
 ALL = "All"
@@ -52,3 +53,34 @@ def segment_crosstab(units: DataFrame, attributes: Sequence[str] = ("os", "sourc
     return (grid.join(cells, ["attribute", "segment", "value"], "left")
             .select("attribute", "segment", "value",
                     F.coalesce("n_units", F.lit(0)).cast("long").alias("n_units")))
+
+
+def segment_moves(rows: DataFrame, start, attributes: Sequence[str] = ("os", "source", "country"),
+                  threshold: float = 0.2) -> DataFrame:
+    """How many users of each arm moved between CTR segments from before ``start`` to after it.
+
+    ``rows`` are feed rows of both periods; those before ``start`` count whatever their arm.
+    Segments are ``high_ctr``, ``low_ctr`` and ``no_views``. Users are counted as a whole
+    (variable ``all``) and once under each value of an attribute that their rows since ``start``
+    have. Columns: exp_group, variable, value, segment_before, segment, n_users, mean_views.
+    """
+    since = F.col("time") >= ts_lit(start)
+    arm = F.when(since, F.col("exp_group")).alias("exp_group")
+    counts = (rows.groupBy("user_id", arm, *(F.when(since, F.col(a)).alias(a) for a in attributes))
+              .agg(F.count_if(is_like()).alias("likes"), F.count_if(is_view()).alias("views")))
+    # From here on a user's few rows stay together: both steps below use this one shuffle.
+    periods = (counts.repartition("user_id").groupBy("user_id", "exp_group")
+               .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"),
+                    *(F.collect_set(a).alias(a) for a in attributes))
+               .withColumn("segment", F.when(F.col("views") == 0, F.lit("no_views"))
+                           .otherwise(ctr_segment(ratio(F.col("likes"), F.col("views")), threshold))))
+    before = F.max(F.when(F.col("exp_group").isNull(), F.col("segment"))).over(Window.partitionBy("user_id"))
+    units = periods.withColumn("segment_before", F.coalesce(before, F.lit("no_views"))).where("exp_group IS NOT NULL")
+
+    def counted_under(variable: str, values: F.Column) -> F.Column:
+        return F.transform(values, lambda value: F.struct(F.lit(variable).alias("variable"), value.alias("value")))
+
+    groups = F.concat(counted_under("all", F.array(F.lit("all"))), *(counted_under(a, F.col(a)) for a in attributes))
+    return (units.select("exp_group", "segment_before", "segment", "views", F.inline(groups))
+            .groupBy("exp_group", "variable", "value", "segment_before", "segment")
+            .agg(F.count(F.lit(1)).alias("n_users"), F.avg("views").alias("mean_views")))

@@ -7,6 +7,7 @@ AS_OF = dt.date(2024, 5, 6)           # report run date; "yesterday" is the day
 DAY = dt.date(2024, 5, 5)             # data day of single-day queries
 NOW = dt.datetime(2024, 4, 25, 14, 50)  # monitor clock
 REPORT_DAYS = 14                      # trailing window of the daily reports
+RUN_TIME = dt.time(23)                # when the daily run for the day before starts
 SHOWN_DAYS = 7                        # days shown in the weekly report
 TOP_FILE_K = 20                       # posts in the daily top-posts file
 TOP_TEXT_K = 3                        # posts named in the report message

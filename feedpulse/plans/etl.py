@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.timecols import as_date, day_of
-from feedpulse.operators import activity
+from feedpulse.operators import activity, lateness
 from feedpulse.plans import defaults as D
 from feedpulse.sources import sinks
-from feedpulse.sources.logs import read_feed, read_messages, where_days
+from feedpulse.sources.logs import read_feed, read_messages, where_days, where_ranges
+from feedpulse.sources.stage import materialize
 
 log = logging.getLogger("feedpulse.etl")
 
@@ -109,7 +110,7 @@ FROM fa FULL JOIN ma ON fa.user_id = ma.user_id
 
 def slices_for_day(spark: SparkSession, data_dir: str, day, stamp) -> DataFrame:
     """Slice rows of data day ``day``, stamped with ``stamp``."""
-    return activity.dimension_slices(_activity(spark, data_dir, day, "inner"), as_date(stamp))
+    return activity.dimension_slices(_activity(spark, data_dir, day, "inner"), F.lit(as_date(stamp)))
 
 
 def dimension_slices(spark: SparkSession, data_dir: str, day=D.DAY) -> DataFrame:
@@ -188,38 +189,66 @@ GROUP BY 1, 2, 3
 """
 
 
+def slices_by_run_date(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Slices of every data day in the logs, each stamped with the day after it, when its run is due.
+
+    All days are computed in one plan: the day joins the grouping keys.
+    """
+    feed_activity = activity.user_feed_activity(feed.withColumn("day", day_of("time")), ["day"])
+    message_activity = activity.user_message_activity(messages.withColumn("day", day_of("time")), ["day"])
+    return activity.dimension_slices(feed_activity.join(message_activity, ["day", "user_id"]), F.date_add("day", 1))
+
+
 def slice_etl_backfill_job(spark: SparkSession, data_dir: str, first=D.BACKFILL[0],
                            last=D.BACKFILL[1], out_dir: str | None = None) -> DataFrame:
     """Rebuild the slice table for every data day in [first, last], one partition per run date.
 
-    All days are computed in one plan (the day joins the grouping keys) and
-    written with dynamic partition overwrite, so a rerun or a resume replaces
-    partitions and never duplicates rows.
+    The partitions are written with dynamic overwrite, so a rerun or a resume replaces
+    them and never duplicates rows.
     """
     first, last = as_date(first), as_date(last)
-    feed = where_days(read_feed(spark, data_dir), first, last)
-    messages = where_days(read_messages(spark, data_dir), first, last)
-    fa = (feed.withColumn("day", day_of("time"))
-          .groupBy("day", "user_id", F.when(F.col("gender") == 0, "male").otherwise("female").alias("gender"),
-                   F.when(F.col("age") < 25, "25-").when(F.col("age") < 35, "25-35").otherwise("35+").alias("age"),
-                   "os")
-          .agg(F.count_if(F.col("action") == "view").alias("views"),
-               F.count_if(F.col("action") == "like").alias("likes")))
-    ma = (activity.message_accounts(messages.select(day_of("time").alias("day"), "user_id", "receiver_id"))
-          .groupBy("day", F.col("account").alias("user_id"))
-          .agg(F.sum("sent").cast("long").alias("messages_sent"),
-               F.sum("received").cast("long").alias("messages_received")))
-    both = fa.join(ma, ["day", "user_id"])
-    pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("variable"), F.col(d).alias("value"))
-                                for d in activity.DIMENSIONS]))
-    slices = (both.select("day", pairs.alias("_p"), *activity.MEASURES)
-              .select("day", "_p.variable", "_p.value", *activity.MEASURES)
-              .where(F.col("value").isNotNull())
-              .groupBy("day", "variable", "value")
-              .agg(*[F.sum(m).cast("long").alias(m) for m in activity.MEASURES])
-              .withColumn("date", F.date_add("day", 1)).drop("day"))
+    slices = slices_by_run_date(where_days(read_feed(spark, data_dir), first, last),
+                                where_days(read_messages(spark, data_dir), first, last))
     root = sinks.output_dir(spark, out_dir)
     lo, hi = first + dt.timedelta(days=1), last + dt.timedelta(days=1)
     table = sinks.load_slices(spark, slices, root, dates=[lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)])
     return (spark.table(table).where(F.col("date").between(F.lit(lo), F.lit(hi)))
             .select(*SLICE_COLUMNS))
+
+
+def late_data_repair_job(spark: SparkSession, data_dir: str, run_time: dt.time = D.RUN_TIME,
+                         out_dir: str | None = None) -> DataFrame:
+    """How late rows change each day's figures, and a reload of the slice table for those days.
+
+    A day's run sees what has arrived by ``run_time`` on the next day. Each log is compared
+    with what its runs saw in one pass: per day and metric, the late rows, the reported value
+    and the final one, for days on which the log has late rows. The slice partitions of those
+    days are then rebuilt from all their rows; other partitions are not touched.
+    """
+    changes = materialize(lateness.feed_changes(read_feed(spark, data_dir), run_time).unionByName(
+        lateness.message_changes(read_messages(spark, data_dir), run_time)))
+    # One row per day in the logs at most.
+    days = sorted(row["day"] for row in changes.select("day").distinct().collect())
+    if days:
+        ranges = [(day, day + dt.timedelta(days=1)) for day in days]
+        slices = slices_by_run_date(where_ranges(read_feed(spark, data_dir), ranges),
+                                    where_ranges(read_messages(spark, data_dir), ranges))
+        sinks.load_slices(spark, slices, sinks.output_dir(spark, out_dir), dates=[end for _, end in ranges])
+    return changes
+
+
+LATE_DATA_REPAIR_SQL = """
+WITH f AS (SELECT *, CAST(time AS DATE) AS day, arrived_at >= CAST(time AS DATE) + INTERVAL 47 HOURS AS late FROM feed_actions),
+m AS (SELECT *, CAST(time AS DATE) AS day, arrived_at >= CAST(time AS DATE) + INTERVAL 47 HOURS AS late FROM message_actions)
+SELECT day, 'n_users' AS metric, count_if(late)::BIGINT AS late_rows,
+       count(DISTINCT user_id) FILTER (NOT late) AS reported, count(DISTINCT user_id) AS final
+FROM f GROUP BY 1 HAVING count_if(late) > 0
+UNION ALL SELECT day, 'n_views', count_if(late)::BIGINT, count_if(action = 'view' AND NOT late)::BIGINT,
+                 count_if(action = 'view')::BIGINT FROM f GROUP BY 1 HAVING count_if(late) > 0
+UNION ALL SELECT day, 'n_likes', count_if(late)::BIGINT, count_if(action = 'like' AND NOT late)::BIGINT,
+                 count_if(action = 'like')::BIGINT FROM f GROUP BY 1 HAVING count_if(late) > 0
+UNION ALL SELECT day, 'n_messages', count_if(late)::BIGINT, count_if(NOT late)::BIGINT, count(*)
+          FROM m GROUP BY 1 HAVING count_if(late) > 0
+UNION ALL SELECT day, 'n_senders', count_if(late)::BIGINT, count(DISTINCT user_id) FILTER (NOT late), count(DISTINCT user_id)
+          FROM m GROUP BY 1 HAVING count_if(late) > 0
+"""

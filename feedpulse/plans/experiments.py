@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.functions.timecols import ts_lit
 from feedpulse.operators import experiments as X
 from feedpulse.operators import histogram, ranks, segments, significance
 from feedpulse.plans import defaults as D
-from feedpulse.sources.logs import read_experiments, read_feed
+from feedpulse.sources.logs import read_experiments, read_feed, where_days
 from feedpulse.sources.stage import materialize
 
 ARM = X.ARM
@@ -428,3 +429,77 @@ def smoothed_ctr_summary(spark: SparkSession, data_dir: str, exp_id: int = D.AB_
 
 
 SMOOTHED_CTR_SUMMARY_SQL = _DESCRIBE_SQL.format(v="smoothed_ctr", counted="*", units=SMOOTHED_CTR_SQL)
+
+
+def smoothed_ctr_histogram(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMENT,
+                           alpha: float = D.SMOOTHING_ALPHA) -> DataFrame:
+    """Histogram of smoothed user CTR per arm, with an automatic number of bins shared by both arms.
+
+    Beside the histogram of the raw CTR it shows what smoothing does to the distributions. An
+    arm without any view has nothing to smooth toward and is left out.
+    """
+    exp = load_experiment(spark, data_dir, exp_id)
+    smoothed = X.smoothed_ctr(experiment_units(spark, data_dir, exp), alpha).where("smoothed_ctr IS NOT NULL")
+    return histogram.equal_width_histogram(smoothed, "smoothed_ctr", ARM, "auto")
+
+
+SMOOTHED_CTR_HISTOGRAM_SQL = f"""
+WITH u AS (SELECT exp_group, smoothed_ctr AS x FROM ({SMOOTHED_CTR_SQL}) WHERE smoothed_ctr IS NOT NULL),
+b AS (
+  SELECT min(x) AS lo, max(x) AS hi, count(*) AS n,
+         quantile_cont(x, 0.75) - quantile_cont(x, 0.25) AS iqr FROM u
+), e AS (
+  SELECT lo, hi, CASE WHEN hi = lo THEN 1
+                      ELSE ceil(greatest(log2(n) + 1, (hi - lo) * cbrt(n) / (2 * NULLIF(iqr, 0)))) END::INTEGER AS nb
+  FROM b WHERE n > 0
+), grid AS (
+  SELECT exp_group, i::INTEGER AS bin, lo + i * (hi - lo) / nb AS lo,
+         CASE WHEN i = nb - 1 THEN hi ELSE lo + (i + 1) * (hi - lo) / nb END AS hi
+  FROM (SELECT DISTINCT exp_group FROM u), e, range(0, (SELECT nb FROM e)) r(i)
+), c AS (
+  SELECT exp_group, CASE WHEN hi = lo THEN 0 ELSE least(floor((x - lo) / ((hi - lo) / nb)), nb - 1) END AS bin, count(*) AS n
+  FROM u, e GROUP BY 1, 2
+)
+SELECT g.exp_group, g.bin, g.lo, g.hi, coalesce(c.n, 0) AS n
+FROM grid g LEFT JOIN c ON c.exp_group = g.exp_group AND c.bin = g.bin
+"""
+
+
+def treatment_response_job(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMENT,
+                           threshold: float = D.SEGMENT_THRESHOLD) -> DataFrame:
+    """Whom an experiment helped or hurt: its users' moves between low and high CTR.
+
+    Each arm's users are counted by their CTR segment in the period before the experiment, as
+    long as the experiment itself, and in the experiment; in all and per os, source and country.
+    Comparing the arms' moves shows which users the treatment changed.
+    """
+    exp = load_experiment(spark, data_dir, exp_id)
+    before = exp.start_date - (exp.end_date - exp.start_date) - dt.timedelta(days=1)
+    rows = where_days(read_feed(spark, data_dir), before, exp.end_date)
+    rows = rows.where((F.col("time") < ts_lit(exp.start_date)) | F.col(ARM).isin(exp.arms))
+    return segments.segment_moves(rows, exp.start_date, threshold=threshold)
+
+
+TREATMENT_RESPONSE_SQL = """
+WITH e AS (SELECT * FROM experiments WHERE exp_id = 5102),
+rows AS (
+  SELECT f.*, CAST(time AS DATE) >= e.start_date AS during FROM feed_actions f, e
+  WHERE CAST(time AS DATE) BETWEEN e.start_date - (e.end_date - e.start_date + 1)::INTEGER AND e.end_date
+    AND (CAST(time AS DATE) < e.start_date OR exp_group IN (e.control_group, e.treatment_group))
+), segments AS (
+  SELECT user_id, during, CASE WHEN during THEN exp_group END AS arm, count_if(action = 'view') AS views,
+         CASE WHEN count_if(action = 'view') = 0 THEN 'no_views'
+              WHEN count_if(action = 'like') / count_if(action = 'view') > 0.2 THEN 'high_ctr' ELSE 'low_ctr' END AS segment
+  FROM rows GROUP BY ALL
+), units AS (
+  SELECT d.user_id, d.arm, d.views, d.segment, coalesce(b.segment, 'no_views') AS segment_before
+  FROM segments d LEFT JOIN segments b ON b.user_id = d.user_id AND NOT b.during WHERE d.during
+), named AS (
+  SELECT DISTINCT user_id, exp_group AS arm, 'all' AS variable, 'all' AS value FROM rows WHERE during
+  UNION SELECT user_id, exp_group, 'os', os FROM rows WHERE during AND os IS NOT NULL
+  UNION SELECT user_id, exp_group, 'source', source FROM rows WHERE during AND source IS NOT NULL
+  UNION SELECT user_id, exp_group, 'country', country FROM rows WHERE during AND country IS NOT NULL
+)
+SELECT arm AS exp_group, variable, value, segment_before, segment, count(*) AS n_users, avg(views) AS mean_views
+FROM units JOIN named USING (user_id, arm) GROUP BY ALL
+"""

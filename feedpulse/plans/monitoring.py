@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.timecols import as_datetime, clock_label, last_completed_slot
-from feedpulse.operators import slots
+from feedpulse.operators import breakdown, slots
 from feedpulse.plans import defaults as D
 from feedpulse.sources import sinks
 from feedpulse.sources.stage import materialize
@@ -278,3 +278,44 @@ SELECT g.slot_start, t.table_name, strftime(g.slot_start, '%H:%M') AS hm
 FROM g CROSS JOIN (VALUES ('feed_actions'), ('message_actions')) t(table_name)
 WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.table_name = t.table_name AND o.slot_start = g.slot_start)
 """
+
+
+BREAKDOWN_VARIABLES = ("country", "os", "source")
+
+
+def alert_breakdown_job(spark: SparkSession, data_dir: str, now=D.NOW, n_days: int = D.MONITOR_DAYS) -> DataFrame:
+    """Where a feed alert comes from: the last completed slot's change split by country, os and source.
+
+    Each value's users, views and likes are compared with their mean over the same clock slot on
+    the earlier days, and the difference is given as a share of the metric's whole change.
+    """
+    now = as_datetime(now)
+    current = last_completed_slot(now)
+    feed = where_ranges(read_feed(spark, data_dir), slots.same_slot_ranges(current, now, n_days))
+    return breakdown.slot_change_shares(feed, current, BREAKDOWN_VARIABLES)
+
+
+ALERT_BREAKDOWN_SQL = """
+WITH f AS (
+  SELECT *, time_bucket(INTERVAL 15 MINUTE, time) AS slot FROM feed_actions
+  WHERE CAST(time AS TIME) >= TIME '14:30' AND CAST(time AS TIME) < TIME '14:45'
+    AND CAST(time AS DATE) BETWEEN DATE '2024-04-06' AND DATE '2024-04-25'
+), long AS (
+  SELECT slot, user_id, action, 'country' AS variable, country AS value FROM f
+  UNION ALL SELECT slot, user_id, action, 'os', os FROM f
+  UNION ALL SELECT slot, user_id, action, 'source', source FROM f
+  UNION ALL SELECT slot, user_id, action, 'all', NULL FROM f
+), per_slot AS (
+  SELECT slot, variable, value, 'n_users' AS metric, count(DISTINCT user_id) AS n FROM long GROUP BY ALL
+  UNION ALL SELECT slot, variable, value, 'n_views', count_if(action = 'view') FROM long GROUP BY ALL
+  UNION ALL SELECT slot, variable, value, 'n_likes', count_if(action = 'like') FROM long GROUP BY ALL
+), base AS (SELECT count(DISTINCT slot) AS slots FROM f WHERE slot < TIMESTAMP '2024-04-25 14:30:00'),
+sums AS (
+  SELECT metric, variable, value, coalesce(sum(n) FILTER (slot = TIMESTAMP '2024-04-25 14:30:00'), 0)::BIGINT AS current,
+         coalesce(sum(n) FILTER (slot < TIMESTAMP '2024-04-25 14:30:00'), 0) AS before
+  FROM per_slot GROUP BY ALL
+), changes AS (SELECT *, before / NULLIF(slots, 0) AS mean, current - before / NULLIF(slots, 0) AS change FROM sums, base)
+SELECT c.metric, c.variable, c.value, c.current, c.mean, c.change,
+       CASE WHEN abs(a.change) > 1e-9 THEN c.change / a.change END AS share
+FROM changes c JOIN changes a ON a.metric = c.metric AND a.variable = 'all' WHERE c.variable <> 'all'
+"""

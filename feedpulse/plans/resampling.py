@@ -15,12 +15,13 @@ from feedpulse.plans.experiments import (ARM, SEGMENT_ATTRIBUTES, Experiment, co
                                          experiment_units, load_experiment, method_metrics)
 from feedpulse.sources import sinks
 from feedpulse.sources.stage import materialize
-from feedpulse.sources.logs import read_experiments, read_feed, where_days
+from feedpulse.sources.logs import read_experiments, read_feed, read_messages, where_days
 
 log = logging.getLogger("feedpulse.experiments")
 
 # Largest (experiment, arm, day) table broadcast to the feed in the registry scoreboard.
 MAX_BROADCAST_ARM_DAYS = 1_000_000
+GUARD_METRICS = ["views", "messages_sent"]
 
 
 def _spread(spark: SparkSession) -> int:
@@ -74,6 +75,18 @@ def bootstrap_ctr_histogram(spark: SparkSession, data_dir: str, exp_id: int = D.
     return histogram.equal_width_histogram(reps, "ctr", ARM, bins)
 
 
+def bootstrap_difference_histogram(spark: SparkSession, data_dir: str, exp_id: int = D.AB_EXPERIMENT,
+                                   replicates: int = D.BOOTSTRAP_REPLICATES, bins: int = 50,
+                                   seed: int = D.SEED) -> DataFrame:
+    """Histogram of the bootstrap's treatment-minus-control CTR, to see whether it clears zero.
+
+    Replicates in which an arm has no weighted views have no difference and are left out.
+    """
+    exp, reps = _bootstrap(spark, data_dir, exp_id, replicates, seed)
+    diffs = materialize(resampling.replicate_differences(reps, exp.treatment, exp.control))
+    return histogram.equal_width_histogram(diffs.withColumn("_all", F.lit(0)), "diff", "_all", bins).drop("_all")
+
+
 # ------------------------------------------------------------------ A/A resampling
 
 def aa_samples(units: DataFrame, alpha: float = D.SMOOTHING_ALPHA) -> DataFrame:
@@ -199,36 +212,44 @@ def linearization_job(spark: SparkSession, data_dir: str,
 
 # ------------------------------------------------------------------ registry scoreboard
 
-def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoreboard of every registered experiment, in one pass over the feed.
+def _registry_period(spark: SparkSession, data_dir: str, log: DataFrame) -> DataFrame:
+    """The rows of ``log`` from the first to the last day of any registered experiment."""
+    period = read_experiments(spark, data_dir).agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
+    return log if period["lo"] is None else where_days(log, period["lo"], period["hi"])
+
+
+def _registry_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes and views of every registered experiment's users, in one pass over the feed.
 
-    Each registry row is expanded to one row per (arm, day) of its period;
-    each user's daily counts join it on (exp_group, day), so overlapping experiments
-    share the scan and every statistic is grouped by exp_id.
+    Each registry row is expanded to one row per (arm, day) of its period; each user's daily
+    counts join it on (exp_group, day), so overlapping experiments share the scan. A user
+    seen in both arms has a row in each. Columns: exp_id, role, user_id, start_date, end_date,
+    likes, views.
     """
     registry = read_experiments(spark, data_dir)
-    bounds = registry.agg(
-        F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
-        F.sum(F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0)) * 2).alias("arm_days")).first()
     arm_days = (registry
-                .select("exp_id", F.explode(F.array(
+                .select("exp_id", "start_date", "end_date", F.explode(F.array(
                     F.struct(F.lit("control").alias("role"), F.col("control_group").alias("arm")),
                     F.struct(F.lit("treatment").alias("role"), F.col("treatment_group").alias("arm"))))
                         .alias("a"), F.explode(F.sequence("start_date", "end_date")).alias("day"))
-                .select("exp_id", "a.role", F.col("a.arm").alias(ARM), "day"))
-    feed = read_feed(spark, data_dir)
-    if bounds["lo"] is not None:
-        feed = where_days(feed, bounds["lo"], bounds["hi"])
+                .select("exp_id", "start_date", "end_date", "a.role", F.col("a.arm").alias(ARM), "day"))
     # One row per experiment, arm and day: broadcast when the measured count is small,
     # else both sides are shuffled on (exp_group, day).
-    small = (bounds["arm_days"] or 0) <= MAX_BROADCAST_ARM_DAYS
-    arm_days = F.broadcast(arm_days) if small else arm_days.hint("shuffle_hash")
-    daily = (feed.groupBy("user_id", ARM, F.to_date("time").alias("day"))
+    n_arm_days = registry.agg(F.sum(F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0)) * 2)).first()[0] or 0
+    arm_days = F.broadcast(arm_days) if n_arm_days <= MAX_BROADCAST_ARM_DAYS else arm_days.hint("shuffle_hash")
+    daily = (_registry_period(spark, data_dir, read_feed(spark, data_dir))
+             .groupBy("user_id", ARM, F.to_date("time").alias("day"))
              .agg(F.count_if(F.col("action") == "like").alias("likes"),
                   F.count_if(F.col("action") == "view").alias("views")))
-    units = (daily.join(arm_days, [ARM, "day"]).groupBy("exp_id", "role", "user_id")
-             .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-             .withColumn("ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double"))))
+    return (daily.join(arm_days, [ARM, "day"]).groupBy("exp_id", "role", "user_id", "start_date", "end_date")
+            .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views")))
+
+
+def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scoreboard of every registered experiment, in one pass over the feed."""
+    registry = read_experiments(spark, data_dir)
+    units = _registry_units(spark, data_dir).withColumn(
+        "ctr", F.try_divide(F.col("likes").cast("double"), F.col("views").cast("double")))
     units = materialize(units)
     sizes = (units.groupBy("exp_id")
              .agg(F.count_if(F.col("role") == "control").alias("n_control"),
@@ -249,3 +270,55 @@ def experiment_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("n_control", F.lit(0)).cast("long").alias("n_control"),
                     F.coalesce("n_treatment", F.lit(0)).cast("long").alias("n_treatment"),
                     "ctr_control", "ctr_treatment", "welch_t", "welch_p", "mw_u", "mw_p"))
+
+
+def experiment_guardrail_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guard metrics of every registered experiment: views and messages sent per user.
+
+    A treatment that lifts CTR may still drive users away. Each arm's users are everyone with a
+    feed row in it during the experiment; those who sent no message count as 0. One row per
+    experiment and metric, with a Welch t-test of treatment minus control. Each log is read once.
+    """
+    units = _registry_units(spark, data_dir)
+    sent = (_registry_period(spark, data_dir, read_messages(spark, data_dir))
+            .groupBy("user_id", F.to_date("time").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    # Both sides have a user's days at most, so no account is heavy here.
+    during = (units["user_id"] == sent["user_id"]) & sent["day"].between(F.col("start_date"), F.col("end_date"))
+    per_user = (units.join(sent, during, "left").groupBy("exp_id", "role", units["user_id"])
+                .agg(F.first("views").alias("views"), F.coalesce(F.sum("n"), F.lit(0)).alias("messages_sent")))
+    long = per_user.unpivot(["exp_id", "role"], GUARD_METRICS, "metric", "value")
+    tested = significance.welch_ttest(long, "value", "role", "treatment", "control", by=["exp_id", "metric"])
+    rows = read_experiments(spark, data_dir).select("exp_id", F.explode(F.array(*map(F.lit, GUARD_METRICS))).alias("metric"))
+    return rows.join(tested, ["exp_id", "metric"], "left").select(
+        "exp_id", "metric", *(F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_control", "n_treatment")),
+        "mean_control", "mean_treatment", (F.try_divide("mean_treatment", "mean_control") - 1).alias("diff"), "t", "p_value")
+
+
+#: Means and t of every guard metric; the p-value is not stated in SQL.
+EXPERIMENT_GUARDRAIL_SQL = """
+WITH sides AS (
+  SELECT exp_id, start_date, end_date, 'control' AS role, control_group AS arm FROM experiments
+  UNION ALL SELECT exp_id, start_date, end_date, 'treatment', treatment_group FROM experiments
+), viewed AS (
+  SELECT exp_id, role, user_id, start_date, end_date, count_if(action = 'view') AS views
+  FROM feed_actions f JOIN sides s ON f.exp_group = s.arm AND CAST(f.time AS DATE) BETWEEN start_date AND end_date
+  GROUP BY ALL
+), users AS (
+  SELECT exp_id, role, v.user_id, views, count(m.user_id) AS messages_sent
+  FROM viewed v LEFT JOIN message_actions m ON m.user_id = v.user_id AND CAST(m.time AS DATE) BETWEEN start_date AND end_date
+  GROUP BY ALL
+), long AS (
+  SELECT exp_id, role, 'views' AS metric, views AS value FROM users
+  UNION ALL SELECT exp_id, role, 'messages_sent', messages_sent FROM users
+), stats AS (
+  SELECT exp_id, metric, count(*) FILTER (role = 'control') AS nc, count(*) FILTER (role = 'treatment') AS nt,
+         avg(value) FILTER (role = 'control') AS mc, avg(value) FILTER (role = 'treatment') AS mt,
+         var_samp(value) FILTER (role = 'control') / count(*) FILTER (role = 'control')
+         + var_samp(value) FILTER (role = 'treatment') / count(*) FILTER (role = 'treatment') AS spread
+  FROM long GROUP BY ALL
+)
+SELECT e.exp_id, m.metric, coalesce(nc, 0) AS n_control, coalesce(nt, 0) AS n_treatment, mc AS mean_control,
+       mt AS mean_treatment, mt / NULLIF(mc, 0) - 1 AS diff, (mt - mc) / sqrt(NULLIF(spread, 0)) AS t
+FROM experiments e CROSS JOIN (VALUES ('views'), ('messages_sent')) m(metric)
+LEFT JOIN stats s ON s.exp_id = e.exp_id AND s.metric = m.metric
+"""

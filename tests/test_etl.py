@@ -1,6 +1,7 @@
 """Daily ETL: oracles, laws of the slice table, join modes and idempotent loads."""
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ ORACLES = {
     "user_attribute_conflicts": (etl.user_attribute_conflicts, etl.USER_ATTRIBUTE_CONFLICTS_SQL),
     "daily_slice_etl_job": (etl.daily_slice_etl_job, etl.DAILY_SLICE_ETL_JOB_SQL),
     "slice_etl_backfill_job": (etl.slice_etl_backfill_job, etl.SLICE_ETL_BACKFILL_JOB_SQL),
+    "late_data_repair_job": (etl.late_data_repair_job, etl.LATE_DATA_REPAIR_SQL),
     "ingest_events_job": (ingest.ingest_events_job, ingest.INGEST_EVENTS_JOB_SQL),
 }
 
@@ -134,3 +136,29 @@ def test_ingested_folder_serves_every_reader_with_day_pruning(spark, out_dir):
     assert "PartitionFilters: [isnotnull(day" in plan
     assert resolve_table(spark, clean, "feed_actions") == (f"{clean}/feed_actions.parquet/status=valid", True)
     assert resolve_table(spark, raw, "feed_actions") == (f"{raw}/feed_actions.parquet", False)
+
+
+def slice_files(root) -> dict[str, set]:
+    """Files of each partition of the slice table."""
+    return {folder.name: {f.name for f in folder.glob("*.parquet")} for folder in pathlib.Path(root, "slices").glob("date=*")}
+
+
+def test_repair_reloads_only_days_with_late_rows(spark, scratch, out_dir):
+    # Made-up logs: the run for 4 May, on 5 May at 23:00, misses user 3; 3 May is complete.
+    feed = [feed_row(u, 1, "view", f"2024-05-0{d} 08:00:00") for d in (3, 4) for u in (1, 2)]
+    messages = [message_row(u, 9, f"2024-05-0{d} 08:30:00") for d in (3, 4) for u in (1, 2, 3)]
+    late = [feed_row(3, 1, "view", "2024-05-04 08:00:00", os="iOS", arrived_at="2024-05-05 23:00:00"),
+            feed_row(1, 1, "like", "2024-05-04 09:00:00", arrived_at="2024-05-05 22:59:59")]
+    first = write_tables(spark, scratch, feed, messages)
+    etl.slice_etl_backfill_job(spark, first, "2024-05-03", "2024-05-04", out_dir=out_dir)
+    before = slice_files(out_dir)
+    repaired = write_tables(spark, scratch, feed + late, messages)
+    day = dt.date(2024, 5, 4)
+    for _ in range(2):
+        changes = etl.late_data_repair_job(spark, repaired, out_dir=out_dir).collect()
+        assert sorted(map(tuple, changes)) == [(day, "n_likes", 1, 1, 1), (day, "n_users", 1, 2, 3), (day, "n_views", 1, 2, 3)]
+        after = slice_files(out_dir)
+        assert after["date=2024-05-04"] == before["date=2024-05-04"] and after["date=2024-05-05"] != before["date=2024-05-05"]
+        views = spark.read.parquet(f"{out_dir}/slices").where("date = DATE '2024-05-05' AND variable = 'os'").collect()
+        assert {r.value: r.views for r in views} == {"Android": 2, "iOS": 1}
+    assert etl.late_data_repair_job(spark, repaired, dt.time(23, 30), out_dir=out_dir).count() == 0

@@ -18,7 +18,8 @@ ORACLES = {name: (getattr(E, name), getattr(E, name.upper() + "_SQL")) for name
     "active_users", "user_ctr", "user_ctr_attributes", "ctr_summary_by_arm", "boundary_ctr_counts",
     "arm_global_ctr", "smoothed_ctr", "linearized_likes", "hash_buckets", "bucket_ctr",
     "prob_superiority", "segment_profile", "segment_crosstab", "smoothed_ctr_summary",
-    "ctr_histogram", "linearized_likes_histogram"]}
+    "ctr_histogram", "linearized_likes_histogram", "smoothed_ctr_histogram"]}
+ORACLES["treatment_response_job"] = (E.treatment_response_job, E.TREATMENT_RESPONSE_SQL)
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -188,3 +189,28 @@ def test_ctr_histogram_auto_against_the_rule(spark, dataset):
         want = np.histogram([c for a, c in units if a == arm], bins=edges)[0]
         assert [got[(arm, b)].n for b in range(len(edges) - 1)] == list(want)
         assert got[(arm, 0)].lo == pytest.approx(edges[0]) and got[(arm, len(edges) - 2)].hi == pytest.approx(edges[-1])
+
+
+def test_treatment_response_follows_users_from_the_period_before(spark, scratch):
+    # Made-up users of arm 1: user 1 moves from high (seen in arm 4) to low CTR and changes os, user 2 is new
+    # and only likes; user 3 of arm 2 was without views. The day before the earlier period does not count.
+    feed = [*[feed_row(1, 5, a, "2024-04-15 10:00:00", exp_group=4) for a in ("view", "like")],
+            feed_row(1, 5, "view", "2024-04-22 00:00:00", os="Android"), feed_row(1, 5, "view", "2024-04-28 23:59:59", os="iOS"),
+            feed_row(2, 5, "like", "2024-04-23 10:00:00", os=None),
+            feed_row(3, 5, "like", "2024-04-21 10:00:00", exp_group=2), feed_row(3, 5, "view", "2024-04-14 10:00:00", exp_group=2),
+            feed_row(3, 5, "view", "2024-04-22 10:00:00", exp_group=2), feed_row(3, 5, "view", "2024-04-22 10:00:00", exp_group=3)]
+    d = write_tables(spark, scratch, feed, experiments=[experiment_row()])
+    rows = {tuple(r)[:5]: (r.n_users, r.mean_views) for r in E.treatment_response_job(spark, d, 9001).collect()}
+    assert {k: v for k, v in rows.items() if k[1] in ("all", "os")} == {
+        (1, "all", "all", "high_ctr", "low_ctr"): (1, 2.0), (1, "all", "all", "no_views", "no_views"): (1, 0.0),
+        (1, "os", "Android", "high_ctr", "low_ctr"): (1, 2.0), (1, "os", "iOS", "high_ctr", "low_ctr"): (1, 2.0),
+        (2, "all", "all", "no_views", "low_ctr"): (1, 1.0), (2, "os", "Android", "no_views", "low_ctr"): (1, 1.0)}
+
+
+@pytest.mark.parametrize("n, bins", [(2, 2), (3, 3), (64, 7), (65, 8)])
+def test_automatic_bins_without_spread_in_the_middle(spark, n, bins):
+    # One outlier leaves the quartiles equal once there are many values, so only the count decides.
+    values = [(1, 0.0)] * (n - 1) + [(1, 0.7)]
+    df = spark.createDataFrame(values, "exp_group int, x double")
+    want = bins if n > 4 else max(bins, int(np.ceil(0.7 * n ** (1 / 3) / (2 * np.subtract(*np.percentile([v for _, v in values], [75, 25]))))))
+    assert histogram.auto_bin_count(df, "x").first()[0] == want

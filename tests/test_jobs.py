@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from feedpulse import jobs
 from feedpulse.plans import experiments, ingest, monitoring, reports, resampling
 from feedpulse.sources.logs import SchemaMismatch
-from tests.conftest import data_dir, norm_rows
+from tests.conftest import data_dir, duck, norm_rows
 from tests.tables import experiment_row, feed_row, message_row, write_tables
 
 
@@ -106,3 +107,42 @@ def test_scheduled_jobs_report_the_day_before_they_run(spark, scratch, out_dir):
     assert jobs.run(spark, "messenger-report", d, later, out_dir).count() == 0
     assert {r.date for r in jobs.run(spark, "daily-slices", d, out_dir=out_dir).collect()} == {now.date()}
     assert jobs.run(spark, "slot-alerts", d, out_dir=out_dir).count() == 6
+
+
+def t_tail(t: float, dof: float) -> float:
+    """Two-sided tail of Student's t by adding up its density."""
+    log_scale = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - math.log(dof * math.pi) / 2
+    x = np.linspace(0, abs(t), 200_001)
+    return 1 - 2 * np.trapezoid(np.exp(log_scale - (dof + 1) / 2 * np.log1p(x * x / dof)), x)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_guardrails_match_their_sql(spark, dataset):
+    found = resampling.experiment_guardrail_job(spark, data_dir(dataset))
+    want = duck(dataset).execute(resampling.EXPERIMENT_GUARDRAIL_SQL).fetchall()
+    assert norm_rows(found.drop("p_value").collect()) == norm_rows(want)
+
+
+def test_guardrails_count_silent_users_and_empty_arms(spark, scratch):
+    # Made-up experiment: control users 1 and 2, treatment users 2 and 3; only user 1 writes, once outside the period.
+    views = {(1, 1): 3, (2, 1): 1, (2, 2): 6, (3, 2): 5}
+    feed = [feed_row(u, 5, "view", "2024-04-22 10:00:00", exp_group=arm) for (u, arm), n in views.items() for _ in range(n)]
+    sent = [message_row(1, 2, f"2024-04-{day} 10:00:00") for day in (21, 22, 28)]
+    d = write_tables(spark, scratch, feed, sent, [experiment_row(), experiment_row(9002, control=7, treatment=2), experiment_row(9003, control=7, treatment=8)])
+    rows = {(r.exp_id, r.metric): tuple(r)[2:] for r in resampling.experiment_guardrail_job(spark, d).collect()}
+    n_c, n_t, mean_c, mean_t, diff, t, p = rows[9001, "views"]
+    assert (n_c, n_t, mean_c, mean_t, diff) == (2, 2, 2.0, 5.5, 1.75)
+    # Variances 2 and 0.5 of two users each.
+    assert math.isclose(t, 3.5 / math.sqrt(1.25)) and math.isclose(p, t_tail(t, 1.25 ** 2 / (1 + 1 / 16)), abs_tol=1e-6)
+    assert rows[9001, "messages_sent"][:5] == (2, 2, 1.0, 0.0, -1.0)
+    assert rows[9002, "views"] == (0, 2, None, 5.5, None, None, None)
+    assert rows[9003, "messages_sent"] == (0, 0, None, None, None, None, None) and len(rows) == 6
+
+
+def test_difference_histogram_counts_the_bootstrap_differences(spark):
+    d = data_dir("sf0.001")
+    ctr = {(r.exp_group, r.replicate): r.ctr for r in resampling.poisson_bootstrap(spark, d, replicates=400).collect()}
+    counts, edges = np.histogram([ctr[2, r] - ctr[1, r] for r in range(1, 401)], 50)
+    found = [sorted(map(tuple, resampling.bootstrap_difference_histogram(spark, d, replicates=400).collect())) for _ in range(2)]
+    assert found[0] == found[1] and [row[3] for row in found[0]] == counts.tolist()
+    assert np.allclose([row[1] for row in found[0]], edges[:-1]) and np.allclose([row[2] for row in found[0]], edges[1:])

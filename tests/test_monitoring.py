@@ -19,6 +19,7 @@ ORACLES = {
     "empty_slots": (monitoring.empty_slots, monitoring.EMPTY_SLOTS_SQL),
     "slot_alert_job": (monitoring.slot_alert_job, monitoring.SLOT_ALERT_JOB_SQL),
     "slot_alert_chart": (monitoring.slot_alert_chart, monitoring.SLOT_ALERT_CHART_SQL),
+    "alert_breakdown_job": (monitoring.alert_breakdown_job, monitoring.ALERT_BREAKDOWN_SQL),
 }
 
 
@@ -163,3 +164,19 @@ def test_day_pruned_history_at_midnight_matches_the_unpartitioned_table(spark, s
     assert one.count() == 2 and two.count() == 3
     plan = one._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"day#\d+ = 2024-04-24", plan) and not re.search(r"day#\d+[^)]*2024-04-25", plan)
+
+
+def test_breakdown_shares_a_change_among_values(spark, scratch):
+    # Made-up slots at 14:30: two earlier days with rows, and a surge on iOS today. User 1 uses both systems.
+    feed = [feed_row(1, 5, "view", "2024-04-23 14:30:00"), feed_row(2, 5, "view", "2024-04-24 14:44:59"),
+            *[feed_row(u, 5, "view", "2024-04-25 14:31:00", os="iOS") for u in (1, 2, 3, 4)],
+            feed_row(1, 5, "view", "2024-04-25 14:32:00"), feed_row(9, 5, "view", "2024-04-25 14:45:00", os="other")]
+    now = dt.datetime(2024, 4, 25, 14, 50)
+    rows = monitoring.alert_breakdown_job(spark, write_tables(spark, scratch, feed), now).collect()
+    by = {(r.metric, r.variable, r.value): tuple(r)[3:] for r in rows}
+    assert by["n_views", "os", "iOS"] == (4, 0.0, 4.0, 1.0) and by["n_views", "os", "Android"] == (1, 1.0, 0.0, 0.0)
+    assert by["n_users", "os", "iOS"] == (4, 0.0, 4.0, 4 / 3) and by["n_likes", "os", "iOS"] == (0, 0.0, 0.0, None)
+    assert len(by) == 3 * 4
+    alone = monitoring.alert_breakdown_job(spark, write_tables(spark, scratch, feed[2:]), now, n_days=1).collect()
+    assert {tuple(r)[4:] for r in alone} == {(None, None, None)}
+    assert monitoring.alert_breakdown_job(spark, write_tables(spark, scratch), now).count() == 0
