@@ -6,6 +6,11 @@ node; nodes with equal prefixes and sizes form one group, and only groups are jo
 their prefix shingles and filtered. Surviving group pairs expand to their members, whose
 whole sets are compared.
 
+Most pairs that share a rare shingle are otherwise unlike. Each node therefore carries a
+sketch of 1,024 bits, one for every place that an odd number of its shingles falls on. Sets
+differ in at least as many shingles as their sketches in bits, so most pairs end without
+a look at their texts, and none that is similar enough is lost.
+
 Links matter only as far as they connect documents. So the members of each shingle's list
 are first compared with one pivot, the node with most copies; afterwards only pairs that
 no common pivot connects are compared. A group of thousands of near copies thus costs
@@ -23,11 +28,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
-from feedpulse.llm.storage import written
+from feedpulse.llm.key_filter import key_filter, may_hold
+from feedpulse.llm.storage import row_key, written
 from feedpulse.llm.words import SPACED_LOWER, iter_words, ngram_hashes
 
 #: Counters that estimate how common a shingle is; their number bounds what is broadcast.
 COUNTERS = 1 << 17
+SKETCH_BITS = 1 << 10
 
 
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -57,13 +64,26 @@ def least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(F.lit(percent) * (a + b) / F.lit(100 + percent))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity of the number of shingles on each place, as 64-bit words."""
+    places = (shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=SKETCH_BITS) & 1).view(np.int64)
+
+
+def maybe_similar(percent: int) -> Column:
+    """Whether sizes and sketches of nodes a and b leave room for enough shared shingles."""
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    least = least_overlap(F.col("size_a"), F.col("size_b"), percent)
+    return (least <= F.least("size_a", "size_b")) & (F.col("size_a") + F.col("size_b") - apart >= 2 * least)
+
+
 def document_nodes(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, node, prefix)``: equal sets share a node, empty ones have none."""
+    """``(row_key, doc_id, n_shingles, node, prefix, sketch)``: equal sets share a node, empty ones have none."""
     counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(documents, n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, prefixes = [], [], []
+            sizes, nodes, prefixes, sketches = [], [], [], []
             for words in iter_words(batch["text"], SPACED_LOWER):
                 found = shingle_set(words.hashes, n)
                 sizes.append(len(found))
@@ -71,34 +91,42 @@ def document_nodes(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 common = counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)]
                 length = len(found) + percent * len(found) // -100 + 1 if len(found) else 0
                 prefixes.append(found[np.lexsort((found, common))[:length]].view(np.int64))
+                sketches.append(sketch(found))
+            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "prefix"])
+                [batch["row_key"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(prefixes, longs), pa.array(sketches, longs)],
+                ["row_key", "doc_id", "n_shingles", "node", "prefix", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, node long, prefix array<long>")
+    return documents.mapInArrow(
+        describe, "row_key long, doc_id long, n_shingles long, node long, prefix array<long>, sketch array<long>")
 
 
 def node_sets(documents: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """``(node, shingles)`` of the nodes in ``wanted`` (``node, doc_id``), from one document each."""
+    """``(node, shingles)`` of the nodes in ``wanted`` (``node, row_key``), from one document each.
+
+    Sets are built where the texts are read; only those of wanted rows, and a few others that
+    the filter lets through, go on to the join.
+    """
+    keys = key_filter(wanted, "row_key")
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo in range(0, batch.num_rows, 512):
-                part = batch.slice(lo, 512)
-                sets = [shingle_set(w.hashes, n) for w in iter_words(part["text"], SPACED_LOWER)]
-                nodes = [int(ngram_hashes(s, len(s)).view(np.int64)[0]) if len(s) else None for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes, pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    ["node", "shingles"])
+            part = batch.filter(pa.array(may_hold(keys.value, batch["row_key"].to_numpy())))
+            for lo in range(0, part.num_rows, 512):
+                some = part.slice(lo, 512)
+                sets = [shingle_set(w.hashes, n).view(np.int64) for w in iter_words(some["text"], SPACED_LOWER)]
+                yield pa.RecordBatch.from_arrays([some["row_key"], pa.array(sets, pa.list_(pa.int64()))], ["row_key", "shingles"])
 
-    return (documents.join(wanted.select("doc_id").distinct(), "doc_id").select("text")
-            .mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"]))
+    return (documents.select("row_key", "text").mapInArrow(read, "row_key long, shingles array<long>")
+            .join(wanted, "row_key").dropDuplicates(["node"]).select("node", "shingles"))
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose whole sets are similar enough."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = written(node_sets(documents, nodes.select("node", "doc_id").join(ends, "node"), n))
+    wanted = written(nodes.select("node", "row_key").join(ends, "node"))
+    sets = written(node_sets(documents, wanted, n))
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return written(
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -106,42 +134,67 @@ def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, n: int, p
         .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
 
 
-def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``documents``.
+def shared_lists(nodes: DataFrame) -> DataFrame:
+    """``(shingle, group, size, at, pivot)`` of the prefix shingles that several nodes have.
+
+    ``at`` is the shingle's place in the prefix and ``pivot`` the key of the list's node with
+    most copies. A first count needs one number per shingle and node. Afterwards a filter
+    drops the shingles found once, most of all, before the lists themselves are shuffled.
+    """
+    busy = written(nodes.select(F.explode("prefix").alias("shingle"), "pivot_key").groupBy("shingle")
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("pivot_key").alias("pivot")).where("n > 1").drop("n"))
+    keys = key_filter(busy, "shingle")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch["prefix"]
+            row = np.repeat(np.arange(len(prefix)), prefix.value_lengths().to_numpy())
+            shingles = prefix.flatten().to_numpy()
+            at = np.arange(len(row)) - np.searchsorted(row, row)
+            found = may_hold(keys.value, shingles)
+            rows = pa.array(row[found])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[found]), batch["group"].take(rows), batch["size"].take(rows), pa.array(at[found])],
+                ["shingle", "group", "size", "at"])
+
+    return written(nodes.select("group", "size", "prefix").mapInArrow(keep, "shingle long, group long, size long, at long")
+                   .join(busy, "shingle").distinct())
+
+
+def near_duplicate_rows(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(row_key, doc_id, n_shingles, cluster, component_id)`` for every row of ``documents``.
 
     Two documents are linked when their shingle sets have a Jaccard similarity of at least
-    ``percent`` in 100; ``component_id`` is the smallest id that links reach. Null, empty
-    and blank texts have no shingles and stand alone. Repeated rows each give a row.
+    ``percent`` in 100. ``cluster`` is the same for all documents that links connect, and
+    ``component_id`` the smallest id among them. Null, empty and blank texts have no shingles:
+    they have no cluster and stand alone. Repeated rows each give a row, with the same
+    ``row_key``; rows without an id are compared like all others. A very long text is compared
+    as a whole, by one task.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    documents = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+                 .select(row_key().alias("row_key"), "doc_id", "text"))
     rows = written(document_nodes(documents, shingle_words, percent))
     nodes = (rows.where("node IS NOT NULL").groupBy("node")
-             .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"),
-                  F.first("prefix").alias("prefix")))
-    nodes = written(nodes.withColumn("group", F.xxhash64("size", "prefix")))
-    groups = nodes.groupBy("group").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"),
-                                        F.max(F.struct("copies", "node")).alias("lead"), F.count("*").alias("members"))
-    listed = groups.select("group", "size", "lead", "members", F.posexplode("prefix").alias("at", "shingle"))
-    busy = written(listed.groupBy("shingle").agg(F.sum("members").alias("members"),
-                   F.max(F.struct("lead", "group", "size", "at")).alias("top"))
-                   .where("members > 1").select("shingle", "top"))
-    # Lists with a single node can't link anything and end here.
-    listed = written(listed.join(busy, "shingle"))
-
-    def close(a: str, b: str) -> Column:
-        """Whether the first shingle two similar sets share could be this one."""
-        size_a, size_b = F.col(f"{a}size"), F.col(f"{b}size")
-        least = least_overlap(size_a, size_b, percent)
-        return (size_a - F.col(f"{a}at") >= least) & (size_b - F.col(f"{b}at") >= least)
-
-    members = nodes.select("node", "group")
-    to_pivot = written(listed.where(close("", "top.")).select(F.col("top.lead.node").alias("a"), "group").distinct()
-                       .join(members.withColumnRenamed("node", "b"), "group").where("a <> b").select("a", "b").distinct())
+             .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"),
+                  F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
+    # Nodes with more copies have larger pivot keys: four bits of their number, then the node itself.
+    weight = F.least(F.floor(F.log2("copies") / 2), F.lit(7)).cast("long")
+    nodes = written(nodes.withColumns({
+        "group": F.xxhash64("size", "prefix"),
+        "pivot_key": F.shiftleft(weight, 60).bitwiseOR(F.shiftrightunsigned("node", 4))}))
+    listed = shared_lists(nodes)
+
+    members = nodes.select("group", F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b"))
+    pivots = nodes.select(F.col("pivot_key").alias("pivot"), F.col("node").alias("a"), F.col("size").alias("size_a"),
+                          F.col("sketch").alias("sketch_a"))
+    to_pivot = written(listed.select("pivot", "group").distinct().join(pivots, "pivot").join(members, "group")
+                       .where(F.col("a") != F.col("b")).where(maybe_similar(percent)).select("a", "b").distinct())
     near_pivot = verified(to_pivot, nodes, documents, shingle_words, percent)
 
     # Nodes with the same label are linked to the same pivot, so they are connected already.
     labels = near_pivot.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("label"))
-    labelled = members.join(labels, "node", "left").select("node", "group", F.coalesce("label", "node").alias("label"))
+    labelled = written(nodes.select("node", "group", "size", "sketch").join(labels, "node", "left")
+                       .withColumn("label", F.coalesce("label", "node")))
     spread = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     open_lists = listed.select("shingle", "group", "size", "at").join(spread, "group")
     mixed = written(open_lists.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h"))
@@ -150,24 +203,32 @@ def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, perc
     x, y = (open_lists.select("shingle", *(F.col(c).alias(f"{side}{c}") for c in ("group", "size", "at", "low", "high")))
             for side in "xy")
     apart = ~((F.col("xlow") == F.col("yhigh")) & (F.col("xhigh") == F.col("ylow")))
-    group_pairs = (x.join(y, (x["shingle"] == y["shingle"]) & (F.col("xgroup") <= F.col("ygroup")) & apart & close("x", "y"))
+    # Whether the first shingle that two similar sets share could be this one.
+    least = least_overlap(F.col("xsize"), F.col("ysize"), percent)
+    close = (F.col("xsize") - F.col("xat") >= least) & (F.col("ysize") - F.col("yat") >= least)
+    group_pairs = (x.join(y, (x["shingle"] == y["shingle"]) & (F.col("xgroup") <= F.col("ygroup")) & apart & close)
                    .select("xgroup", "ygroup").distinct())
-    a, b = (labelled.select(F.col("node").alias(n), F.col("label").alias(f"label_{n}"), F.col("group").alias(g))
+    a, b = (labelled.select(F.col("node").alias(n), F.col("label").alias(f"label_{n}"), F.col("group").alias(g),
+                            F.col("size").alias(f"size_{n}"), F.col("sketch").alias(f"sketch_{n}"))
             for n, g in (("a", "xgroup"), ("b", "ygroup")))
     rest = written(
-        group_pairs.join(a, "xgroup").join(b, "ygroup").where("label_a <> label_b")
+        group_pairs.join(a, "xgroup").join(b, "ygroup").where("label_a <> label_b").where(maybe_similar(percent))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         .join(to_pivot.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     links = near_pivot.unionAll(verified(rest, nodes, documents, shingle_words, percent))
 
-    components = connected_components(links)
-    smallest = (components.join(nodes.select("node", "doc_id"), "node")
-                .groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    named = components.join(smallest, "component").select("node", "component_id")
-    own = nodes.select("node", F.col("doc_id").alias("own_id")).join(named, "node", "left").select(
-        "node", F.coalesce("component_id", "own_id").alias("component_id"))
-    return rows.join(own, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    found = connected_components(links)
+    named = (nodes.select("node", "doc_id").join(found, "node", "left").withColumn("cluster", F.coalesce("component", "node")))
+    smallest = named.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
+    # Stored before the join: a node of many copies is then a plain shuffle key, which Spark can split.
+    own = written(named.select("node", "cluster").join(smallest, "cluster"))
+    return rows.select("row_key", "doc_id", "n_shingles", "node").join(own, "node", "left").select(
+        "row_key", "doc_id", "n_shingles", "cluster", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicate_components(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every row of ``documents``, as in ``near_duplicate_rows``."""
+    return near_duplicate_rows(documents, shingle_words, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.storage import written
+from feedpulse.llm.storage import row_key, written
 from feedpulse.llm.words import SPACED, Words, iter_words, ngram_hashes
 
 WINDOW = 50
@@ -37,11 +37,6 @@ KMER = 26
 CHOICES = WINDOW - KMER + 1
 
 
-def row_key() -> Column:
-    """Identifies a row's document and text; repeated rows share it."""
-    return F.xxhash64("doc_id", "text")
-
-
 def sliding(values: np.ndarray, n: int, least: np.ufunc) -> np.ndarray:
     """``least`` over every run of ``n`` values."""
     width = 1
