@@ -7,21 +7,22 @@ scanned once per block, window by window, and every hash hit is confirmed word f
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedpulse.llm.storage import drop, row_key, written
 from feedpulse.llm.words import ALNUM_LOWER, Words, iter_words, ngram_hashes
 
 WINDOW = 13
 #: Most benchmark windows that are broadcast at once.
 BLOCK_WINDOWS = 1_000_000
-_FOUND = "doc_id long, text string, covered array<int>, items array<string>"
+_FOUND = "row_key long, covered array<int>, items array<string>"
 
 
 def normalised(words: Words, at: int, n: int) -> bytes:
@@ -80,53 +81,62 @@ class WindowSet:
 
 def find_benchmark(documents: DataFrame, benchmark: DataFrame,
                    block_windows: int = BLOCK_WINDOWS) -> DataFrame:
-    """``(doc_id, text, covered, items)`` for every row of ``documents``.
+    """``(row_key, doc_id, n_words, covered, items)`` for every row of ``documents``.
 
     ``covered`` lists the positions of the words that benchmark windows cover, ``items``
     the sorted ids of the items that occur, as strings. Both are empty for null and empty
-    texts and for an empty benchmark; items without an id are ignored.
+    texts and for an empty benchmark; items without an id are ignored. A very long text is
+    searched as a whole, by one task.
+
+    The documents are scanned once per block of windows, and each block's finds are stored
+    before the next one is broadcast, so tasks hold a single block whatever the benchmark's size.
     """
-    windows = benchmark_windows(benchmark)
-    blocks = max(1, -(-windows.count() // block_windows))
-    found = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), "text",
-        F.array().cast("array<int>").alias("covered"), F.array().cast("array<string>").alias("items"))
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select(
+        row_key().alias("row_key"), "doc_id", "text")
+    windows = written(benchmark_windows(benchmark))
+    blocks = -(-windows.count() // block_windows)
+    finds = []
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("hash"), F.lit(blocks)) == block).collect()
-        if rows:
-            found = found.mapInArrow(_scan(documents.sparkSession.sparkContext.broadcast(WindowSet.of(rows))), _FOUND)
-    return found
+        shared = documents.sparkSession.sparkContext.broadcast(WindowSet.of(rows))
+        finds.append(written(documents.select("row_key", "text").mapInArrow(_scan(shared), _FOUND)))
+        shared.destroy()
+    drop(windows)
+    counted = documents.mapInArrow(_count_words, "row_key long, doc_id long, n_words long")
+    none = F.array()
+    if not finds:
+        return counted.withColumns({"covered": none.cast("array<int>"), "items": none.cast("array<string>")})
+    merged = reduce(DataFrame.unionAll, finds).groupBy("row_key").agg(
+        *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("covered", "items")))
+    return counted.join(merged, "row_key", "left").select(
+        "row_key", "doc_id", "n_words", *(F.coalesce(c, none).alias(c) for c in ("covered", "items")))
 
 
 def _scan(shared):
+    """The rows in which windows occur, with the words they cover and their items."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            covered, items = batch["covered"].to_pylist(), batch["items"].to_pylist()
-            for i, words in enumerate(iter_words(batch["text"], ALNUM_LOWER)):
-                at, names = shared.value.find(words)
-                if len(at):
-                    covered[i] = np.union1d(np.array(covered[i], np.int32), at)
-                    items[i] = sorted({*items[i], *names})
+            hits = [(i, *shared.value.find(words)) for i, words in enumerate(iter_words(batch["text"], ALNUM_LOWER))]
+            hits = [hit for hit in hits if len(hit[1])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text"], pa.array(covered, pa.list_(pa.int32())),
-                 pa.array(items, pa.list_(pa.string()))], ["doc_id", "text", "covered", "items"])
+                [batch["row_key"].take(pa.array([i for i, *_ in hits], pa.int64())), pa.array([at for _, at, _ in hits], pa.list_(pa.int32())),
+                 pa.array([sorted(items) for *_, items in hits], pa.list_(pa.string()))], ["row_key", "covered", "items"])
     return scan
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.array([len(words.hashes) for words in iter_words(batch["text"], ALNUM_LOWER)], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["row_key"], batch["doc_id"], counts], ["row_key", "doc_id", "n_words"])
+
+
 def report(found: DataFrame) -> DataFrame:
     """Counts per row of ``find_benchmark``; contaminated from one covered word in twenty."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(w.hashes) for w in iter_words(batch["text"], ALNUM_LOWER)], pa.int64()),
-                 batch["n_hit"], batch["items"]], ["doc_id", "n_words", "n_hit", "items"])
-
-    counted = found.select("doc_id", "text", F.size("covered").cast("long").alias("n_hit"), "items").mapInArrow(
-        count, "doc_id long, n_words long, n_hit long, items array<string>")
-    return counted.select(
-        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+    n_hit = F.size("covered").cast("long")
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), "items")
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"), "items", "row_key")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.key_filter import key_filter, may_hold
-from feedpulse.llm.storage import row_key, written
+from feedpulse.llm.storage import drop, row_key, written
 from feedpulse.llm.words import SPACED_LOWER, iter_words, ngram_hashes
 
 #: Counters that estimate how common a shingle is; their number bounds what is broadcast.
@@ -128,10 +128,12 @@ def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, n: int, p
     wanted = written(nodes.select("node", "row_key").join(ends, "node"))
     sets = written(node_sets(documents, wanted, n))
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return written(
+    found = written(
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
         .where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
+    drop(wanted, sets)
+    return found
 
 
 def shared_lists(nodes: DataFrame) -> DataFrame:
@@ -157,8 +159,10 @@ def shared_lists(nodes: DataFrame) -> DataFrame:
                 [pa.array(shingles[found]), batch["group"].take(rows), batch["size"].take(rows), pa.array(at[found])],
                 ["shingle", "group", "size", "at"])
 
-    return written(nodes.select("group", "size", "prefix").mapInArrow(keep, "shingle long, group long, size long, at long")
-                   .join(busy, "shingle").distinct())
+    lists = written(nodes.select("group", "size", "prefix").mapInArrow(keep, "shingle long, group long, size long, at long")
+                    .join(busy, "shingle").distinct())
+    drop(busy)
+    return lists
 
 
 def near_duplicate_rows(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -200,6 +204,7 @@ def near_duplicate_rows(documents: DataFrame, shingle_words: int = 5, percent: i
     mixed = written(open_lists.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h"))
                     .where("l < h").select("shingle"))
     open_lists = written(open_lists.join(mixed, "shingle"))
+    drop(listed, mixed)
     x, y = (open_lists.select("shingle", *(F.col(c).alias(f"{side}{c}") for c in ("group", "size", "at", "low", "high")))
             for side in "xy")
     apart = ~((F.col("xlow") == F.col("yhigh")) & (F.col("xhigh") == F.col("ylow")))
@@ -215,13 +220,14 @@ def near_duplicate_rows(documents: DataFrame, shingle_words: int = 5, percent: i
         group_pairs.join(a, "xgroup").join(b, "ygroup").where("label_a <> label_b").where(maybe_similar(percent))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         .join(to_pivot.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    links = near_pivot.unionAll(verified(rest, nodes, documents, shingle_words, percent))
-
-    found = connected_components(links)
+    drop(open_lists, labelled, to_pivot)
+    near_rest = verified(rest, nodes, documents, shingle_words, percent)
+    found = connected_components(near_pivot.unionAll(near_rest))
     named = (nodes.select("node", "doc_id").join(found, "node", "left").withColumn("cluster", F.coalesce("component", "node")))
     smallest = named.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
     # Stored before the join: a node of many copies is then a plain shuffle key, which Spark can split.
     own = written(named.select("node", "cluster").join(smallest, "cluster"))
+    drop(nodes, near_pivot, rest, near_rest)
     return rows.select("row_key", "doc_id", "n_shingles", "node").join(own, "node", "left").select(
         "row_key", "doc_id", "n_shingles", "cluster", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm.labelled import class_counts, held_out, training_sample
-from feedpulse.llm.words import SPACED_LOWER, iter_characters, iter_words, ngram_hashes
+from feedpulse.llm.words import SPACED_LOWER, iter_characters, iter_words, ngram_hashes, slices, text_bytes
 
 BUCKETS = 1 << 17
 NGRAMS = (3, 5)
@@ -28,6 +28,8 @@ DIMENSIONS = 8
 #: Most labelled documents of each class that training reads.
 SAMPLE_PER_CLASS = 1500
 KEEP_FROM = 0.3
+#: Text that is filtered at once; a longer document stands alone.
+TEXT_BYTES = 1 << 21
 #: Stands for a word that equals the word before it.
 AGAIN = np.uint64(1)
 
@@ -124,7 +126,9 @@ def good_documents(documents: DataFrame, model: QualityModel, keep_from: float =
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([shared.value.score(f) >= keep_from for f in iter_features(batch["text"])], pa.bool_()))
+            for lo, hi in slices(text_bytes(batch["text"])[1], TEXT_BYTES):
+                part = batch.slice(lo, hi - lo)
+                yield part.filter(pa.array([shared.value.score(f) >= keep_from for f in iter_features(part["text"])], pa.bool_()))
 
     return documents.mapInArrow(apply, documents.schema)
 

@@ -10,6 +10,7 @@ document's.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,17 +27,38 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space as the pattern knows it, in runs so long that the pattern would run out of memory.
+LONG_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
+class Tokenizer:
+    """Byte pair encoding of whole texts from a rank file's content."""
+
+    def __init__(self, known: dict[bytes, int]):
+        self.words = tiktoken.Encoding("byte_pairs", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
+        self.spaces = tiktoken.Encoding("space_runs", pat_str=r"\s+", mergeable_ranks=known, special_tokens={})
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        """The ids of a text. Long white space is one piece, but for a last sign that a word may follow."""
+        ids, done = [], 0
+        for run in LONG_SPACES.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += self.words.encode_ordinary(text[done:run.start()]) + self.spaces.encode_ordinary(text[run.start():end])
+            done = end
+        return ids + self.words.encode_ordinary(text[done:])
+
+
 @lru_cache(maxsize=2)
-def tokenizer(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+def tokenizer(ranks: bytes) -> tuple[Tokenizer, np.ndarray]:
     """The encoding of a rank file's content, and each token's length in bytes."""
     known = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     sizes = np.zeros(max(known.values()) + 1, np.int64)
     for token, rank in known.items():
         sizes[rank] = len(token)
-    return tiktoken.Encoding("byte_pairs", pat_str=PATTERN, mergeable_ranks=known, special_tokens={}), sizes
+    return Tokenizer(known), sizes
 
 
-def section_counts(text: str, encoding: tiktoken.Encoding, sizes: np.ndarray) -> list[tuple[int, int, int]]:
+def section_counts(text: str, encoding: Tokenizer, sizes: np.ndarray) -> list[tuple[int, int, int]]:
     """``(first character, end, tokens)`` of each line of a text, line ends included."""
     raw = np.frombuffer(text.encode(), np.uint8)
     borders = np.flatnonzero(raw == 0x0A) + 1

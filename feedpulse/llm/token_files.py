@@ -89,11 +89,11 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ``input_ids`` none of the ids.
     """
     tokens = spark.read.schema(_ROW).parquet(folder)
-    # One row per file, ordered by one task.
+    # One row per file: 30 MB for a million files, which hold 64 MB of text or more each.
     before = Window.orderBy("of_file").rowsBetween(Window.unboundedPreceding, -1)
     files = (tokens.groupBy(F.col("file").alias("of_file")).agg(F.sum("n_tokens").alias("n"))
              .select("of_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("file_start")))
-    return tokens.join(files, F.col("file") == F.col("of_file")).select(
+    return tokens.join(F.broadcast(files), F.col("file") == F.col("of_file")).select(
         "doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "input_ids")
 
 

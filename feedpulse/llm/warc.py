@@ -180,7 +180,8 @@ def read_archives(files: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES)
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.repartition("path").mapInArrow(read, _READ)
+    # One task a file; Spark would merge the tiny path rows if it could choose.
+    return files.repartitionByRange(max(files.count(), 1), "path").mapInArrow(read, _READ)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

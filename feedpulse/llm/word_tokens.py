@@ -16,7 +16,7 @@ from feedpulse.llm.words import text_bytes
 
 SPACE, LETTER, DIGIT, SIGN, QUOTE, OTHER = range(6)
 #: Known words take about 200 bytes each; beyond this number they are forgotten and met again.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 500_000
 
 
 def byte_kinds(kept_whole: str) -> np.ndarray:

@@ -7,6 +7,7 @@ import os
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from feedpulse.llm import quality_classifier, token_counts, tokenization, toxicity, warc
 from feedpulse.llm.storage import new_folder
@@ -49,6 +50,25 @@ def test_section_counts_add_up(spark):
         assert len(own) == len((text or "").removesuffix("\n").split("\n"))
 
 
+def test_long_white_space_gives_the_same_tokens(spark):
+    path = tokenization.tokenizer_file(token_counts.RANKS_FILE)
+    with open(path, "rb") as f:
+        encoding, _ = token_counts.tokenizer(f.read())
+    for spaces in (" " * 20_000, "\t \n" * 5000, "\u3000" * 12_000):
+        for text in (f"a{spaces}b", f"{spaces}b", f"a{spaces}", spaces, f"a{spaces}\tb {spaces}!"):
+            assert encoding.encode_ordinary(text) == encoding.words.encode_ordinary(text)
+    rows = token_counts.count_sections(frame(spark, [(1, "one" + " " * 2_000_000 + "two", 0)]), path).collect()
+    assert len(rows) == 1 and rows[0]["n_tokens"] > 2 and rows[0]["end_char"] == 2_000_006
+
+
+def test_archives_are_read_one_task_a_file(spark):
+    pages = spark.range(600).selectExpr("id AS page_id", "'u' AS url", "repeat(id, 50) AS html").repartition(6)
+    folder = new_folder(spark, "warc")
+    files = warc.write_archives(warc.payload_chunks(pages), folder)
+    read = warc.read_archives(files, folder).select("record_id", F.spark_partition_id().alias("task")).distinct()
+    assert files.count() > 1 and read.select("task").distinct().count() == files.count()
+
+
 def test_archives_round_trip(spark):
     same = "<p>same</p>" * 20
     rows = [(5, "http://a", same), (3, "http://b", same), (9, None, same), (1, "u", None), (2, "u", ""), (4, "u", "short"),
