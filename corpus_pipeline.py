@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import decontaminate, near_duplicates, quality_classifier, substring_dedup, tokenization
-from feedpulse.llm.storage import written
+from feedpulse.llm.storage import drop, row_key, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -19,30 +19,43 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return quality_classifier.good_documents(docs, model)
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is not in ``dropped`` (column ``row_key``)."""
+    keys = dropped.select(F.col("row_key").alias("_row_key")).distinct()
+    return docs.withColumn("_row_key", row_key()).join(keys, "_row_key", "left_anti").select(docs.columns)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    found = written(near_duplicates.near_duplicate_components(docs).select("doc_id", "component_id"))
-    ids = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
-    first = F.col("doc_id") == F.col("component_id")
-    single = docs.join(ids.where(~first | (F.col("rows") > 1)).select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(ids.where(first & (F.col("rows") > 1)).select("doc_id"), "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(docs.columns)
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Documents without an id come after all others. Texts without words are in no group and stay.
+    """
+    found = written(near_duplicates.near_duplicate_rows(docs).where("cluster IS NOT NULL").select("row_key", "doc_id", "cluster"))
+    first = written(found.groupBy("cluster").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
+        .select(F.col("first.row_key").alias("row_key")))
+    kept = without(docs, found.join(first, "row_key", "left_anti"))
+    repeated = written(found.join(first, "row_key").groupBy("row_key").count().where("count > 1").select("row_key"))
+    if repeated.isEmpty():
+        return kept
+    again = docs.withColumn("_row_key", row_key()).join(repeated.select(F.col("row_key").alias("_row_key")), "_row_key")
+    return without(kept, repeated).unionByName(again.dropDuplicates(["_row_key"]).select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words and more that a document with a smaller id already holds."""
-    changed = substring_dedup.cut_repeats(docs).select(F.col("row_key").alias("_row_key"), "kept_text")
-    text = F.when(F.col("_row_key").isNotNull(), F.col("kept_text")).otherwise(F.col("text"))
-    new = {"text": text, "n_chars": F.when(F.col("_row_key").isNotNull(), F.length("kept_text").cast("long")).otherwise(F.col("n_chars"))}
-    return (docs.join(changed, substring_dedup.row_key() == F.col("_row_key"), "left")
+    changed = substring_dedup.cut_repeats(docs).select(F.col("row_key").alias("_row_key"), F.col("kept_text").alias("_kept_text"))
+    cut = F.col("_kept_text").isNotNull()
+    new = {"text": F.when(cut, F.col("_kept_text")).otherwise(F.col("text")),
+           "n_chars": F.when(cut, F.length("_kept_text").cast("long")).otherwise(F.col("n_chars"))}
+    return (docs.withColumn("_key", row_key()).join(changed, F.col("_key") == F.col("_row_key"), "left")
             .select(*(new[c].alias(c) if c in new else F.col(c) for c in docs.columns)))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents of which benchmark items cover at least one word in twenty."""
     found = decontaminate.find_benchmark(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    contaminated = written(decontaminate.report(found).where("contaminated").select("doc_id"))
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, written(decontaminate.report(found).where("contaminated").select("row_key")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,7 +75,9 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of every document that all stages keep."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    before, docs = None, spark.read.parquet(f"{data_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir))
+        before, docs = docs, written(stage(spark, docs, data_dir))
+        if stage is not STAGES[0][1]:
+            drop(before)
     return docs
