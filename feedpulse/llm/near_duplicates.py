@@ -7,7 +7,7 @@ their prefix shingles and filtered. Surviving group pairs expand to their member
 whole sets are compared.
 
 Most pairs that share a rare shingle are otherwise unlike. Each node therefore carries a
-sketch of 1,024 bits, one for every place that an odd number of its shingles falls on. Sets
+sketch of 1,024 bits or more, set for every place that an odd number of its shingles falls on. Sets
 differ in at least as many shingles as their sketches in bits, so most pairs end without
 a look at their texts, and none that is similar enough is lost.
 
@@ -35,6 +35,8 @@ from feedpulse.llm.words import SPACED_LOWER, iter_words, ngram_hashes
 #: Counters that estimate how common a shingle is; their number bounds what is broadcast.
 COUNTERS = 1 << 17
 SKETCH_BITS = 1 << 10
+#: Larger sets fill such a sketch, so theirs has eight times the bits.
+LARGE_SET = 1000
 
 
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:
@@ -66,13 +68,18 @@ def least_overlap(a: Column, b: Column, percent: int) -> Column:
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
     """The parity of the number of shingles on each place, as 64-bit words."""
-    places = (shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64)
-    return np.packbits(np.bincount(places, minlength=SKETCH_BITS) & 1).view(np.int64)
+    bits = 8 * SKETCH_BITS if len(shingles) > LARGE_SET else SKETCH_BITS
+    places = (shingles % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits) & 1).view(np.int64)
 
 
 def maybe_similar(percent: int) -> Column:
-    """Whether sizes and sketches of nodes a and b leave room for enough shared shingles."""
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    """Whether sizes and sketches of nodes a and b leave room for enough shared shingles.
+
+    Sketches of different lengths say nothing.
+    """
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.when(F.size("sketch_a") == F.size("sketch_b"), F.aggregate(bits, F.lit(0), lambda n, x: n + x)).otherwise(0)
     least = least_overlap(F.col("size_a"), F.col("size_b"), percent)
     return (least <= F.least("size_a", "size_b")) & (F.col("size_a") + F.col("size_b") - apart >= 2 * least)
 
