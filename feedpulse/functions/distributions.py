@@ -69,8 +69,8 @@ def _beta_continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.
         h = np.where(active, h * delta, h)
         active &= np.abs(delta - 1.0) > _EPS
         if not active.any():
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function did not converge in {_MAX_ITER} steps")
 
 
 def regularized_incomplete_beta(x, a, b) -> np.ndarray:

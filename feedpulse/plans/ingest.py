@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.sources import sinks
+from feedpulse.sources import sinks, versions
 from feedpulse.sources.logs import read_feed, read_messages
 
 ACTIONS = ("view", "like")
@@ -38,9 +40,10 @@ def ingest_events_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Validate both logs and write them, one pass each, partitioned by (status, day).
 
     The files must match the declared schemas (a mismatch fails the job rather
-    than coercing). Under ``<out>/ingest/<table>.parquet/``, ``status=valid/``
-    is the clean day-partitioned table (rows unchanged) and ``status=rejected/``
-    the quarantine, with a ``reason`` column. A rerun replaces both tables whole.
+    than coercing). In the current version of ``<out>/ingest/<table>.parquet``,
+    ``status=valid/`` is the clean day-partitioned table (rows unchanged) and
+    ``status=rejected/`` the quarantine, with a ``reason`` column. A rerun replaces both
+    tables whole, once both are written: if it fails, readers keep the old ones.
     Each scan task writes its own rows straight to their partitions (no shuffle,
     so a day holding a large share of the log is written by many tasks).
     ``<out>/ingest`` then serves as a data folder for every query: the readers
@@ -49,18 +52,16 @@ def ingest_events_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     written tables.
     """
     root = sinks.output_dir(spark, out_dir)
-    out = None
+    copies = {}
     for name, df, rule in (("feed_actions", read_feed(spark, data_dir, strict=True), feed_rejection),
                            ("message_actions", read_messages(spark, data_dir, strict=True),
                             message_rejection)):
-        path = f"{root}/ingest/{name}.parquet"
-        (validate(df, rule(df)).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("status", "day").parquet(path))
-        written = (spark.read.parquet(path).groupBy("day", "status")
-                   .agg(F.count(F.lit(1)).alias("n_rows"))
-                   .select(F.lit(name).alias("table_name"), "day", "status", "n_rows"))
-        out = written if out is None else out.unionByName(written)
-    return out
+        copies[name] = versions.write_copy(validate(df, rule(df)), f"{root}/ingest/{name}.parquet", ["status", "day"])
+    for copy in copies.values():
+        versions.publish(spark, copy)
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(copy).groupBy("day", "status").agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(F.lit(name).alias("table_name"), "day", "status", "n_rows") for name, copy in copies.items()])
 
 
 INGEST_EVENTS_JOB_SQL = """

@@ -177,14 +177,18 @@ FROM r
 
 def daily_top_posts_history(spark: SparkSession, data_dir: str, k: int = D.TOP_FILE_K,
                             out_dir: str | None = None, write_files: bool = True) -> DataFrame:
-    """The ``k`` most viewed posts of every day; one CSV file per day."""
+    """The ``k`` most viewed posts of every day; one CSV file per day.
+
+    The file of a day that has no rows any more keeps its header only.
+    """
     ranked = topk.top_posts_per_day(read_feed(spark, data_dir), k)
     if write_files:
         ranked = materialize(ranked)
         root = sinks.output_dir(spark, out_dir)
         files = ranked.withColumn("file", F.concat(F.lit("top20posts_"),
                                                    F.date_format("day", "yyyy-MM-dd"), F.lit(".csv")))
-        sinks.write_csv_per_key(files, f"{root}/reports/top_posts_history", "file")
+        folder = f"{root}/reports/top_posts_history"
+        sinks.write_csv_per_key(files, folder, "file", sinks.csv_files(spark, folder))
     return ranked
 
 
@@ -210,23 +214,27 @@ def _yesterday_row(measures: DataFrame, y: dt.date) -> DataFrame:
             .withColumn("day", F.lit(y)))
 
 
+def _feed_text() -> F.Column:
+    """The feed message of a row with the day's KPIs and ``ctr_pct``."""
+    return F.format_string(
+        "News feed, %s. DAU = %d. Posts were viewed %d times and liked %d times (CTR %s).",
+        F.date_format("day", "yyyy-MM-dd"), F.col("n_users"), F.col("n_views"), F.col("n_likes"),
+        F.coalesce(F.col("ctr_pct"), F.lit("not defined")))
+
+
 def feed_report_text(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
                      out_dir: str | None = None, post: bool = True) -> DataFrame:
     """Yesterday's feed KPIs with CTR as a percentage and the report text."""
     y = as_date(as_of) - dt.timedelta(days=1)
     feed = where_days(read_feed(spark, data_dir), y, y)
     row = kpis.daily_feed_kpis(feed).withColumn("ctr_pct", ctr_percent(F.col("ctr")))
-    text = F.format_string(
-        "Feed report for yesterday (%s): DAU = %d, views = %d, likes = %d, CTR = %s",
-        F.date_format("day", "yyyy-MM-dd"), F.col("n_users"), F.col("n_views"), F.col("n_likes"),
-        F.coalesce(F.col("ctr_pct"), F.lit("n/a")))
-    out = row.withColumn("text", text).select(
+    out = row.withColumn("text", _feed_text()).select(
         "day", "n_users", "n_views", "n_likes", "ctr", "ctr_pct", "text")
     if post:
         out = materialize(out)
         sinks.post_messages(out.select(F.lit("feed_report").alias("kind"),
                                        F.col("day").cast("string").alias("key"), "day", "text"),
-                            sinks.output_dir(spark, out_dir), y.isoformat())
+                            sinks.output_dir(spark, out_dir), y.isoformat(), kinds=["feed_report"])
     return out
 
 
@@ -324,15 +332,11 @@ def daily_report_job(spark: SparkSession, data_dir: str, as_of=D.AS_OF,
     sinks.write_csv(top20, f"{root}/reports/top20posts_{y.isoformat()}.csv")
     yrow = _yesterday_row(week, y).withColumn("ctr_pct", ctr_percent(F.col("ctr")))
     feed_text = (yrow.where(F.col("n_users") > 0).select(
-        F.lit("feed_report").alias("kind"), "day",
-        F.format_string("Feed report for yesterday (%s): DAU = %d, views = %d, likes = %d, CTR = %s",
-                        F.date_format("day", "yyyy-MM-dd"), F.col("n_users"), F.col("n_views"),
-                        F.col("n_likes"), F.coalesce(F.col("ctr_pct"), F.lit("n/a"))).alias("text")))
+        F.lit("feed_report").alias("kind"), "day", _feed_text().alias("text")))
     posts_text = top3.select(
         F.lit("top_posts").alias("kind"), "day",
-        F.format_string("Top %d viewed posts in the feed for yesterday (%s): %s. The full top-20 "
-                        "file is attached.", F.col("n_posts"), F.date_format("day", "yyyy-MM-dd"),
-                        F.col("posts")).alias("text"))
+        F.concat(F.lit("Most viewed on "), F.date_format("day", "yyyy-MM-dd"), F.lit(": "),
+                 F.when(F.col("n_posts") > 0, F.col("posts")).otherwise(F.lit("no posts"))).alias("text"))
     combined = yrow.select(F.lit("combined_report").alias("kind"), "day",
                            _combined_text(True).alias("text"))
     messages = feed_text.unionByName(posts_text).unionByName(combined)

@@ -5,9 +5,9 @@ so that column types are fixed at the boundary, and column pruning and filter
 pushdown reach the Parquet scan.
 
 A table is ``<data_dir>/<name>.parquet``: one file, a folder of files, or a
-folder partitioned by ``day=YYYY-MM-DD`` (the date of ``time``). A folder
-written by the ingest job holds its clean rows under ``status=valid/``, which
-is then the table read. For a day-partitioned table the readers add the
+folder partitioned by ``day=YYYY-MM-DD`` (the date of ``time``). Of a folder
+written by the ingest job, the current version is read, which holds its clean
+rows under ``status=valid/``. For a day-partitioned table the readers add the
 ``day`` partition column, and :func:`where_days` / :func:`where_ranges` filter
 on it as well as on ``time``, so Spark lists and opens only the days a query
 needs; on other tables they filter on ``time`` alone, which reaches the scan
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.timecols import any_time_range, as_date, as_datetime, days_between
-from feedpulse.sources import schemas
+from feedpulse.sources import schemas, versions
 
 DAY = "day"
 CLEAN = "status=valid"
@@ -82,6 +82,9 @@ def resolve_table(spark: SparkSession, data_dir: str, name: str) -> tuple[str, b
     """The folder or file to read for table ``name``, and whether it is day-partitioned."""
     path = table_path(data_dir, name)
     folders = _subfolders(spark, path)
+    if set(versions.COPIES) & set(folders):
+        path = versions.current_copy(spark, path) or path
+        folders = _subfolders(spark, path)
     if CLEAN in folders:
         path = f"{path}/{CLEAN}"
         folders = _subfolders(spark, path)

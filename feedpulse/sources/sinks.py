@@ -56,29 +56,31 @@ OUTBOX_COLUMNS = {"key": "string", "day": "date", "slot_start": "timestamp_ntz",
                   "metric": "string", "text": "string"}
 
 
-def post_messages(messages: DataFrame, root: str, group, kinds: list[str] | None = None) -> None:
+def post_messages(messages: DataFrame, root: str, group, kinds: Sequence[str] = (),
+                  groups: Sequence[str] = ()) -> None:
     """Upsert messages into the outbox.
 
-    ``messages`` has kind, key, text and optionally day, slot_start and metric.
+    ``messages`` has kind, key, text and optionally day, slot_start, metric and posted_at.
     ``group`` (a column or a literal) names the unit a run replaces: the outbox
     is partitioned by (kind, group), and posting replaces every earlier message
-    of the same kind and group - a day's reports, a slot's alerts, or one
-    micro-batch's alerts - so a rerun or a replayed batch never duplicates one.
-    ``kinds`` lists the kinds that a run with a literal group owns: those without a
-    message now lose their earlier ones.
+    of the same kind and group, such as a day's reports or a slot's alerts, so a
+    rerun or a replayed batch never duplicates one.
+    ``kinds`` lists the kinds that a run owns in ``groups``, or in its literal group: those
+    without a message now lose their earlier ones.
     """
+    owned = groups if isinstance(group, Column) else [str(group)]
     group = group if isinstance(group, Column) else F.lit(str(group))
     cols = [F.col("kind").cast("string"), group.cast("string").alias("group")]
     for name, dtype in OUTBOX_COLUMNS.items():
         src = F.col(name) if name in messages.columns else F.lit(None)
         cols.append(src.cast(dtype).alias(name))
-    out = messages.select(*cols, F.current_timestamp().alias("posted_at"))
+    now = F.current_timestamp()
+    out = messages.select(*cols, (F.coalesce("posted_at", now) if "posted_at" in messages.columns else now).alias("posted_at"))
     if kinds:
-        posted = {r["kind"] for r in out.select("kind").distinct().collect()}
-        name = str(messages.sparkSession.range(1).select(group.cast("string")).first()[0]).replace(":", "%3A")
-        for kind in set(kinds) - posted:
+        posted = {tuple(r) for r in out.select("kind", "group").distinct().collect()}
+        for kind, name in sorted({(kind, name) for kind in kinds for name in owned} - posted):
             (out.drop("kind", "group").limit(0).write.mode("overwrite")
-             .parquet(f"{outbox_path(root)}/kind={kind}/group={name}"))
+             .parquet(f"{outbox_path(root)}/kind={kind}/group={name.replace(':', '%3A')}"))
     replace_partitions(out.repartition("kind", "group"), outbox_path(root), ["kind", "group"])
 
 
@@ -86,18 +88,36 @@ def read_outbox(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(outbox_path(root))
 
 
+def posted_messages(spark: SparkSession, root: str, kind: str) -> DataFrame | None:
+    """The messages of one kind, with their group; None before the first."""
+    path = f"{outbox_path(root)}/kind={kind}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return None
+    columns = ", ".join(f"{name} {dtype}" for name, dtype in OUTBOX_COLUMNS.items())
+    return spark.read.schema(f"{columns}, posted_at timestamp, group string").parquet(path)
+
+
 # ---------------------------------------------------------------- CSV
 
+def csv_files(spark: SparkSession, root: str) -> list[str]:
+    """Names of the CSV files in a folder; none if it is missing."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = files.listStatus(folder) if files.exists(folder) else []
+    return [name for name in (status.getPath().getName() for status in found) if name.endswith(".csv")]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """A small result as one CSV file with a header at ``path``."""
     root, _, name = path.rpartition("/")
     write_csv_per_key(df.withColumn("_file", F.lit(name)), root, "_file", [name])
 
 
-def write_csv_per_key(df: DataFrame, root: str, name_col: str, names: list[str] = ()) -> None:
+def write_csv_per_key(df: DataFrame, root: str, name_col: str, names: Sequence[str] = ()) -> None:
     """One CSV file ``<root>/<value>`` per value of ``name_col``, written in one job.
 
-    ``names`` are files to write even without rows. Spark names its files itself, so each
+    ``names`` are files to write even without rows, with a header only. Spark names its files itself, so each
     is written to a new folder first and then moved over any earlier one.
     """
     spark = df.sparkSession

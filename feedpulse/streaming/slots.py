@@ -15,9 +15,12 @@ Distinct counts use two chained aggregations - (slot, account) then slot -
 since streams have no exact distinct aggregate.
 
 Closed slots go to a slot-history table through ``foreachBatch``; each batch
-writes its own ``batch_id=<n>`` partition with dynamic overwrite, so a batch
-replayed after a failure replaces its output and the checkpoint makes a
-restarted query continue where it stopped: every slot is written once.
+writes its own ``date=<day>/batch_id=<n>`` partitions with dynamic overwrite, so a
+batch replayed after a failure replaces its output and the checkpoint makes a
+restarted query continue where it stopped: every slot is written once. Scoring a
+batch reads the days of its baseline, not the whole history. Alerts are kept by the
+day of their slot, and scoring a slot again replaces its alerts: a slot that was
+scored while still open is posted once, as it stands when it closes.
 Slots still open when a bounded input is exhausted are computed from the
 tail of the logs (a time-range read) and returned, but not written, so a
 later resume still closes them exactly once.
@@ -140,23 +143,28 @@ class SlotStream:
         if closed.isEmpty():
             closed.unpersist()
             return
-        sinks.replace_partitions(closed, self.history_path, ["batch_id"])
+        sinks.replace_partitions(closed.withColumn("date", F.to_date("slot_start")), self.history_path, ["date", "batch_id"])
         if self.score:
             scores = self._score(closed.select(*METRIC_COLUMNS), self._history())
             scores = scores.withColumn("batch_id", F.lit(batch_id)).persist()
             sinks.replace_partitions(scores, self.scores_path, ["batch_id"])
-            self.post_alerts(scores, f"batch-{batch_id:08d}")
+            self.post_alerts(scores)
             scores.unpersist()
         closed.unpersist()
 
-    def post_alerts(self, scores: DataFrame, group: str) -> None:
-        """Post one text per slot and alarmed metric, in place of the group's earlier ones."""
-        slot = F.date_format("slot_start", "yyyy-MM-dd'T'HH:mm")
-        kind = f"stream_alert_{self.name}"
+    def post_alerts(self, scores: DataFrame) -> None:
+        """Post one text per alarmed metric of the scored slots, in place of these slots' earlier ones."""
+        kind, day = f"stream_alert_{self.name}", F.to_date("slot_start")
         alerts = slots.alert_texts(scores, self.link).select(
-            F.lit(kind).alias("kind"), F.concat_ws("/", slot, "metric").alias("key"),
-            "slot_start", "metric", F.to_date("slot_start").alias("day"), "text")
-        sinks.post_messages(alerts, self.root, group, kinds=[kind])
+            F.concat_ws("/", F.date_format("slot_start", "yyyy-MM-dd'T'HH:mm"), "metric").alias("key"),
+            "slot_start", "metric", day.alias("day"), "text", F.lit(None).cast("timestamp").alias("posted_at"))
+        days = [str(row[0]) for row in scores.select(day).distinct().collect()]
+        earlier = sinks.posted_messages(self.spark, self.root, kind)
+        if earlier is not None:
+            others = earlier.where(F.col("group").isin(days)).join(scores.select("slot_start").distinct(), "slot_start", "left_anti")
+            # Stored, since the partitions that it reads are written next.
+            alerts = materialize(alerts.unionByName(others.select(alerts.columns)))
+        sinks.post_messages(alerts.withColumn("kind", F.lit(kind)), self.root, F.col("day"), [kind], days)
 
     def run(self, trigger: str = "available_now", timeout_seconds: float | None = None) -> None:
         """Start the query; with ``available_now`` it processes everything present and stops."""
@@ -181,25 +189,27 @@ class SlotStream:
     # ---------------------------------------------------------------- tables
 
     def _history(self) -> DataFrame:
+        """Closed slots with their ``date``, by which a filter skips whole folders."""
         try:
-            return self.spark.read.parquet(self.history_path).select(*METRIC_COLUMNS)
+            return self.spark.read.parquet(self.history_path).select(*METRIC_COLUMNS, "date")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], schemas.SLOT_METRICS)
+            return self.spark.createDataFrame([], schemas.SLOT_METRICS).withColumn("date", F.to_date("slot_start"))
 
     def _score(self, targets: DataFrame, history: DataFrame) -> DataFrame:
         """Score ``targets`` slots against ``history`` (which may include them)."""
         lo = targets.agg(F.min("slot_start")).first()[0]
         base = history
         if lo is not None:
-            base = history.where(F.col("slot_start") >= F.lit(lo - dt.timedelta(days=self.lookback)))
-        base = base.unionByName(targets).dropDuplicates(["slot_start"])
+            first = lo - dt.timedelta(days=self.lookback)
+            base = history.where((F.col("slot_start") >= F.lit(first)) & (F.col("date") >= F.lit(first.date())))
+        base = base.select(*METRIC_COLUMNS).unionByName(targets).dropDuplicates(["slot_start"])
         scored = slots.score_every_slot(base, self.lookback, self.minor, self.major)
         return scored.join(targets.select("slot_start"), "slot_start").select(*SCORE_COLUMNS)
 
     def closed_slots(self) -> DataFrame:
-        return self._history()
+        return self._history().select(*METRIC_COLUMNS)
 
     def closed_scores(self) -> DataFrame:
         try:
@@ -207,8 +217,7 @@ class SlotStream:
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self._score(self.spark.createDataFrame([], schemas.SLOT_METRICS),
-                               self.spark.createDataFrame([], schemas.SLOT_METRICS))
+            return self._score(self.spark.createDataFrame([], schemas.SLOT_METRICS), self._history())
 
     def open_slots(self, feed: DataFrame, messages: DataFrame) -> DataFrame:
         """Slots not yet written, computed in batch from the tail of the logs."""
@@ -269,7 +278,6 @@ def stream_slot_alert_job(spark: SparkSession, data_dir: str,
     stream.run()
     closed = stream.closed_scores()
     tail = stream.open_slots(read_feed(spark, data_dir), read_messages(spark, data_dir))
-    tail_scores = materialize(stream._score(tail, stream.closed_slots()))
-    # One group for all open slots: the next run replaces it, by when some have closed.
-    stream.post_alerts(tail_scores, "open")
+    tail_scores = materialize(stream._score(tail, stream._history()))
+    stream.post_alerts(tail_scores)
     return closed.unionByName(tail_scores)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.plans import etl, ingest
-from feedpulse.sources.logs import SchemaMismatch
+from feedpulse.sources import versions
+from feedpulse.sources.logs import SchemaMismatch, read_feed
 from tests.conftest import assert_same_rows, data_dir, duck, norm_rows
 from tests.tables import feed_row, message_row, write_tables
 
@@ -103,7 +104,7 @@ def test_ingest_quarantines_bad_rows(spark, scratch, out_dir):
                               ("feed_actions", dt.date(2024, 5, 5), "valid", 1),
                               ("message_actions", None, "rejected", 1),
                               ("message_actions", dt.date(2024, 5, 5), "valid", 1)], key=repr)
-    bad = spark.read.parquet(f"{out_dir}/ingest/feed_actions.parquet").where("status = 'rejected'")
+    bad = versions.read_current(spark, f"{out_dir}/ingest/feed_actions.parquet").where("status = 'rejected'")
     assert sorted(r.reason for r in bad.collect()) == ["action is not 'view' or 'like'", "post_id is null"]
     again = sorted((tuple(r) for r in ingest.ingest_events_job(spark, d, out_dir=out_dir).collect()), key=repr)
     assert again == summary
@@ -134,7 +135,8 @@ def test_ingested_folder_serves_every_reader_with_day_pruning(spark, out_dir):
         assert norm_rows(fn(spark, clean).collect()) == norm_rows(fn(spark, raw).collect()), fn.__name__
     plan = reports.daily_feed_kpis(spark, clean)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
-    assert resolve_table(spark, clean, "feed_actions") == (f"{clean}/feed_actions.parquet/status=valid", True)
+    copy = versions.current_copy(spark, f"{clean}/feed_actions.parquet")
+    assert resolve_table(spark, clean, "feed_actions") == (f"{copy}/status=valid", True)
     assert resolve_table(spark, raw, "feed_actions") == (f"{raw}/feed_actions.parquet", False)
 
 
@@ -162,3 +164,18 @@ def test_repair_reloads_only_days_with_late_rows(spark, scratch, out_dir):
         views = spark.read.parquet(f"{out_dir}/slices").where("date = DATE '2024-05-05' AND variable = 'os'").collect()
         assert {r.value: r.views for r in views} == {"Android": 2, "iOS": 1}
     assert etl.late_data_repair_job(spark, repaired, dt.time(23, 30), out_dir=out_dir).count() == 0
+
+
+def test_a_failed_ingest_leaves_both_tables_readable(spark, scratch, out_dir, monkeypatch):
+    feed, messages = [feed_row(1, 1, "view", "2024-05-05 08:00:00")], [message_row(1, 2, "2024-05-05 08:30:00")]
+    ingest.ingest_events_job(spark, write_tables(spark, scratch, feed, messages), out_dir)
+    before = read_feed(spark, f"{out_dir}/ingest")
+    failing = lambda df: F.raise_error(F.lit("made up to fail"))
+    monkeypatch.setattr(ingest, "message_rejection", failing)
+    more = write_tables(spark, scratch, feed * 3, messages)
+    with pytest.raises(Exception, match="made up to fail"):
+        ingest.ingest_events_job(spark, more, out_dir)
+    assert before.count() == read_feed(spark, f"{out_dir}/ingest").count() == 1
+    monkeypatch.undo()
+    ingest.ingest_events_job(spark, more, out_dir)
+    assert read_feed(spark, f"{out_dir}/ingest").count() == 3 and before.count() == 1

@@ -60,3 +60,14 @@ def test_scores_hold_ten_billion_rows_a_slot(spark):
     for scored in (slots.score_current_slot(metrics, days[-1]),
                    slots.score_every_slot(metrics).where(F.col("slot_start") == F.lit(days[-1]).cast("timestamp_ntz"))):
         assert {(r.n_days, r.severity) for r in scored.collect()} == {(20, "surge")}
+
+
+def test_files_and_messages_of_silent_days_are_emptied(spark, scratch, out_dir):
+    first = write_tables(spark, scratch, [*ACTIVE, feed_row(1, 10, "view", "2024-05-04 10:00:00")])
+    second = write_tables(spark, scratch, [feed_row(1, 10, "view", "2024-05-04 10:00:00")])
+    for data, texts, lines in ((first, 1, 2), (second, 0, 1)):
+        reports.feed_report_text(spark, data, out_dir=out_dir)
+        assert sinks.read_outbox(spark, out_dir).count() == texts
+        reports.daily_top_posts_history(spark, data, out_dir=out_dir)
+        with open(f"{out_dir}/reports/top_posts_history/top20posts_2024-05-05.csv") as f:
+            assert len(f.readlines()) == lines

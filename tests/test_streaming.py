@@ -133,3 +133,20 @@ def test_stream_alerts_post_each_alarm_once(spark, out_dir):
     scores = S.stream_slot_alert_job(spark, d, out_dir=out_dir)
     S.stream_slot_alert_job(spark, d, out_dir=out_dir)
     assert _posted(spark, out_dir) == _alarmed(scores) != []
+
+
+def test_alerts_of_open_slots_are_not_posted_again_when_they_close(spark, scratch, out_dir):
+    """The second run stops right after its stream, before it scores the slots that are open by then."""
+    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    chunks, paths = _write_chunks(spark, data_dir("sf0.001"), root, 2)
+    stream = S.SlotStream(spark, paths["feed"], paths["messages"], out_dir, score=True)
+    _add_chunk(chunks[0], paths, 0)
+    stream.run()
+    tail = stream.open_slots(chunks[0][0][1], chunks[0][1][1])
+    stream.post_alerts(stream._score(tail, stream._history()))
+    before = _posted(spark, out_dir)
+    _add_chunk(chunks[1], paths, 1)
+    stream.run()
+    after = _posted(spark, out_dir)
+    assert before and len(after) == len(set(after)) > len(before)
+    assert after == _alarmed(stream.closed_scores())
