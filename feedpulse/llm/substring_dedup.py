@@ -25,11 +25,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.storage import row_key, written
-from feedpulse.llm.words import SPACED, Words, iter_words, ngram_hashes
+from feedpulse.llm.key_filter import key_filter, may_hold
+from feedpulse.llm.storage import drop, row_key, written
+from feedpulse.llm.words import SPACED, Words, iter_words, ngram_hashes, running_sum, span_hashes
 
 WINDOW = 50
 KMER = 26
@@ -130,13 +132,58 @@ def _border_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for words, spans in zip(iter_words(part["text"], SPACED), part["spans"]):
                 start, end, _ = _spans_of(spans)
                 windows = border_windows(words.hashes, start, end)
-                at.append(windows)
-                hashes.append(ngram_hashes(words.hashes, WINDOW)[windows])
-            rows = pa.array(np.repeat(np.arange(len(at)), [len(a) for a in at]))
+                at.append(windows.astype(np.int32))
+                hashes.append(ngram_hashes(words.hashes, WINDOW)[windows].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [part["row_key"].take(rows), part["doc_id"].take(rows),
-                 pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(at).astype(np.int32))],
-                ["row_key", "doc_id", "window", "at"])
+                [part["row_key"], part["doc_id"], pa.array(hashes, pa.list_(pa.int64())), pa.array(at, pa.list_(pa.int32()))],
+                ["row_key", "doc_id", "windows", "at"])
+
+
+def window_runs(borders: DataFrame, keys: Broadcast) -> DataFrame:
+    """``(row_key, doc_id, start, run, windows)``: neighbouring windows that ``keys`` may hold, as one row.
+
+    Documents that share a passage have the same runs at its ends, with the same hash ``run``.
+    """
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            windows, at = batch["windows"].flatten().to_numpy(), batch["at"].flatten().to_numpy()
+            row = np.repeat(np.arange(batch.num_rows), batch["at"].value_lengths().to_numpy())
+            found = may_hold(keys.value, windows)
+            windows, at, row = windows[found], at[found], row[found]
+            opens = np.ones(len(row), bool)
+            opens[1:] = (np.diff(row) != 0) | (np.diff(at) != 1)
+            start = np.flatnonzero(opens)
+            cuts = np.append(start, len(row))
+            runs = span_hashes(running_sum(windows.view(np.uint64)), cuts[:-1], cuts[1:])
+            rows = pa.array(row[start])
+            yield pa.RecordBatch.from_arrays(
+                [batch["row_key"].take(rows), batch["doc_id"].take(rows), pa.array(at[start]), pa.array(runs.view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(windows))],
+                ["row_key", "doc_id", "start", "run", "windows"])
+
+    return borders.mapInArrow(join_up, "row_key long, doc_id long, start int, run long, windows array<long>")
+
+
+def repeated_windows(shared: DataFrame) -> DataFrame:
+    """``(row_key, windows)``: starts of the border windows that a document with a smaller id has too.
+
+    Windows are looked up once per distinct run, not once per document that has the run.
+    """
+    borders = written(shared.mapInArrow(_border_rows, "row_key long, doc_id long, windows array<long>, at array<int>")
+                      .where(F.size("at") > 0))
+    first = written(borders.select("doc_id", F.explode("windows").alias("window")).groupBy("window")
+                    .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                    .where("first_doc < last_doc").drop("last_doc"))
+    runs = written(window_runs(borders, key_filter(first, "window")))
+    known = written(runs.groupBy("run").agg(F.first("windows").alias("windows"))
+                    .select("run", F.posexplode("windows").alias("place", "window")).join(first, "window")
+                    .groupBy("run").agg(F.collect_list(F.struct("place", "first_doc")).alias("known")))
+    earlier = F.filter("known", lambda w: w["first_doc"] < F.col("doc_id"))
+    found = written(runs.select("row_key", "doc_id", "start", "run").join(known, "run")
+                    .select("row_key", F.transform(earlier, lambda w: F.col("start") + w["place"]).alias("at"))
+                    .where(F.size("at") > 0).groupBy("row_key").agg(F.flatten(F.collect_set("at")).alias("windows")))
+    drop(borders, first, runs, known)
+    return found
 
 
 def removed_words(n: int, spans: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -194,12 +241,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     shared = written(documents.withColumn("row_key", row_key()).join(repeated_spans(documents), "row_key")
                      .select("row_key", "doc_id", "text", "spans"))
-    windows = written(shared.mapInArrow(_border_rows, "row_key long, doc_id long, window long, at int"))
-    first = written(windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                    .where("first_doc < last_doc"))
-    repeats = (windows.join(first, "window").where("first_doc < doc_id")
-               .groupBy("row_key").agg(F.collect_set("at").alias("windows")))
-    return (shared.join(repeats, "row_key", "left")
+    return (shared.join(repeated_windows(shared), "row_key", "left")
             .select("row_key", "doc_id", "text", "spans", "windows")
             .mapInArrow(_cut_rows, "row_key long, n_removed long, kept_sha256 string, kept_text string")
             .where("n_removed > 0").dropDuplicates(["row_key"]))
