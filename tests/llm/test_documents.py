@@ -130,6 +130,25 @@ def test_license_phrases_and_notices(spark):
     assert (found[7]["base_labels"], found[7]["n_base"]) == ("apache,gpl", 2)
 
 
+def test_license_phrases_at_every_place(spark):
+    phrases = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
+    rng = random.Random(5)
+    words = ["MIT", "mit", "Apache", "General", "public", "License", "license", "licenses", "é", "x1"]
+    rows = [(i, "".join(rng.choice(words) + rng.choice([" ", "\n", "-", ", "]) for _ in range(rng.choice([0, 1, 3, 12, 60]))), 0)
+            for i in range(200)]
+    rows.append((200, "x " * 300_000 + "mit license", 0))
+    want = []
+    for doc_id, text, _ in rows:
+        found = alnum(text)
+        places = [(i, label) for i in range(len(found)) for phrase, label in phrases.items()
+                  if tuple(found[i:i + len(phrase)]) == phrase]
+        at = [i for i, _ in places]
+        want.append((doc_id, len(found), len(at), min(at, default=None), max(at, default=None),
+                     ",".join(sorted({label for _, label in places}))))
+    result = license_scan.scan(frame(spark, rows))
+    assert got(result, "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels") == sorted(want, key=repr)
+
+
 def test_notices_with_longer_insertions(spark):
     words = license_scan.NOTICES["mit"].split()
     inserted = lambda n: " ".join(words[:14] + [f"x{i}" for i in range(n)] + words[14:])
