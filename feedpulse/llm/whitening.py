@@ -49,10 +49,13 @@ class Whitening:
     def deviations(self, points: np.ndarray) -> np.ndarray:
         """Squared distances from the mean times ``n`` squared, as exact whole numbers."""
         apart = self.n * points - self.sums
-        largest = float(np.abs(points).max(initial=0)) * self.n
-        if largest >= 2 ** 62 or float(np.abs(apart).max(initial=0)) ** 2 * points.shape[1] >= 2 ** 63:
+        rough = (apart.astype(float) ** 2).sum(axis=1)
+        exact = (apart * apart).sum(axis=1)
+        # A sum from 2 ** 63 up to 2 ** 64 shows as a negative number; only larger ones need the rough sum.
+        if (float(np.abs(points).max(initial=0)) * self.n >= 2 ** 62 or rough.max(initial=0) >= 1.5 * 2 ** 63
+                or exact.min(initial=0) < 0):
             raise OverflowError("the exact deviation of a vector does not fit into 64 bits")
-        return (apart * apart).sum(axis=1)
+        return exact
 
     def transform(self, points: np.ndarray) -> np.ndarray:
         return self.centred(points) @ self.axes

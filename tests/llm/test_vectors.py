@@ -47,6 +47,19 @@ def test_whitening_matches_the_singular_vectors(spark):
         assert row["deviation"] == sum((200 * int(x) - int(s)) ** 2 for x, s in zip(whole[row["vec_id"]], whole.sum(axis=0)))
 
 
+def test_deviations_use_all_of_their_64_bits():
+    """One far number in many dimensions fits, though its square times their number would not."""
+    model = whitening.Whitening(1, np.zeros(64, np.int64), np.zeros((64, 0)), np.zeros(0))
+    largest = math.isqrt(2 ** 63 - 1)
+    points = np.zeros((2, 64), np.int64)
+    points[0, 3], points[1, 5] = largest, -7
+    assert model.deviations(points).tolist() == [largest ** 2, 49]
+    for far in ([largest + 1], [largest, largest], [largest] * 3, [largest] * 4):
+        points[1, :len(far)] = far
+        with pytest.raises(OverflowError, match="64 bits"):
+            model.deviations(points)
+
+
 @pytest.mark.parametrize("vectors, components", [([], 0), ([[1.0, 2.0]] * 5, 0), ([[1.0, 2.0], [3.0, 2.0]], 1)])
 def test_whitening_of_tables_without_spread(spark, vectors, components):
     points = fixed_point(table(spark, vectors), 8)
