@@ -31,8 +31,12 @@ SEVERITIES_ALARM = ("surge", "drop", "minor")
 _DEC = "decimal(38,0)"
 
 
-def slot_account_rows(feed: DataFrame, messages: DataFrame, slot: Column | None = None) -> DataFrame:
-    """One row per (slot, account) with the account's counts in each role."""
+ROLE_COUNTS = ["feed_rows", "views", "likes", "sent", "received"]
+
+
+def slot_role_rows(feed: DataFrame, messages: DataFrame, slot: Column | None = None) -> DataFrame:
+    """Every log row as (slot, account, counts in each role); a message gives one for its sender
+    and one for its receiver."""
     slot = slot if slot is not None else slot_start("time")
     f = feed.select(slot.alias("slot_start"), F.col("user_id").alias("account"),
                     F.lit(1).alias("feed_rows"),
@@ -42,9 +46,17 @@ def slot_account_rows(feed: DataFrame, messages: DataFrame, slot: Column | None
     m = message_accounts(messages.select(slot.alias("slot_start"), "user_id", "receiver_id"))
     m = m.select("slot_start", "account", F.lit(0).alias("feed_rows"), F.lit(0).alias("views"),
                  F.lit(0).alias("likes"), "sent", "received")
-    return (f.unionByName(m)
-            .groupBy("slot_start", "account")
-            .agg(*[F.sum(c).alias(c) for c in ("feed_rows", "views", "likes", "sent", "received")]))
+    return f.unionByName(m)
+
+
+def sum_by_account(rows: DataFrame) -> DataFrame:
+    """One row per (slot, account) with the account's counts in each role."""
+    return rows.groupBy("slot_start", "account").agg(*[F.sum(c).alias(c) for c in ROLE_COUNTS])
+
+
+def slot_account_rows(feed: DataFrame, messages: DataFrame, slot: Column | None = None) -> DataFrame:
+    """Both logs' rows, summed by slot and account."""
+    return sum_by_account(slot_role_rows(feed, messages, slot))
 
 
 def metrics_from_accounts(accounts: DataFrame, keys: Sequence[str] = ("slot_start",)) -> DataFrame:

@@ -6,13 +6,17 @@ slot ``[s, s + 15 min)`` holding its ``time`` only if it arrived before
 per-row filter, so what is counted does not depend on how rows are cut into
 micro-batches.
 
-Emission: a slot is closed once the stream has seen a row of a slot starting
-at or after ``s + 15 min + delay`` (rows never arrive before their own time,
-so by then every counted row of ``s`` has arrived). This is a watermark on the
-slot start with a delay of ``15 min + delay``, declared on each log; Spark
-takes the minimum over the two logs, so a lagging log holds slots open.
-Distinct counts use two chained aggregations - (slot, account) then slot -
-since streams have no exact distinct aggregate.
+Emission: a slot is closed once both logs have shown a row of a slot starting at or
+after ``s + 15 min + delay`` (rows never arrive before their own time, so by then every
+counted row of ``s`` has arrived); a lagging log holds slots open. Rows of closed slots
+are dropped.
+
+The streaming query itself keeps no state. Each micro-batch is added up like a table,
+by (slot, account) and then by slot, which gives exact distinct counts and spills to disk
+where a state store would need one entry for every account of every slot. Only the
+accounts of slots that are still open are stored, for the next batch. There are two such
+tables, which batches write in turn: a batch replayed after a failure finds the one it
+read before.
 
 Closed slots go to a slot-history table through ``foreachBatch``; each batch
 writes its own ``date=<day>/batch_id=<n>`` partitions with dynamic overwrite, so a
@@ -36,7 +40,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.labels import is_like, is_view
 from feedpulse.functions.timecols import SLOT_MINUTES, slot_start
 from feedpulse.operators import slots
 from feedpulse.plans import defaults as D
@@ -48,6 +51,7 @@ log = logging.getLogger("feedpulse.streaming")
 
 METRIC_COLUMNS = ["slot_start", *slots.METRICS]
 SCORE_COLUMNS = ["slot_start", "metric", "current", "n_days", "mean", "std", "diff", "severity"]
+OPEN_ACCOUNTS = "slot_start timestamp_ntz, account long, " + ", ".join(f"{c} long" for c in slots.ROLE_COUNTS)
 
 
 def _interval(minutes: int) -> Column:
@@ -61,38 +65,24 @@ def counted(df: DataFrame, delay_minutes: int) -> DataFrame:
                          < F.col("slot_start") + _interval(SLOT_MINUTES + delay_minutes))
 
 
-def _account_rows(feed: DataFrame, messages: DataFrame, delay_minutes: int,
-                  watermark: bool) -> DataFrame:
-    def stamp(df):
-        out = counted(df, delay_minutes).withColumn("ev", F.col("slot_start").cast("timestamp"))
-        if watermark:
-            # One watermark per log: Spark holds slots open until both logs pass them.
-            out = out.withWatermark("ev", f"{SLOT_MINUTES + delay_minutes} minutes")
-        return out
-
-    def shape(df, account, feed_rows, views, likes, sent, received):
-        return df.select("slot_start", "ev", account.alias("account"), feed_rows.alias("feed_rows"),
-                         views.alias("views"), likes.alias("likes"), sent.alias("sent"),
-                         received.alias("received"))
-
-    one, zero = F.lit(1), F.lit(0)
-    f, m = stamp(feed), stamp(messages)
-    parts = [
-        shape(f, F.col("user_id"), one, F.when(is_view(), 1).otherwise(0),
-              F.when(is_like(), 1).otherwise(0), zero, zero),
-        shape(slots.message_accounts(m.select("slot_start", "ev", "user_id", "receiver_id")),
-              F.col("account"), zero, zero, zero, F.col("sent"), F.col("received")),
-    ]
-    rows = parts[0].unionByName(parts[1])
-    return (rows.groupBy("ev", "slot_start", "account")
-            .agg(*[F.sum(c).alias(c) for c in ("feed_rows", "views", "likes", "sent", "received")]))
-
-
-def slot_metrics_of(feed: DataFrame, messages: DataFrame, delay_minutes: int,
-                    watermark: bool = False) -> DataFrame:
-    """Per slot: the six metrics over counted rows (works on batch and streaming frames)."""
-    accounts = _account_rows(feed, messages, delay_minutes, watermark)
-    return slots.metrics_from_accounts(accounts, ["ev", "slot_start"]).drop("ev")
+def _role_rows(feed: DataFrame, messages: DataFrame, delay_minutes: int) -> DataFrame:
+    """The counted rows of both logs (works on batch and streaming frames)."""
+    return slots.slot_role_rows(counted(feed, delay_minutes), counted(messages, delay_minutes), F.col("slot_start"))
+
+
+def _clock(time: dt.datetime) -> Column:
+    """``time`` as written, whatever the time zones of Python and the session are."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def _after(rows: DataFrame, until: dt.datetime | None) -> DataFrame:
+    """The rows of slots after ``until``; all without one."""
+    return rows if until is None else rows.where(F.col("slot_start") > _clock(until))
+
+
+def slot_metrics_of(feed: DataFrame, messages: DataFrame, delay_minutes: int) -> DataFrame:
+    """Per slot: the six metrics over counted rows."""
+    return slots.metrics_from_accounts(slots.sum_by_account(_role_rows(feed, messages, delay_minutes)))
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -117,8 +107,8 @@ def _read_stream(spark: SparkSession, path: str, schema, max_files: int | None)
 class SlotStream:
     """Runs the streaming slot monitor over ``feed_path`` and ``messages_path``.
 
-    ``root`` holds the slot history (``stream/slot_history``), the scores
-    (``stream/slot_scores``), the alert outbox and the checkpoints.
+    ``root`` holds the alert outbox and, under ``slot_stream/<name>``, the slot history, the
+    scores, the accounts of open slots and the checkpoint.
     """
 
     def __init__(self, spark: SparkSession, feed_path: str, messages_path: str, root: str,
@@ -132,18 +122,39 @@ class SlotStream:
         self.lookback, self.minor, self.major, self.link = lookback_days, minor, major, link
         self.max_files = max_files_per_trigger
         self.name = name
-        self.history_path = f"{root}/stream/{name}/slot_history"
-        self.scores_path = f"{root}/stream/{name}/slot_scores"
-        self.checkpoint = f"{root}/stream/{name}/checkpoint"
+        self.history_path = f"{root}/slot_stream/{name}/slot_history"
+        self.scores_path = f"{root}/slot_stream/{name}/slot_scores"
+        self.open_path = f"{root}/slot_stream/{name}/open_accounts"
+        self.checkpoint = f"{root}/slot_stream/{name}/checkpoint"
 
     # ---------------------------------------------------------------- stream
 
+    def _closed_until(self, rows: DataFrame, feed: str, sent: str) -> dt.datetime | None:
+        """The start of the last slot that ``rows`` close, None if a log has none. ``feed`` and
+        ``sent`` are positive in slots with rows of the feed and the message log."""
+        last = rows.agg(*[F.max(F.when(F.col(c) > 0, F.col("slot_start"))) for c in (feed, sent)]).first()
+        return None if None in last else min(last) - dt.timedelta(minutes=SLOT_MINUTES + self.delay)
+
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        closed = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        rows = batch
+        if batch_id:
+            earlier = batch.sparkSession.read.schema(OPEN_ACCOUNTS).parquet(f"{self.open_path}/{(batch_id - 1) % 2}")
+            rows = earlier.unionByName(_after(batch, self._closed_until(earlier, "feed_rows", "sent")))
+        metrics = slots.metrics_from_accounts(slots.sum_by_account(rows)).persist()
+        until = self._closed_until(metrics, "n_users", "n_mess_users")
+        slots.sum_by_account(_after(rows, until)).write.mode("overwrite").parquet(f"{self.open_path}/{batch_id % 2}")
+        if until is not None:
+            self._write_closed(metrics.where(F.col("slot_start") <= _clock(until)), batch_id)
+        metrics.unpersist()
+
+    def _write_closed(self, metrics: DataFrame, batch_id: int) -> None:
+        closed = metrics.withColumn("batch_id", F.lit(batch_id)).persist()
         if closed.isEmpty():
             closed.unpersist()
             return
-        sinks.replace_partitions(closed.withColumn("date", F.to_date("slot_start")), self.history_path, ["date", "batch_id"])
+        # One file a day: a batch has at most 96 slots of each.
+        days = closed.withColumn("date", F.to_date("slot_start")).repartition("date")
+        sinks.replace_partitions(days, self.history_path, ["date", "batch_id"])
         if self.score:
             scores = self._score(closed.select(*METRIC_COLUMNS), self._history())
             scores = scores.withColumn("batch_id", F.lit(batch_id)).persist()
@@ -171,8 +182,7 @@ class SlotStream:
         feed = _read_stream(self.spark, self.feed_path, schemas.FEED_ACTIONS, self.max_files)
         messages = _read_stream(self.spark, self.messages_path, schemas.MESSAGE_ACTIONS,
                                 self.max_files)
-        metrics = slot_metrics_of(feed, messages, self.delay, watermark=True)
-        writer = (metrics.writeStream.outputMode("append")
+        writer = (_role_rows(feed, messages, self.delay).writeStream.outputMode("append")
                   .option("checkpointLocation", self.checkpoint)
                   .foreachBatch(self._write_batch))
         if trigger == "available_now":

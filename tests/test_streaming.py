@@ -150,3 +150,31 @@ def test_alerts_of_open_slots_are_not_posted_again_when_they_close(spark, scratc
     after = _posted(spark, out_dir)
     assert before and len(after) == len(set(after)) > len(before)
     assert after == _alarmed(stream.closed_scores())
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    """A batch that failed before its checkpoint was written runs again under the same number."""
+    from tests.tables import feed_row, message_row, write_tables
+    # Made-up rows: user 1 comes twice in the 10:00 slot, once in each batch.
+    batches = [([feed_row(1, 1, "view", "2024-04-25 10:01:00")], [message_row(5, 6, "2024-04-25 10:02:00")]),
+               ([feed_row(u, 1, "like", f"2024-04-25 {t}:00") for u, t in ((1, "10:03"), (2, "10:04"), (3, "11:00"))],
+                [message_row(5, None, "2024-04-25 11:01:00")])]
+    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    stream = S.SlotStream(spark, "", "", root)
+    for i, (feed, messages) in enumerate(batches):
+        d = write_tables(spark, scratch, feed, messages)
+        rows = S._role_rows(read_feed(spark, d), read_messages(spark, d), 10)
+        for _ in range(2):
+            stream._write_batch(rows, i)
+    ten = dt.datetime(2024, 4, 25, 10, 0)
+    assert _rows(stream.closed_slots()) == [(ten, 2, 1, 2, 1, 1, 1)]
+
+
+def test_the_stream_keeps_no_entry_per_account_in_a_state_store(spark, scratch):
+    root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    d = data_dir("sf0.001")
+    stream = S.SlotStream(spark, f"{d}/feed_actions.parquet", f"{d}/message_actions.parquet", root)
+    stream.run()
+    assert stream.closed_slots().count() and not os.path.exists(f"{stream.checkpoint}/state")
+    kept = spark.read.parquet(f"{stream.open_path}/0").agg(F.min("slot_start")).first()[0]
+    assert kept > stream.closed_slots().agg(F.max("slot_start")).first()[0]
