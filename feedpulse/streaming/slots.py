@@ -158,7 +158,7 @@ class SlotStream:
         if self.score:
             scores = self._score(closed.select(*METRIC_COLUMNS), self._history())
             scores = scores.withColumn("batch_id", F.lit(batch_id)).persist()
-            sinks.replace_partitions(scores, self.scores_path, ["batch_id"])
+            sinks.replace_partitions(scores.repartition("batch_id"), self.scores_path, ["batch_id"])
             self.post_alerts(scores)
             scores.unpersist()
         closed.unpersist()

@@ -135,6 +135,13 @@ def test_stream_alerts_post_each_alarm_once(spark, out_dir):
     assert _posted(spark, out_dir) == _alarmed(scores) != []
 
 
+def test_the_scores_of_a_batch_are_one_file(spark, scratch):
+    root, d = tempfile.mkdtemp(prefix="stream-", dir=scratch), data_dir("sf0.001")
+    stream = S.SlotStream(spark, f"{d}/feed_actions.parquet", f"{d}/message_actions.parquet", root, score=True)
+    stream.run()
+    assert len(spark.read.parquet(stream.scores_path).inputFiles()) == 1
+
+
 def test_alerts_of_open_slots_are_not_posted_again_when_they_close(spark, scratch, out_dir):
     """The second run stops right after its stream, before it scores the slots that are open by then."""
     root = tempfile.mkdtemp(prefix="stream-", dir=scratch)
