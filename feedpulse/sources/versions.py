@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 COPIES = ("_copy_a", "_copy_b")
+#: Partitions that a task writes side by side; only with more of them, it sorts its other rows first.
+OPEN_FILES = 100
 MARKER = "_version_"
 
 
@@ -42,8 +44,14 @@ def write_copy(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> st
     """Write a new version beside the current one and return its folder, not yet published."""
     current = current_copy(df.sparkSession, path)
     copy = next(f"{path}/{name}" for name in COPIES if f"{path}/{name}" != current)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_by).parquet(copy))
+    conf, key = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key)
+    conf.set(key, OPEN_FILES)
+    try:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*partition_by).parquet(copy))
+    finally:
+        conf.set(key, before)
     return copy
 
 

@@ -179,3 +179,15 @@ def test_a_failed_ingest_leaves_both_tables_readable(spark, scratch, out_dir, mo
     monkeypatch.undo()
     ingest.ingest_events_job(spark, more, out_dir)
     assert read_feed(spark, f"{out_dir}/ingest").count() == 3 and before.count() == 1
+
+
+def test_day_folders_are_written_without_sorting_a_task_s_rows(spark, scratch, monkeypatch):
+    """Sorting holds a task's rows in memory; with enough open files, none is needed."""
+    from pyspark.sql import DataFrameWriter
+    key, during, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: during.append(int(spark.conf.get(key))) or write(self, *a, **b))
+    before = spark.conf.get(key)
+    rows = spark.range(60).selectExpr("id", "id % 30 AS day")
+    stored = versions.replace_table(rows, f"{scratch}/by-day", ["day"])
+    assert during and min(during) >= 30 and spark.conf.get(key) == before
+    assert sorted(tuple(r) for r in stored.select("id", "day").collect()) == [(i, i % 30) for i in range(60)]

@@ -144,7 +144,7 @@ def test_alert_chart_holds_the_series_of_each_surging_metric(spark, scratch):
 
 def test_day_pruned_history_at_midnight_matches_the_unpartitioned_table(spark, scratch, out_dir):
     from feedpulse.plans import ingest
-    from feedpulse.sources.logs import where_ranges
+    from feedpulse.sources.logs import resolve_table, where_ranges
     # Made-up rows around midnight: the 23:45 slot on three days and rows just after midnight.
     feed = [feed_row(u, 1, "view", f"2024-04-{d} 23:5{u}:00") for d in (22, 23, 24) for u in (1, 2)]
     feed += [feed_row(3, 1, "like", "2024-04-25 00:01:00"), feed_row(3, 1, "view", "2024-04-24 00:10:00")]
@@ -158,7 +158,7 @@ def test_day_pruned_history_at_midnight_matches_the_unpartitioned_table(spark, s
         got = sorted(tuple(r) for r in monitoring.same_slot_history(spark, clean, now=now).collect())
         assert got == want and want
     # A range ending exactly at midnight touches one day; one crossing it touches two.
-    part = spark.read.parquet(f"{clean}/feed_actions.parquet/status=valid")
+    part = spark.read.parquet(resolve_table(spark, clean, "feed_actions")[0])
     one = where_ranges(part, [(dt.datetime(2024, 4, 24, 23, 45), dt.datetime(2024, 4, 25))])
     two = where_ranges(part, [(dt.datetime(2024, 4, 24, 23, 50), dt.datetime(2024, 4, 25, 0, 5))])
     assert one.count() == 2 and two.count() == 3
