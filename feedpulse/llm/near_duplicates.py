@@ -144,10 +144,10 @@ def verified(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, n: int, p
 
 
 def shared_lists(nodes: DataFrame) -> DataFrame:
-    """``(shingle, group, size, at, pivot)`` of the prefix shingles that several nodes have.
+    """``(shingle, group, size, at, before, pivot)`` of the prefix shingles that several nodes have.
 
-    ``at`` is the shingle's place in the prefix and ``pivot`` the key of the list's node with
-    most copies. A first count needs one number per shingle and node. Afterwards a filter
+    ``at`` is the shingle's place in the prefix, ``before`` the listed shingle in front of it
+    (null for the first) and ``pivot`` the key of the list's node with most copies. A first count needs one number per shingle and node. Afterwards a filter
     drops the shingles found once, most of all, before the lists themselves are shuffled.
     """
     busy = written(nodes.select(F.explode("prefix").alias("shingle"), "pivot_key").groupBy("shingle")
@@ -161,17 +161,38 @@ def shared_lists(nodes: DataFrame) -> DataFrame:
             shingles = prefix.flatten().to_numpy()
             at = np.arange(len(row)) - np.searchsorted(row, row)
             found = may_hold(keys.value, shingles)
-            rows = pa.array(row[found])
+            shingles, row, at = shingles[found], row[found], at[found]
+            rows = pa.array(row)
+            before = pa.array(np.roll(shingles, 1), mask=np.diff(row, prepend=-1) != 0)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[found]), batch["group"].take(rows), batch["size"].take(rows), pa.array(at[found])],
-                ["shingle", "group", "size", "at"])
+                [pa.array(shingles), batch["group"].take(rows), batch["size"].take(rows), pa.array(at), before],
+                ["shingle", "group", "size", "at", "before"])
 
-    lists = written(nodes.select("group", "size", "prefix").mapInArrow(keep, "shingle long, group long, size long, at long")
+    lists = written(nodes.select("group", "size", "prefix").mapInArrow(keep, "shingle long, group long, size long, at long, before long")
                     .join(busy, "shingle").distinct())
     drop(busy)
     return lists
 
 
+def first_shared(lists: DataFrame, percent: int) -> DataFrame:
+    """``(xgroup, ygroup)`` for the groups of each shingle's list that could be similar enough.
+
+    Prefixes have one order, so a pair is taken where the first shingle that both have stands.
+    If both also have the same listed shingle in front of it, the pair stands in an earlier
+    list: groups that share a long passage give one row, not one per shingle of it. Groups
+    whose nodes all have one and the same label, from ``low`` to ``high``, are connected already.
+    """
+    x, y = (lists.select("shingle", *(F.col(c).alias(f"{side}{c}") for c in ("group", "size", "at", "before", "low", "high")))
+            for side in "xy")
+    first = F.coalesce(F.col("xbefore") != F.col("ybefore"), F.lit(True))
+    apart = ~((F.col("xlow") == F.col("yhigh")) & (F.col("xhigh") == F.col("ylow")))
+    # Whether enough shingles are left from here on.
+    least = least_overlap(F.col("xsize"), F.col("ysize"), percent)
+    close = (F.col("xsize") - F.col("xat") >= least) & (F.col("ysize") - F.col("yat") >= least)
+    return (x.join(y, (x["shingle"] == y["shingle"]) & (F.col("xgroup") <= F.col("ygroup")) & first & apart & close)
+            .select("xgroup", "ygroup"))
+
+
 def near_duplicate_rows(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``(row_key, doc_id, n_shingles, cluster, component_id)`` for every row of ``documents``.
 
@@ -207,19 +228,12 @@ def near_duplicate_rows(documents: DataFrame, shingle_words: int = 5, percent: i
     labelled = written(nodes.select("node", "group", "size", "sketch").join(labels, "node", "left")
                        .withColumn("label", F.coalesce("label", "node")))
     spread = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    open_lists = listed.select("shingle", "group", "size", "at").join(spread, "group")
+    open_lists = listed.select("shingle", "group", "size", "at", "before").join(spread, "group")
     mixed = written(open_lists.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h"))
                     .where("l < h").select("shingle"))
     open_lists = written(open_lists.join(mixed, "shingle"))
     drop(listed, mixed)
-    x, y = (open_lists.select("shingle", *(F.col(c).alias(f"{side}{c}") for c in ("group", "size", "at", "low", "high")))
-            for side in "xy")
-    apart = ~((F.col("xlow") == F.col("yhigh")) & (F.col("xhigh") == F.col("ylow")))
-    # Whether the first shingle that two similar sets share could be this one.
-    least = least_overlap(F.col("xsize"), F.col("ysize"), percent)
-    close = (F.col("xsize") - F.col("xat") >= least) & (F.col("ysize") - F.col("yat") >= least)
-    group_pairs = (x.join(y, (x["shingle"] == y["shingle"]) & (F.col("xgroup") <= F.col("ygroup")) & apart & close)
-                   .select("xgroup", "ygroup").distinct())
+    group_pairs = first_shared(open_lists, percent).distinct()
     a, b = (labelled.select(F.col("node").alias(n), F.col("label").alias(f"label_{n}"), F.col("group").alias(g),
                             F.col("size").alias(f"size_{n}"), F.col("sketch").alias(f"sketch_{n}"))
             for n, g in (("a", "xgroup"), ("b", "ygroup")))

@@ -62,49 +62,101 @@ def edges(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _edge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [edges(w.hashes) for w in iter_words(batch["text"], SPACED)]
-        sizes = [len(at) for at, *_ in found]
-        rows = pa.array(np.repeat(np.arange(len(found)), sizes))
+        found = [edges(w.hashes)[1] for w in iter_words(batch["text"], SPACED)]
+        rows = pa.array(np.repeat(np.arange(len(found)), [len(hashes) for hashes in found]))
         yield pa.RecordBatch.from_arrays(
-            [batch["row_key"].take(rows), batch["doc_id"].take(rows),
-             pa.array(np.concatenate([h for _, h, _ in found]).view(np.int64)),
-             pa.array(np.concatenate([at for at, *_ in found]).astype(np.int32)),
-             pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]))],
-            ["row_key", "doc_id", "edge", "at", "place"])
+            [batch["doc_id"].take(rows), pa.array(np.concatenate(found).view(np.int64))], ["doc_id", "edge"])
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """Per row with repeated edges, ``spans`` of ``(start, end, first_doc)`` in word positions.
+def runs_of(rows: np.ndarray, places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of the runs of neighbouring places within a row, and a hash of each run's values."""
+    opens = np.ones(len(rows), bool)
+    opens[1:] = (np.diff(rows) != 0) | (np.diff(places) != 1)
+    cuts = np.append(np.flatnonzero(opens), len(rows))
+    return cuts, span_hashes(running_sum(values), cuts[:-1], cuts[1:]).view(np.int64)
+
 
-    Each span is one compacted path, and ``first_doc`` the smallest id that has it.
+def edge_runs(documents: DataFrame, keys: Broadcast) -> DataFrame:
+    """``(row_key, start, run, edges, steps)``: neighbouring edges that ``keys`` may hold, as one row.
+
+    ``steps`` are the edges' distances from ``start`` in words. Documents that share a passage
+    have the same run there, with the same hash ``run``.
     """
-    found = (documents.where(F.col("doc_id").isNotNull()).select(row_key().alias("row_key"), "doc_id", "text")
-             .mapInArrow(_edge_rows, "row_key long, doc_id long, edge long, at int, place int"))
-    # Stored aggregates keep both sides of the joins plain shuffles, whose hot keys Spark can split.
-    repeated = written(found.groupBy("edge").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-                       .where("first_doc < last_doc").drop("last_doc"))
-    in_row = Window.partitionBy("row_key", "doc_id").orderBy("place")
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, at, hashes = [], [], [], []
+            for row, words in enumerate(iter_words(batch["text"], SPACED)):
+                all_at, all_hashes, _ = edges(words.hashes)
+                place = np.flatnonzero(may_hold(keys.value, all_hashes))
+                rows.append(np.full(len(place), row))
+                places.append(place)
+                at.append(all_at[place])
+                hashes.append(all_hashes[place])
+            rows, places, at, hashes = (np.concatenate(x) for x in (rows, places, at, hashes))
+            cuts, _ = runs_of(rows, places, hashes)
+            steps = at - np.repeat(at[cuts[:-1]], np.diff(cuts))
+            # Equal edges at other distances are another run.
+            _, runs = runs_of(rows, places, hashes + steps.astype(np.uint64))
+            bounds = pa.array(cuts.astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch["row_key"].take(pa.array(rows[cuts[:-1]])), pa.array(at[cuts[:-1]].astype(np.int32)), pa.array(runs),
+                 pa.ListArray.from_arrays(bounds, pa.array(hashes.view(np.int64))),
+                 pa.ListArray.from_arrays(bounds, pa.array(steps.astype(np.int32)))],
+                ["row_key", "start", "run", "edges", "steps"])
+
+    return documents.mapInArrow(join_up, "row_key long, start int, run long, edges array<long>, steps array<int>")
+
+
+def run_paths(runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``(run, paths)``: the compacted paths of every distinct run, as ``(start, end, first_doc)`` from the run's start."""
+    in_run = Window.partitionBy("run").orderBy("place")
 
     def neighbour(shift) -> Column:
         """The edge right before or behind and its distance; null at a gap, an end or an edge found once."""
-        beside = F.abs(shift("place").over(in_row) - F.col("place")) == 1
-        return F.when(beside, F.xxhash64(shift("edge").over(in_row), F.abs(shift("at").over(in_row) - F.col("at"))))
+        beside = F.abs(shift("place").over(in_run) - F.col("place")) == 1
+        return F.when(beside, F.xxhash64(shift("edge").over(in_run), F.abs(shift("at").over(in_run) - F.col("at"))))
 
-    placed = written(found.join(repeated, "edge").dropDuplicates(["row_key", "place"])
+    distinct = (runs.groupBy("run").agg(F.first(F.struct("edges", "steps")).alias("of"))
+                .select("run", F.posexplode(F.arrays_zip("of.edges", "of.steps")).alias("place", "of"))
+                .select("run", "place", F.col("of.edges").alias("edge"), F.col("of.steps").alias("at")))
+    placed = written(distinct.join(repeated, "edge")
                      .withColumns({"behind": neighbour(F.lead), "before": neighbour(F.lag)}))
 
     def always_same(column: str) -> Column:
         return (F.count(column) == F.count(F.lit(1))) & (F.min(column) == F.max(column))
 
     links = written(placed.groupBy("edge").agg(always_same("behind").alias("one_behind"), always_same("before").alias("one_before")))
-    joined = placed.select("edge", "row_key", "doc_id", "at", "place", "first_doc").join(links, "edge")
-    goes_on = (F.col("one_before") & F.lag("one_behind").over(in_row) &
-               (F.lag("place").over(in_row) == F.col("place") - 1))
+    joined = placed.select("edge", "run", "at", "place", "first_doc").join(links, "edge")
+    goes_on = (F.col("one_before") & F.lag("one_behind").over(in_run) &
+               (F.lag("place").over(in_run) == F.col("place") - 1))
     paths = (joined.withColumn("opens", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
-             .withColumn("path", F.sum("opens").over(in_row)))
-    return (paths.groupBy("row_key", "path")
-            .agg(F.min("at").alias("start"), (F.max("at") + KMER).alias("end"), F.max("first_doc").alias("first_doc"))
-            .groupBy("row_key").agg(F.collect_list(F.struct("start", "end", "first_doc")).alias("spans")))
+             .withColumn("path", F.sum("opens").over(in_run)))
+    found = written(paths.groupBy("run", "path")
+                    .agg(F.min("at").alias("start"), (F.max("at") + KMER).alias("end"), F.max("first_doc").alias("first_doc"))
+                    .groupBy("run").agg(F.collect_list(F.struct("start", "end", "first_doc")).alias("paths")))
+    drop(placed, links)
+    return found
+
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """Per row with repeated edges, ``spans`` of ``(start, end, first_doc)`` in word positions.
+
+    Each span is one compacted path, and ``first_doc`` the smallest id that has it. Edges are
+    looked up once per distinct run of them, not once per document that has the run.
+    """
+    texts = documents.where(F.col("doc_id").isNotNull()).select(row_key().alias("row_key"), "doc_id", "text")
+    # Stored aggregates keep both sides of the joins plain shuffles, whose hot keys Spark can split.
+    repeated = written(texts.mapInArrow(_edge_rows, "doc_id long, edge long").groupBy("edge")
+                       .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                       .where("first_doc < last_doc").drop("last_doc"))
+    runs = written(edge_runs(texts.select("row_key", "text"), key_filter(repeated, "edge")))
+    paths = run_paths(runs, repeated)
+    moved = F.transform("paths", lambda p: F.struct(
+        (F.col("start") + p["start"]).alias("start"), (F.col("start") + p["end"]).alias("end"), p["first_doc"].alias("first_doc")))
+    found = written(runs.select("row_key", "start", "run").join(paths, "run").select("row_key", moved.alias("spans"))
+                    .groupBy("row_key").agg(F.flatten(F.collect_set("spans")).alias("spans")))
+    drop(repeated, runs, paths)
+    return found
 
 
 def border_windows(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -150,14 +202,11 @@ def window_runs(borders: DataFrame, keys: Broadcast) -> DataFrame:
             row = np.repeat(np.arange(batch.num_rows), batch["at"].value_lengths().to_numpy())
             found = may_hold(keys.value, windows)
             windows, at, row = windows[found], at[found], row[found]
-            opens = np.ones(len(row), bool)
-            opens[1:] = (np.diff(row) != 0) | (np.diff(at) != 1)
-            start = np.flatnonzero(opens)
-            cuts = np.append(start, len(row))
-            runs = span_hashes(running_sum(windows.view(np.uint64)), cuts[:-1], cuts[1:])
+            cuts, runs = runs_of(row, at, windows.view(np.uint64))
+            start = cuts[:-1]
             rows = pa.array(row[start])
             yield pa.RecordBatch.from_arrays(
-                [batch["row_key"].take(rows), batch["doc_id"].take(rows), pa.array(at[start]), pa.array(runs.view(np.int64)),
+                [batch["row_key"].take(rows), batch["doc_id"].take(rows), pa.array(at[start]), pa.array(runs),
                  pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(windows))],
                 ["row_key", "doc_id", "start", "run", "windows"])
 

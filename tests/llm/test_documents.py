@@ -6,10 +6,15 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse.llm import decontaminate, license_scan, near_duplicates, quality_rules, substring_dedup
-from tests.llm.texts import LOWER, alnum, corpus, frame, spaced
+from feedpulse.llm.key_filter import key_filter
+from feedpulse.llm.storage import row_key
+from feedpulse.llm.words import SPACED, iter_words
+from tests.llm.texts import LOWER, alnum, corpus, frame, prose, spaced
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +64,29 @@ def test_repeated_passages_are_cut_from_later_documents(spark, rows):
     assert {(r["n_removed"], r["kept_sha256"], " ".join(spaced(r["kept_text"]))) for r in found} == want
 
 
+def test_passage_of_many_documents_is_looked_up_once(spark):
+    rng = random.Random(5)
+    passage = prose(rng, 300)
+    rows = [(i, " ".join(f"d{i}_{k}" for k in range(60)) + " " + " ".join(passage), 0) for i in range(40)]
+    documents = frame(spark, rows).select(row_key().alias("row_key"), "text")
+    edges = {int(h) for w in iter_words(pa.array([" ".join(passage)]), SPACED) for h in substring_dedup.edges(w.hashes)[1].view("int64")}
+    keys = key_filter(spark.createDataFrame([(h,) for h in edges], "edge long"), "edge")
+    runs = substring_dedup.edge_runs(documents, keys).where(F.size("edges") > 5).collect()
+    assert len(runs) == 40 and len({r["run"] for r in runs}) == 1
+    cut = substring_dedup.cut_repeats(frame(spark, rows)).collect()
+    assert sorted(r["n_removed"] for r in cut) == [300] * 39
+
+
+def test_pairs_with_many_shared_shingles_are_listed_once(spark):
+    shared = list(range(100, 130))
+    nodes = spark.createDataFrame(
+        [(g, 400, [g, *shared, 200 + g], g) for g in range(6)], "group long, size long, prefix array<long>, pivot_key long")
+    lists = near_duplicates.shared_lists(nodes).withColumns({"low": F.col("group"), "high": F.col("group")})
+    assert lists.count() == 6 * len(shared)
+    pairs = got(near_duplicates.first_shared(lists, 80).where("xgroup < ygroup"), "xgroup", "ygroup")
+    assert pairs == [(a, b) for a in range(6) for b in range(a + 1, 6)]
+
+
 def test_benchmark_windows_cover_words(spark, rows):
     long_text = max((r[1] or "" for r in rows), key=len)
     items = [(1, " ".join(spaced(long_text)[50:90]).upper()), (2, "w1, w2"), (3, ""), (4, None), (10, "one"), (1, "w3 w3 w3")]
