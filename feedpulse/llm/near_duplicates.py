@@ -84,8 +84,29 @@ def maybe_similar(percent: int) -> Column:
     return (least <= F.least("size_a", "size_b")) & (F.col("size_a") + F.col("size_b") - apart >= 2 * least)
 
 
-def document_nodes(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """``(row_key, doc_id, n_shingles, node, prefix, sketch)``: equal sets share a node, empty ones have none."""
+def node_of(shingles: np.ndarray) -> int | None:
+    """The key that equal sets share; none for an empty set."""
+    return int(ngram_hashes(shingles, len(shingles)).view(np.int64)[0]) if len(shingles) else None
+
+
+def row_nodes(documents: DataFrame, n: int) -> DataFrame:
+    """``(row_key, doc_id, n_shingles, node)`` for every row of ``documents``."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, nodes = [], []
+            for words in iter_words(batch["text"], SPACED_LOWER):
+                found = shingle_set(words.hashes, n)
+                sizes.append(len(found))
+                nodes.append(node_of(found))
+            yield pa.RecordBatch.from_arrays(
+                [batch["row_key"], batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
+                ["row_key", "doc_id", "n_shingles", "node"])
+
+    return documents.mapInArrow(describe, "row_key long, doc_id long, n_shingles long, node long")
+
+
+def described_rows(documents: DataFrame, n: int, percent: int) -> DataFrame:
+    """``row_nodes`` with each set's ``prefix`` and ``sketch``, which take far more room than the rest."""
     counts = documents.sparkSession.sparkContext.broadcast(shingle_counts(documents, n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +115,7 @@ def document_nodes(documents: DataFrame, n: int, percent: int) -> DataFrame:
             for words in iter_words(batch["text"], SPACED_LOWER):
                 found = shingle_set(words.hashes, n)
                 sizes.append(len(found))
-                nodes.append(int(ngram_hashes(found, len(found)).view(np.int64)[0]) if len(found) else None)
+                nodes.append(node_of(found))
                 common = counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)]
                 length = len(found) + percent * len(found) // -100 + 1 if len(found) else 0
                 prefixes.append(found[np.lexsort((found, common))[:length]].view(np.int64))
@@ -205,8 +226,9 @@ def near_duplicate_rows(documents: DataFrame, shingle_words: int = 5, percent: i
     """
     documents = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
                  .select(row_key().alias("row_key"), "doc_id", "text"))
-    rows = written(document_nodes(documents, shingle_words, percent))
-    nodes = (rows.where("node IS NOT NULL").groupBy("node")
+    # Prefixes and sketches are stored once per node only; reading the texts again takes less than storing them per row.
+    rows = written(row_nodes(documents, shingle_words))
+    nodes = (described_rows(documents, shingle_words, percent).where("node IS NOT NULL").groupBy("node")
              .agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"),
                   F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")))
     # Nodes with more copies have larger pivot keys: four bits of their number, then the node itself.
@@ -249,7 +271,7 @@ def near_duplicate_rows(documents: DataFrame, shingle_words: int = 5, percent: i
     # Stored before the join: a node of many copies is then a plain shuffle key, which Spark can split.
     own = written(named.select("node", "cluster").join(smallest, "cluster"))
     drop(nodes, near_pivot, rest, near_rest)
-    return rows.select("row_key", "doc_id", "n_shingles", "node").join(own, "node", "left").select(
+    return rows.join(own, "node", "left").select(
         "row_key", "doc_id", "n_shingles", "cluster", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

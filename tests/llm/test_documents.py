@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -87,6 +89,15 @@ def test_pairs_with_many_shared_shingles_are_listed_once(spark):
     assert pairs == [(a, b) for a in range(6) for b in range(a + 1, 6)]
 
 
+def test_near_duplicates_leave_little_on_storage(spark):
+    rng = random.Random(5)
+    rows = [(i, " ".join(prose(rng, 900, 100_000)), 0) for i in range(300)]
+    found = near_duplicates.near_duplicate_rows(frame(spark, rows))
+    assert found.count() == 300
+    stored = sum(os.path.getsize(urlparse(file).path) for file in found.inputFiles())
+    assert 0 < stored < 200 * len(rows)
+
+
 def test_benchmark_windows_cover_words(spark, rows):
     long_text = max((r[1] or "" for r in rows), key=len)
     items = [(1, " ".join(spaced(long_text)[50:90]).upper()), (2, "w1, w2"), (3, ""), (4, None), (10, "one"), (1, "w3 w3 w3")]
